@@ -6,7 +6,7 @@ from insightframe.functions.calendar import (
     weekday_number, year_month,
 )
 from insightframe.functions.numeric import (
-    int_divide, null_flag, pct_change, positive_ratio, round_half_even, round_half_up,
+    decimal_mean, int_divide, null_flag, pct_change, positive_ratio, round_half_even, round_half_up,
     safe_ratio,
 )
 from insightframe.functions.text import (
@@ -14,7 +14,7 @@ from insightframe.functions.text import (
 )
 
 __all__ = [
-    "add_days", "age_day_part", "contains_all", "days_between", "int_divide", "midpoint",
+    "add_days", "age_day_part", "contains_all", "days_between", "decimal_mean", "int_divide", "midpoint",
     "month_name", "month_name_of_number", "nan_to_null", "normalize_text", "null_flag",
     "parse_date", "parse_number", "parse_timestamp", "pct_change", "positive_ratio",
     "regex_flag", "round_half_even", "round_half_up", "safe_ratio", "strip_text",

@@ -43,6 +43,12 @@ def round_half_even(c, places: int = 0) -> Column:
     return F.bround(_col(c), places)
 
 
+def decimal_mean(c, places: int) -> Column:
+    """Mean rounded half away from zero, averaged in exact decimal arithmetic (as SQL
+    NUMERIC does), so a mean that is exactly on a half rounds up whatever the sum order."""
+    return F.round(F.avg(_col(c).cast("decimal(28,8)")), places).cast("double")
+
+
 def null_flag(c, present: bool = False) -> Column:
     """0/1 indicator: 1 when the value is missing (or, with ``present=True``, when it is present)."""
     c = _col(c)

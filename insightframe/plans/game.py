@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insightframe.functions import (
-    age_day_part, int_divide, parse_date, parse_timestamp, pct_change, round_half_up,
+    age_day_part, decimal_mean, int_divide, parse_date, parse_timestamp, pct_change,
     safe_ratio, time_is_valid, year_month,
 )
 from insightframe.operators.aggregates import quantile
+from insightframe.plans.reference_sql import exact_rounded_mean
 from insightframe.sources.tables import load
 
 DEDUPED_PURCHASES = """(SELECT * FROM purchases
@@ -117,8 +118,8 @@ def payer_activity(players: DataFrame, purchases: DataFrame) -> DataFrame:
     joined = per_player.join(players.select("id", "payer"), "id")
     return joined.groupBy("payer").agg(
         F.count(F.lit(1)).alias("total_players"),
-        round_half_up(F.avg("purchases"), 2).alias("avg_purchases_per_player"),
-        round_half_up(F.avg("spent"), 2).alias("avg_total_spent_per_player"),
+        decimal_mean("purchases", 2).alias("avg_purchases_per_player"),
+        decimal_mean("spent", 2).alias("avg_total_spent_per_player"),
     )
 
 
@@ -126,8 +127,8 @@ PAYER_ACTIVITY_SQL = f"""
 WITH per_player AS (
   SELECT id, count(*) AS n, sum(amount) AS spent FROM {DEDUPED_PURCHASES} GROUP BY id)
 SELECT u.payer, count(*)::BIGINT AS total_players,
-       round(avg(p.n), 2) AS avg_purchases_per_player,
-       round(avg(p.spent), 2) AS avg_total_spent_per_player
+       {exact_rounded_mean('p.n', 2)} AS avg_purchases_per_player,
+       {exact_rounded_mean('p.spent', 2)} AS avg_total_spent_per_player
 FROM per_player p JOIN players u ON u.id = p.id
 GROUP BY u.payer"""
 

@@ -22,15 +22,16 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, by: Sequence[str
     """``bins`` equal-width bins from each group's own minimum to maximum. Bin i covers
     [lo, hi), the last also includes the maximum; when min = max bin 0 holds every value.
     With ``density`` adds count / (n * width)."""
-    by = list(by)
+    by = list(by) or ["_all"]
     v = F.col(value).cast("double")
-    vals = df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
+    src = df if by != ["_all"] else df.withColumn("_all", F.lit(0))
+    vals = src.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
     bounds = vals.groupBy(*by).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"),
                                    F.count(F.lit(1)).alias("_n"))
     span = F.col("_max") - F.col("_min")
     idx = F.when(span > 0, F.least(F.floor((F.col("_v") - F.col("_min")) * bins / span),
                                    F.lit(bins - 1))).otherwise(0).cast("int")
-    counts = vals.join(bounds, by) if by else vals.join(bounds)
+    counts = vals.join(bounds, by)
     counts = counts.groupBy(*by, idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     spine = bounds.select(*by, "_min", "_max", "_n",
                           F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
@@ -44,7 +45,7 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, by: Sequence[str
     )
     if density:
         out = out.withColumn("density", safe_ratio(F.col("count"), F.col("_n") * (F.col("hi") - F.col("lo"))))
-    return out.drop("_n")
+    return out.drop("_n", "_all")
 
 
 def fixed_width_histogram(df: DataFrame, value: str, width: float, by: Sequence[str] = ()) -> DataFrame:
@@ -86,9 +87,10 @@ def gaussian_kde(df: DataFrame, value: str, by: Sequence[str] = (), points: int
     distinct values and does not grow with the row count (integer measures such as age
     have a few dozen distinct values).
     """
-    by = list(by)
+    by = list(by) or ["_all"]
     v = F.col(value).cast("double")
-    vals = df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
+    src = df if by != ["_all"] else df.withColumn("_all", F.lit(0))
+    vals = src.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
     weights = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_w"))
     stats = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_s"),
                                   F.min("_v").alias("_min"), F.max("_v").alias("_max"))
@@ -99,8 +101,9 @@ def gaussian_kde(df: DataFrame, value: str, by: Sequence[str] = (), points: int
     grid = stats.select(*by, "_n", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
                         grid_lo.alias("_lo"), step.alias("_step")) \
         .withColumn("x", F.col("_lo") + F.col("point") * F.col("_step"))
-    pairs = grid.join(weights, by) if by else grid.join(weights)
+    pairs = grid.join(weights, by)
     u = (F.col("x") - F.col("_v")) / F.col("_h")
     kernel = F.col("_w") * F.exp(-0.5 * u * u) / math.sqrt(2 * math.pi)
-    return pairs.groupBy(*by, "point", "x").agg(
+    out = pairs.groupBy(*by, "point", "x").agg(
         (F.sum(kernel) / (F.first("_n") * F.first("_h"))).alias("density"))
+    return out.drop("_all")

@@ -30,10 +30,10 @@ ROUND_THE_CLOCK_WORD = "круглосуточно"
 # --- preparation -------------------------------------------------------------------------
 
 def prepare_venues(venues: DataFrame) -> DataFrame:
-    """Integer seats, missing flags for seats and bill, and the round-the-clock flag
-    (both words present in the hours text, any order and case); keeps every row."""
+    """Every input column plus integer seats, missing flags for seats and bill, and the
+    round-the-clock flag (both words in the hours text, any order and case); keeps every row."""
     return venues.select(
-        "id", "name", "district", "category", "rating", "chain",
+        "*",
         F.col("seats").cast("bigint").alias("seats_int"),
         null_flag("seats").alias("seats_missing"),
         null_flag("middle_avg_bill").alias("bill_missing"),
@@ -48,7 +48,7 @@ def write_prepared_venues(venues: DataFrame, path: str) -> DataFrame:
 
 
 PREPARE_VENUES_SQL = f"""
-SELECT id, name, district, category, rating, chain, CAST(trunc(seats) AS BIGINT) AS seats_int,
+SELECT *, CAST(trunc(seats) AS BIGINT) AS seats_int,
        (seats IS NULL)::INT AS seats_missing, (middle_avg_bill IS NULL)::INT AS bill_missing,
        coalesce(regexp_matches(lower(hours), '{DAILY_WORD}')
                 AND regexp_matches(lower(hours), '{ROUND_THE_CLOCK_WORD}'), false) AS is_24_7

@@ -22,6 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from insightframe.session import ship_by_value
+
+ship_by_value(__name__)
+
 _MESH = 120  # integration points per axis of the bivariate-normal grid
 
 

@@ -51,3 +51,13 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared work folder for one run of ``job``."""
     return f"{work_dir(spark)}/insightframe/{job}/{uuid.uuid4().hex}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialises the Python functions of ``module_name`` by value when Spark sends them to
+    executors, so workers can run them without this package being installed there."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

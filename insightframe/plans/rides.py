@@ -228,7 +228,7 @@ s AS (
          (count(distance) - 1)::BIGINT FROM e WHERE subscription_type = 'ultra'
   UNION ALL
   {_two_sample_sql('revenue', 'mr', 'revenue')})
-SELECT test, mean_a, mean_b, t, dof, p, p < 0.05 AS reject
+SELECT test, mean_a, mean_b, t, dof, p AS p_value, p < 0.05 AS reject
 FROM s, LATERAL {_upper_tail_sql('s.t', 's.dof')} AS q(p)"""
 
 

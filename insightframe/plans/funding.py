@@ -246,6 +246,15 @@ FROM d WHERE mid_funding_year IN (SELECT mid_funding_year FROM d GROUP BY 1 HAVI
 
 TYPICAL_COMPANIES_SQL = f"SELECT * FROM {TYPICAL_COMPANIES}"
 
+CLEANING_STAGES_SQL = f"""
+WITH d AS (SELECT *, year(mid_funding_at) AS y FROM {FENCED_COMPANIES} WHERE NOT is_outlier),
+s AS (SELECT 0 AS step, 'prepared' AS stage, (SELECT count(*) FROM {PREPARED_COMPANIES}) AS rows
+      UNION ALL SELECT 1, 'without_outliers', (SELECT count(*) FROM d)
+      UNION ALL SELECT 2, 'dated', (SELECT count(*) FROM d WHERE y IS NOT NULL)
+      UNION ALL SELECT 3, 'active_years', (SELECT count(*) FROM {TYPICAL_COMPANIES}))
+SELECT step, stage, rows::BIGINT AS rows,
+       100 - 100.0 * rows / (SELECT rows FROM s WHERE step = 0) AS pct_lost FROM s"""
+
 
 # --- groups and years --------------------------------------------------------------------
 
@@ -535,6 +544,14 @@ def funding_typical_companies(spark: SparkSession, data_dir: str) -> DataFrame:
                                    f"{out}/stage_report")
 
 
+def funding_cleaning_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage_report(typical_stages(_prepared(spark, data_dir)))
+
+
+def funding_parsing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing_report(load(spark, data_dir, "companies"))
+
+
 def funding_duration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duration_groups(_prepared(spark, data_dir))
 

@@ -240,6 +240,17 @@ def top_chains(venues: DataFrame, k: int = 15) -> DataFrame:
     return per.orderBy(F.col("venues").desc(), F.col("name").asc()).limit(k)
 
 
+def top_chain_category_mix(venues: DataFrame, k: int = 15, good: float = 4.5) -> DataFrame:
+    """Per category among the ``k`` largest chains: chains, their share of those chains, and
+    the chains whose mean rating is at least ``good``."""
+    top = top_chains(venues, k)
+    mean = F.col("rating_mean")
+    counts = top.groupBy(F.col("first_category").alias("category")).agg(
+        F.count(F.lit(1)).alias("chains"), F.count_if(mean >= good).alias("well_rated"))
+    total = top.agg(F.count(F.lit(1))).scalar()
+    return counts.withColumn("share", safe_ratio(F.col("chains"), total))
+
+
 TOP_CHAINS_SQL = """
 WITH c AS (SELECT * FROM venues WHERE chain = 1 AND name IN (
              SELECT name FROM venues GROUP BY name HAVING count(*) >= 2)),
@@ -251,6 +262,14 @@ SELECT c.name, count(*)::BIGINT AS venues, round_even(avg(rating), 3) AS rating_
 FROM c JOIN m USING (name) GROUP BY c.name ORDER BY venues DESC, c.name LIMIT 15"""
 
 
+TOP_CHAIN_CATEGORIES_SQL = f"""
+WITH t AS ({TOP_CHAINS_SQL})
+SELECT first_category AS category, count(*)::BIGINT AS chains,
+       count(*) FILTER (WHERE rating_mean >= 4.5)::BIGINT AS well_rated,
+       count(*) / (SELECT count(*) FROM t) AS share
+FROM t GROUP BY 1"""
+
+
 # --- prices ------------------------------------------------------------------------------
 
 def district_prices(venues: DataFrame, focus: str = CENTRAL) -> DataFrame:
@@ -413,6 +432,10 @@ def venues_top_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_chains(_venues(spark, data_dir))
 
 
+def venues_top_chain_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_chain_category_mix(_venues(spark, data_dir))
+
+
 def venues_district_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return district_prices(_venues(spark, data_dir))
 

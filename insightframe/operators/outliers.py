@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightframe.functions import normalize_text
-from insightframe.operators.aggregates import quantile
+from insightframe.operators.quantiles import exact_quantiles, join_on_keys
 
 
 def _by(by) -> list[str]:
@@ -24,8 +24,7 @@ def _by(by) -> list[str]:
 
 def iqr_fences(df: DataFrame, value: str, by=(), k: float = 1.5) -> DataFrame:
     """Continuous quartiles, IQR and the fences ``q1 - k*IQR`` and ``q3 + k*IQR`` per group."""
-    v = F.col(value)
-    f = df.groupBy(*_by(by)).agg(quantile(v, 0.25).alias("q1"), quantile(v, 0.75).alias("q3"))
+    f = exact_quantiles(df, value, {"q1": 0.25, "q3": 0.75}, _by(by))
     iqr = F.col("q3") - F.col("q1")
     return f.withColumn("iqr", iqr) \
         .withColumn("lower_fence", F.col("q1") - k * F.col("iqr")) \
@@ -36,7 +35,7 @@ def _with_fences(df: DataFrame, value: str, by, k: float) -> DataFrame:
     by = _by(by)
     fences = iqr_fences(df, value, by, k).select(*by, "lower_fence", "upper_fence")
     if by:
-        return df.join(fences, by, "left")
+        return join_on_keys(df, fences, by, "left")
     # A global fence is a single row: read it as a scalar subquery instead of joining.
     s = fences.select(F.struct("lower_fence", "upper_fence")).scalar()
     return df.withColumn("lower_fence", s["lower_fence"]).withColumn("upper_fence", s["upper_fence"])

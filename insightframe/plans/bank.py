@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightframe.functions import null_flag, safe_ratio
-from insightframe.operators.aggregates import quantile
+from insightframe.operators.quantiles import with_quantiles
 from insightframe.operators.association import phik_matrix, target_associations
 from insightframe.operators.columns import downcast_integers, integer_columns, normalize_column_names
 from insightframe.operators.distributions import fixed_width_histogram, gaussian_kde
@@ -87,8 +87,8 @@ def numeric_by_churn(customers: DataFrame, features=NUMERIC_FEATURES) -> DataFra
     longer = customers.select(F.col("Churn").alias("churn"),
                               *[F.col(f).cast("double").alias(f) for f in features]) \
         .unpivot(["churn"], list(features), "feature", "v")
-    return longer.groupBy("feature", "churn").agg(
-        F.count("v").alias("n"), F.avg("v").alias("mean"), quantile("v", 0.5).alias("median"))
+    summary = longer.groupBy("feature", "churn").agg(F.count("v").alias("n"), F.avg("v").alias("mean"))
+    return with_quantiles(summary, longer, "v", {"median": 0.5}, ["feature", "churn"])
 
 
 NUMERIC_BY_CHURN_SQL = " UNION ALL ".join(
@@ -102,9 +102,9 @@ def missing_balance_profile(customers: DataFrame, features=PROFILE_FEATURES) ->
     c = with_balance_flag(customers)
     longer = c.select("has_balance", *[F.col(f).cast("double").alias(f) for f in features]) \
         .unpivot(["has_balance"], list(features), "feature", "v")
-    return longer.groupBy("has_balance", "feature").agg(
-        F.count(F.lit(1)).alias("customers"), F.avg("v").alias("mean"),
-        quantile("v", 0.5).alias("median"))
+    summary = longer.groupBy("has_balance", "feature").agg(
+        F.count(F.lit(1)).alias("customers"), F.avg("v").alias("mean"))
+    return with_quantiles(summary, longer, "v", {"median": 0.5}, ["has_balance", "feature"])
 
 
 MISSING_BALANCE_PROFILE_SQL = " UNION ALL ".join(

@@ -19,6 +19,7 @@ from insightframe.functions import (
     safe_ratio,
 )
 from insightframe.operators.aggregates import quantile, top_k_with_other
+from insightframe.operators.quantiles import with_quantiles
 from insightframe.operators.outliers import (
     category_sizes, collapse_rare, drop_outliers, flag_outliers, iqr_fences, mask_outliers,
     size_tier,
@@ -138,13 +139,14 @@ def with_market_category(companies: DataFrame) -> DataFrame:
 def outliers_by_market(companies: DataFrame) -> DataFrame:
     """Per collapsed market: companies, funding outliers (1.5 IQR rule within the market),
     outlier share, median and maximum funding."""
-    flagged = flag_outliers(with_market_category(companies), "funding_total_usd", "market_category")
-    return flagged.groupBy(F.col("market_category").alias("market")).agg(
+    flagged = flag_outliers(with_market_category(companies), "funding_total_usd", "market_category") \
+        .drop("market").withColumnRenamed("market_category", "market")
+    summary = flagged.groupBy("market").agg(
         F.count(F.lit(1)).alias("companies"),
         F.count_if("is_outlier").alias("outliers"),
-        quantile("funding_total_usd", 0.5).alias("median_usd"),
         F.max("funding_total_usd").alias("max_usd"),
-    ).select("market", "companies", "outliers", safe_ratio("outliers", "companies").alias("outlier_share"),
+    )
+    return with_quantiles(summary, flagged, "funding_total_usd", {"median_usd": 0.5}, ["market"]).select("market", "companies", "outliers", safe_ratio("outliers", "companies").alias("outlier_share"),
              "median_usd", "max_usd")
 
 
@@ -268,7 +270,8 @@ def duration_groups(companies: DataFrame) -> DataFrame:
     totals = g.agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum("funding_total_usd").alias("usd"))).scalar()
     per = g.groupBy("funding_group").agg(
         F.count(F.lit(1)).alias("companies"), F.sum("funding_total_usd").alias("total_usd"),
-        F.avg("funding_total_usd").alias("mean_usd"), quantile("funding_total_usd", 0.5).alias("median_usd"))
+        F.avg("funding_total_usd").alias("mean_usd"))
+    per = with_quantiles(per, g, "funding_total_usd", {"median_usd": 0.5}, ["funding_group"])
     return per.select("funding_group", "companies", safe_ratio(F.col("companies"), totals["n"]).alias("company_share"),
                       "total_usd", safe_ratio(F.col("total_usd"), totals["usd"]).alias("volume_share"),
                       "mean_usd", "median_usd")
@@ -315,10 +318,12 @@ FROM s LEFT JOIN y a ON a.year = s.year LEFT JOIN y b ON b.year = s.year - 1"""
 def yearly_dynamics(typical: DataFrame) -> DataFrame:
     """Per funding year: companies, total funding, median and mean round size
     (funding / rounds), and the median's change against exactly the previous year."""
-    r = typical.withColumn("round_usd", safe_ratio("funding_total_usd", "funding_rounds"))
-    per = r.groupBy(F.col("mid_funding_year").alias("year")).agg(
+    r = typical.withColumn("round_usd", safe_ratio("funding_total_usd", "funding_rounds")) \
+        .withColumnRenamed("mid_funding_year", "year")
+    per = r.groupBy("year").agg(
         F.count(F.lit(1)).alias("companies"), F.sum("funding_total_usd").alias("total_usd"),
-        quantile("round_usd", 0.5).alias("median_round"), F.avg("round_usd").alias("mean_round"))
+        F.avg("round_usd").alias("mean_round"))
+    per = with_quantiles(per, r, "round_usd", {"median_round": 0.5}, ["year"])
     prev = per.select((F.col("year") + 1).alias("year"), F.col("median_round").alias("_prev"))
     return per.join(prev, "year", "left").select(
         F.col("year").cast("int").alias("year"), "companies", "total_usd", "median_round", "mean_round",

@@ -20,7 +20,7 @@ from insightframe.functions import (
     age_day_part, decimal_mean, int_divide, parse_date, parse_timestamp, pct_change,
     safe_ratio, time_is_valid, year_month,
 )
-from insightframe.operators.aggregates import quantile
+from insightframe.operators.quantiles import with_quantiles
 from insightframe.plans.reference_sql import exact_rounded_mean
 from insightframe.sources.tables import load
 
@@ -69,15 +69,18 @@ FROM players GROUP BY race"""
 def purchase_amount_stats(purchases: DataFrame) -> DataFrame:
     """Count, sum, extremes, mean, exact median and sample std of purchase amounts."""
     a = F.col("amount")
-    return unique_purchases(purchases).agg(
+    p = unique_purchases(purchases)
+    summary = p.agg(
         F.count(F.lit(1)).alias("n_purchases"),
         F.sum(a).alias("total_amount"),
         F.min(a).alias("min_amount"),
         F.max(a).alias("max_amount"),
         F.avg(a).alias("mean_amount"),
-        quantile(a, 0.5).alias("median_amount"),
         F.stddev_samp(a).alias("std_amount"),
     )
+    return with_quantiles(summary, p, "amount", {"median_amount": 0.5}).select(
+        "n_purchases", "total_amount", "min_amount", "max_amount", "mean_amount", "median_amount",
+        "std_amount")
 
 
 def zero_purchase_share(purchases: DataFrame) -> DataFrame:

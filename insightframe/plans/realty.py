@@ -15,7 +15,7 @@ from insightframe.functions import (
     add_days, decimal_mean, month_name_of_number, safe_ratio, two_digit_month,
     weekday_name, year_month,
 )
-from insightframe.operators.aggregates import quantile_disc
+from insightframe.operators.quantiles import exact_quantiles
 from insightframe.plans.reference_sql import exact_rounded_mean
 from insightframe.sources.tables import load
 
@@ -32,14 +32,17 @@ def unit_price() -> Column:
 
 def percentile_limits(flats: DataFrame, upper: float = 0.99, lower: float = 0.01) -> Column:
     """A scalar struct of discrete percentile limits over all flats (NULLs ignored)."""
-    limits = flats.agg(F.struct(
-        quantile_disc("total_area", upper).alias("area_hi"),
-        quantile_disc("rooms", upper).alias("rooms_hi"),
-        quantile_disc("balcony", upper).alias("balcony_hi"),
-        quantile_disc("ceiling_height", upper).alias("ceiling_hi"),
-        quantile_disc("ceiling_height", lower).alias("ceiling_lo"),
-    ))
-    return limits.scalar()
+    def disc(col: str, qs: dict):
+        return exact_quantiles(flats, col, qs, discrete=True) \
+            .select(F.struct(*list(qs)).alias("s")).scalar()
+
+    area = disc("total_area", {"hi": upper})
+    rooms = disc("rooms", {"hi": upper})
+    balcony = disc("balcony", {"hi": upper})
+    ceiling = disc("ceiling_height", {"hi": upper, "lo": lower})
+    return F.struct(area["hi"].alias("area_hi"), rooms["hi"].alias("rooms_hi"),
+                    balcony["hi"].alias("balcony_hi"), ceiling["hi"].alias("ceiling_hi"),
+                    ceiling["lo"].alias("ceiling_lo"))
 
 
 def trimmed_flats(flats: DataFrame, upper: float = 0.99, lower: float = 0.01) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightframe.functions import parse_date, round_half_even, safe_ratio
-from insightframe.operators.aggregates import quantile
+from insightframe.operators.quantiles import with_quantiles
 from insightframe.operators.distributions import equal_width_histogram
 from insightframe.operators.stats import normal_model as fit_normal
 from insightframe.operators.stats import ttest_one_sample, ttest_two_sample
@@ -145,13 +145,16 @@ def duration_summary(riders: DataFrame, rides: DataFrame) -> DataFrame:
     d = F.col("duration")
 
     def stats(df, plan_col):
-        return df.groupBy(plan_col.alias("plan")).agg(
+        keyed = df.withColumn("plan", plan_col)
+        summary = keyed.groupBy("plan").agg(
             F.count(F.lit(1)).alias("rides"),
             round_half_even(F.avg(d), 2).alias("mean_duration"),
-            round_half_even(F.stddev_samp(d), 2).alias("std_duration"),
-            round_half_even(quantile(d, 0.25), 2).alias("p25_duration"),
-            round_half_even(quantile(d, 0.5), 2).alias("median_duration"),
-            round_half_even(quantile(d, 0.75), 2).alias("p75_duration"))
+            round_half_even(F.stddev_samp(d), 2).alias("std_duration"))
+        q = with_quantiles(summary, keyed, "duration",
+                           {"p25_duration": 0.25, "median_duration": 0.5, "p75_duration": 0.75}, ["plan"])
+        return q.select("plan", "rides", "mean_duration", "std_duration",
+                        *[round_half_even(c, 2).alias(c) for c in ("p25_duration", "median_duration",
+                                                                    "p75_duration")])
 
     return stats(r, F.lit("all")).unionByName(stats(r, F.col("subscription_type")))
 

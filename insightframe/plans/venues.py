@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insightframe.functions import contains_all, normalize_text, null_flag, round_half_even, safe_ratio
-from insightframe.operators.aggregates import quantile
+from insightframe.operators.quantiles import exact_quantiles, with_quantiles
 from insightframe.operators.stats import linear_trend, pearson_pairs
 from insightframe.sources.tables import load
 
@@ -153,13 +153,15 @@ def typical_capacity(venues: DataFrame, cap: float = 500) -> DataFrame:
     """Per category over known seat counts: count, mean, median, median of the counts at or
     below ``cap`` and the number above it."""
     s = F.col("seats")
-    return venues.filter(s.isNotNull()).groupBy("category").agg(
+    seated = venues.filter(s.isNotNull())
+    summary = seated.groupBy("category").agg(
         F.count(F.lit(1)).alias("with_seats"),
         F.avg(s).alias("mean_seats"),
-        quantile(s, 0.5).alias("median_seats"),
-        quantile(F.when(s <= cap, s), 0.5).alias("median_capped"),
         F.count_if(s > cap).alias("dropped"),
     )
+    out = with_quantiles(summary, seated, "seats", {"median_seats": 0.5}, ["category"])
+    out = with_quantiles(out, seated.filter(s <= cap), "seats", {"median_capped": 0.5}, ["category"])
+    return out.select("category", "with_seats", "mean_seats", "median_seats", "median_capped", "dropped")
 
 
 TYPICAL_CAPACITY_SQL = """
@@ -173,15 +175,17 @@ FROM venues WHERE seats IS NOT NULL GROUP BY category"""
 def rating_by_category(venues: DataFrame) -> DataFrame:
     """Rating count, mean, median, sample std, range and perfect scores per category."""
     r = F.col("rating")
-    return venues.groupBy("category").agg(
+    summary = venues.groupBy("category").agg(
         F.count(F.lit(1)).alias("venues"),
         F.avg(r).alias("mean_rating"),
-        quantile(r, 0.5).alias("median_rating"),
         F.stddev_samp(r).alias("std_rating"),
         F.min(r).alias("min_rating"),
         F.max(r).alias("max_rating"),
         F.count_if(r == 5.0).alias("perfect"),
     )
+    return with_quantiles(summary, venues, "rating", {"median_rating": 0.5}, ["category"]).select(
+        "category", "venues", "mean_rating", "median_rating", "std_rating", "min_rating", "max_rating",
+        "perfect")
 
 
 RATING_BY_CATEGORY_SQL = """
@@ -196,9 +200,7 @@ def box_stats(df: DataFrame, value: str, by: str, k: float = 1.5) -> DataFrame:
     """Quartiles per group, fences at ``k`` IQR, whiskers at the furthest observed values
     inside the fences, and the number of values strictly outside them."""
     v = F.col(value)
-    fences = df.groupBy(by).agg(
-        quantile(v, 0.25).alias("q1"), quantile(v, 0.5).alias("median"),
-        quantile(v, 0.75).alias("q3"))
+    fences = exact_quantiles(df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, [by])
     iqr = F.col("q3") - F.col("q1")
     fences = fences.withColumn("_lo", F.col("q1") - k * iqr).withColumn("_hi", F.col("q3") + k * iqr)
     j = df.select(by, value).join(fences.select(by, "_lo", "_hi"), by)
@@ -277,13 +279,17 @@ def district_prices(venues: DataFrame, focus: str = CENTRAL) -> DataFrame:
     and median are rounded to whole roubles, half to even."""
     billed = venues.filter(F.col("middle_avg_bill").isNotNull())
     b = F.col("middle_avg_bill")
-    aggs = [F.count(F.lit(1)).alias("venues"), round_half_even(F.avg(b), 0).alias("mean_bill"),
-            round_half_even(quantile(b, 0.5), 0).alias("median_bill"),
-            F.min(b).alias("min_bill"), F.max(b).alias("max_bill")]
-    per_district = billed.groupBy(F.col("district").alias("group")).agg(*aggs) \
-        .withColumn("scope", F.lit("district"))
-    per_category = billed.filter(F.col("district") == focus) \
-        .groupBy(F.col("category").alias("group")).agg(*aggs).withColumn("scope", F.lit(focus))
+
+    def per(df: DataFrame, key: str, scope: str) -> DataFrame:
+        keyed = df.withColumnRenamed(key, "group")
+        summary = keyed.groupBy("group").agg(
+            F.count(F.lit(1)).alias("venues"), round_half_even(F.avg(b), 0).alias("mean_bill"),
+            F.min(b).alias("min_bill"), F.max(b).alias("max_bill"))
+        return with_quantiles(summary, keyed, "middle_avg_bill", {"median_bill": 0.5}, ["group"]) \
+            .withColumn("median_bill", round_half_even("median_bill", 0)).withColumn("scope", F.lit(scope))
+
+    per_district = per(billed, "district", "district")
+    per_category = per(billed.filter(F.col("district") == focus), "category", focus)
     cols = ["scope", "group", "venues", "mean_bill", "median_bill", "min_bill", "max_bill"]
     return per_district.select(cols).unionByName(per_category.select(cols))
 

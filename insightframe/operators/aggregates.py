@@ -66,10 +66,12 @@ def value_counts(df: DataFrame, col: str, by=(), count: str = "rows",
     from pyspark.sql import Window
 
     by = _cols(by)
-    counts = df.filter(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias(count))
+    present = df.filter(F.col(col).isNotNull())
+    counts = present.groupBy(*by, col).agg(F.count(F.lit(1)).alias(count))
+    if not by:
+        return counts.withColumn(share, safe_ratio(F.col(count), present.agg(F.count(F.lit(1))).scalar()))
     # The window runs over the aggregated counts (one row per value), never raw rows.
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    return counts.withColumn(share, safe_ratio(F.col(count), F.sum(count).over(w)))
+    return counts.withColumn(share, safe_ratio(F.col(count), F.sum(count).over(Window.partitionBy(*by))))
 
 
 def share_of_total(df: DataFrame, value: str, total: Column, share: str = "share",

@@ -22,18 +22,27 @@ def _by(by) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
-def iqr_fences(df: DataFrame, value: str, by=(), k: float = 1.5) -> DataFrame:
-    """Continuous quartiles, IQR and the fences ``q1 - k*IQR`` and ``q3 + k*IQR`` per group."""
-    f = exact_quantiles(df, value, {"q1": 0.25, "q3": 0.75}, _by(by))
+def iqr_fences(df: DataFrame, value: str, by=(), k: float = 1.5, small: bool = False) -> DataFrame:
+    """Continuous quartiles, IQR and the fences ``q1 - k*IQR`` and ``q3 + k*IQR`` per group.
+
+    ``small`` says the input is a bounded summary (say one row per year and type); its
+    quartiles then come from Spark's single-pass ``percentile`` instead of the bracketing
+    method that keeps large groups distributed."""
+    if small:
+        v = F.col(value)
+        f = df.groupBy(*_by(by)).agg(F.percentile(v, F.lit(0.25)).alias("q1"),
+                                     F.percentile(v, F.lit(0.75)).alias("q3"))
+    else:
+        f = exact_quantiles(df, value, {"q1": 0.25, "q3": 0.75}, _by(by))
     iqr = F.col("q3") - F.col("q1")
     return f.withColumn("iqr", iqr) \
         .withColumn("lower_fence", F.col("q1") - k * F.col("iqr")) \
         .withColumn("upper_fence", F.col("q3") + k * F.col("iqr"))
 
 
-def _with_fences(df: DataFrame, value: str, by, k: float) -> DataFrame:
+def _with_fences(df: DataFrame, value: str, by, k: float, small: bool = False) -> DataFrame:
     by = _by(by)
-    fences = iqr_fences(df, value, by, k).select(*by, "lower_fence", "upper_fence")
+    fences = iqr_fences(df, value, by, k, small).select(*by, "lower_fence", "upper_fence")
     if by:
         return join_on_keys(df, fences, by, "left")
     # A global fence is a single row: read it as a scalar subquery instead of joining.
@@ -58,11 +67,12 @@ def drop_outliers(df: DataFrame, value: str, by=(), k: float = 1.5) -> DataFrame
     return flag_outliers(df, value, by, k, "_out").filter(~F.col("_out")).drop("_out")
 
 
-def mask_outliers(df: DataFrame, value: str, by=(), k: float = 1.5, out: str | None = None) -> DataFrame:
+def mask_outliers(df: DataFrame, value: str, by=(), k: float = 1.5, out: str | None = None,
+                  small: bool = False) -> DataFrame:
     """Replaces values outside their group's fences (inclusive bounds kept) with NULL."""
     v = F.col(value)
     masked = F.when(v.between(F.col("lower_fence"), F.col("upper_fence")), v)
-    return _with_fences(df, value, by, k).withColumn(out or value, masked) \
+    return _with_fences(df, value, by, k, small).withColumn(out or value, masked) \
         .drop("lower_fence", "upper_fence")
 
 

@@ -465,7 +465,8 @@ def yearly_return_ratios(typical: DataFrame, returns: DataFrame, k: float = 1.5)
     j = invested.join(returns_long(returns), ["year", "funding_type"])
     raw = positive_ratio(F.col("returned_m") * 1e6, F.col("invested"))
     ratios = j.select("year", "funding_type", raw.alias("raw_ratio"))
-    return mask_outliers(ratios, "raw_ratio", "funding_type", k, out="ratio") \
+    # One row per shared year and type: a bounded summary, so single-pass quartiles suffice.
+    return mask_outliers(ratios, "raw_ratio", "funding_type", k, out="ratio", small=True) \
         .select("year", "funding_type", "raw_ratio", "ratio")
 
 

@@ -44,7 +44,7 @@ def prepare_customers(customers: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def write_prepared_customers(customers: DataFrame, path: str) -> DataFrame:
-    prepare_customers(customers).write.mode("overwrite").parquet(path)
+    prepare_customers(customers).write.parquet(path)
     return customers.sparkSession.read.parquet(path)
 
 

@@ -24,6 +24,7 @@ from insightframe.operators.outliers import (
     category_sizes, collapse_rare, drop_outliers, flag_outliers, iqr_fences, mask_outliers,
     size_tier,
 )
+from insightframe.session import materialize, new_output_path
 from insightframe.sources.tables import load
 
 # The thirteen funding types, as named by the company columns and the returns table.
@@ -72,8 +73,8 @@ def prepare_companies(raw: DataFrame) -> DataFrame:
 
 def write_prepared_companies(raw: DataFrame, path: str, report_path: str) -> DataFrame:
     """Writes the parsing report and the clean company table; returns the clean table."""
-    parsing_report(raw).write.mode("overwrite").parquet(report_path)
-    prepare_companies(raw).write.mode("overwrite").parquet(path)
+    parsing_report(raw).write.parquet(report_path)
+    prepare_companies(raw).write.parquet(path)
     return raw.sparkSession.read.parquet(path)
 
 
@@ -234,9 +235,9 @@ def write_typical_companies(companies: DataFrame, path: str, report_path: str) -
     """Writes the typical-company table (persisted, since six analyses read it) and the stage
     report; returns the written table."""
     stages = typical_stages(companies)
-    stages[-1][1].select(*TYPICAL_COLUMNS).write.mode("overwrite").parquet(path)
+    stages[-1][1].select(*TYPICAL_COLUMNS).write.parquet(path)
     written = companies.sparkSession.read.parquet(path)
-    stage_report(stages[:-1] + [("active_years", written)]).write.mode("overwrite").parquet(report_path)
+    stage_report(stages[:-1] + [("active_years", written)]).write.parquet(report_path)
     return written
 
 
@@ -527,24 +528,24 @@ FROM s WHERE coverage > 0.3"""
 # --- runners over a data folder ----------------------------------------------------------
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_companies(load(spark, data_dir, "companies"))
+    """The clean company rows, written once: the typical-company chain reads them several
+    times (market sizes, fences, the rows themselves)."""
+    return materialize(prepare_companies(load(spark, data_dir, "companies")), "companies_clean")
 
 
 def _typical(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typical_companies(_prepared(spark, data_dir))
+    """The typical-company table, written once so that an analysis on top of it scans a
+    narrow table instead of re-running the fences of every market."""
+    return materialize(typical_companies(_prepared(spark, data_dir)), "typical_companies")
 
 
 def funding_prepare_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    from insightframe.session import new_output_path
-
     out = new_output_path(spark, "funding_prepare")
     return write_prepared_companies(load(spark, data_dir, "companies"), f"{out}/companies_clean",
                                     f"{out}/parsing_report")
 
 
 def funding_typical_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    from insightframe.session import new_output_path
-
     out = new_output_path(spark, "funding_typical")
     return write_typical_companies(_prepared(spark, data_dir), f"{out}/typical_companies",
                                    f"{out}/stage_report")

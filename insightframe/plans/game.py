@@ -414,19 +414,18 @@ def validate_purchases(purchases: DataFrame, goods: DataFrame, players: DataFram
         .withColumn("reasons", reasons).drop("_known_player", "_known_item")
 
 
-def ingest_purchases(purchases: DataFrame, goods: DataFrame, players: DataFrame,
-                     clean_path: str, quarantine_path: str) -> DataFrame:
-    """Validates raw purchases, writes bad rows with their reasons to ``quarantine_path`` and
-    good rows to ``clean_path`` (both replaced on a rerun), and returns the clean table."""
-    checked = validate_purchases(purchases, goods, players).persist()
-    try:
-        checked.filter(F.col("reasons") != "").write.mode("overwrite").parquet(quarantine_path)
-        checked.filter(F.col("reasons") == "").select(
-            "transaction_id", F.col("id").alias("player_id"), "item_code", "amount", "purchase_ts",
-        ).write.mode("overwrite").parquet(clean_path)
-    finally:
-        checked.unpersist()
-    return purchases.sparkSession.read.parquet(clean_path)
+def ingest_purchases(purchases: DataFrame, goods: DataFrame, players: DataFrame, out_path: str) -> DataFrame:
+    """Validates raw purchases and writes every row once to ``out_path``, partitioned by
+    ``outcome``: 'clean' or 'quarantine' (the latter with its comma-separated ``reasons``).
+    One write means the deduplication shuffle and the lookups run a single time, with no
+    cached copy to lose with an executor. Returns the clean table, read back with partition
+    pruning: transaction_id, player_id, item_code, amount, purchase_ts."""
+    checked = validate_purchases(purchases, goods, players)
+    outcome = F.when(F.col("reasons") == "", "clean").otherwise("quarantine")
+    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(out_path)
+    written = purchases.sparkSession.read.parquet(out_path)
+    return written.filter(F.col("outcome") == "clean").select(
+        "transaction_id", F.col("id").alias("player_id"), "item_code", "amount", "purchase_ts")
 
 
 PURCHASE_INGEST_SQL = f"""
@@ -498,5 +497,4 @@ def game_purchase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = new_output_path(spark, "purchase_ingest")
     return ingest_purchases(load(spark, data_dir, "purchases"), load(spark, data_dir, "goods"),
-                            load(spark, data_dir, "players"),
-                            f"{out}/purchases_clean", f"{out}/purchases_quarantine")
+                            load(spark, data_dir, "players"), f"{out}/purchases_checked")

@@ -57,8 +57,8 @@ def rejected_rides(rides: DataFrame) -> DataFrame:
 def write_enriched_rides(riders: DataFrame, rides: DataFrame, plans: DataFrame, path: str,
                          reject_path: str) -> DataFrame:
     """Writes the enriched ride table and the rejected rides; returns the enriched table."""
-    rejected_rides(rides).write.mode("overwrite").parquet(reject_path)
-    enrich_rides(riders, rides, plans).write.mode("overwrite").parquet(path)
+    rejected_rides(rides).write.parquet(reject_path)
+    enrich_rides(riders, rides, plans).write.parquet(path)
     return rides.sparkSession.read.parquet(path)
 
 

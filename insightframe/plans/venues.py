@@ -42,8 +42,8 @@ def prepare_venues(venues: DataFrame) -> DataFrame:
 
 
 def write_prepared_venues(venues: DataFrame, path: str) -> DataFrame:
-    """Writes the prepared table to ``path`` (replaced on a rerun) and returns it."""
-    prepare_venues(venues).write.mode("overwrite").parquet(path)
+    """Writes the prepared table to ``path`` and returns it."""
+    prepare_venues(venues).write.parquet(path)
     return venues.sparkSession.read.parquet(path)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for large clusters. Adaptive execution is on by default in Spark 4; these make
 # the choices explicit so a cluster profile cannot silently switch them off.
@@ -53,6 +53,18 @@ def new_output_path(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/insightframe/{job}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Writes ``df`` as Parquet to a fresh folder under the shared work folder and reads it back.
+
+    Used for a multi-stage table that several later steps read (the typical-company table,
+    the clean company rows): they scan the written files, with column pruning and filter
+    pushdown, instead of re-running the chain once per reference, and a lost executor costs
+    a re-read of files rather than a re-run of the whole lineage."""
+    path = new_output_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ship_by_value(module_name: str) -> None:
     """Serialises the Python functions of ``module_name`` by value when Spark sends them to
     executors, so workers can run them without this package being installed there."""

@@ -43,14 +43,14 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType, sep:
 def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, table_path: str,
                reject_path: str, sep: str = ",") -> tuple[int, int]:
     """Writes the well-formed rows to ``table_path`` and the malformed lines with their file
-    to ``reject_path`` (both replaced on a rerun); returns (rows loaded, rows rejected),
+    to ``reject_path``; returns (rows loaded, rows rejected),
     counted from the written tables' metadata-backed scans."""
     lines = read_csv_checked(spark, path, schema, sep)
     data_cols = [f.name for f in schema.fields]
-    lines.filter(F.col(CORRUPT).isNull()).select(*data_cols).write.mode("overwrite").parquet(table_path)
+    lines.filter(F.col(CORRUPT).isNull()).select(*data_cols).write.parquet(table_path)
     lines.filter(F.col(CORRUPT).isNotNull()) \
         .select(F.col(CORRUPT).alias("line"), F.col("_source_file").alias("source_file"), *data_cols) \
-        .write.mode("overwrite").parquet(reject_path)
+        .write.parquet(reject_path)
     return spark.read.parquet(table_path).count(), spark.read.parquet(reject_path).count()
 
 

@@ -113,11 +113,11 @@ def ingest_zipped_csv(spark: SparkSession, folder: str, schema: T.StructType, ta
     parsed = read_zipped_csv(spark, folder, schema, sep)
     # Written once, then split: unpacking runs a single time however many outputs follow.
     staged = f"{table_path}_staged"
-    parsed.write.mode("overwrite").parquet(staged)
+    parsed.write.parquet(staged)
     st = spark.read.parquet(staged)
     names = [f.name for f in schema.fields]
-    st.filter(F.col(ERROR).isNull()).select(*names).write.mode("overwrite").parquet(table_path)
+    st.filter(F.col(ERROR).isNull()).select(*names).write.parquet(table_path)
     st.filter(F.col(ERROR).isNotNull()).select(F.col(ARCHIVE).alias("archive"), F.col(ERROR).alias("error")) \
-        .write.mode("overwrite").parquet(reject_path)
+        .write.parquet(reject_path)
     return st.filter(F.col(ERROR).isNull()).groupBy(F.col(ARCHIVE).alias("archive")) \
         .agg(F.count(F.lit(1)).alias("rows"))

@@ -1,16 +1,24 @@
 """Running purchase totals per item from a stream of purchase files.
 
 The stream is read with Structured Streaming from a folder of Parquet files that grows over
-time. Each transaction is counted once: ``dropDuplicatesWithinWatermark`` keeps the seen
-transaction ids in the checkpointed state store for as long as a copy may still arrive (the
-lateness bound, 20 days of event time by default), so state stays bounded. The stateful
-aggregation keeps one row per (item, player) pair: its purchase count and amount.
-
-Every micro-batch hands the changed pairs to ``foreachBatch``, which writes them under the
-batch id (a replayed batch overwrites its own folder, so a restart never double counts) and
-rewrites the per-item totals table from the latest value of every pair. Totals therefore
-equal the same figures computed over the whole table at once, and the job resumes from its
-checkpoint after a stop.
+time. The per-item totals live in the query's checkpointed state, so each micro-batch costs
+work in proportion to its own rows, not to the history:
+
+* purchases and amounts: ``dropDuplicatesWithinWatermark`` counts each transaction once and
+  keeps the seen transaction ids only for as long as a copy may still arrive (the lateness
+  bound, 20 days of event time by default), so that state stays bounded;
+* buyers: ``dropDuplicates`` on (item, player) of the counted rows passes the first purchase
+  of each pair, so its state holds one key per pair - bounded by catalogue times player
+  base, not by the number of purchases;
+* both branches feed one per-item aggregation whose state holds one row per item.
+
+In update mode every micro-batch emits the items whose totals changed, with their new
+cumulative values. ``foreachBatch`` appends them, tagged with the batch id, to the totals log;
+the current totals are the latest row of every item. A batch replayed after a failure emits
+the same values again, so a restart never double counts and nothing is ever deleted.
+
+Rows that arrive later than the lateness bound behind the newest event time seen are
+dropped by the watermark, from purchases, amounts and buyers alike.
 """
 
 from __future__ import annotations
@@ -31,47 +39,49 @@ PURCHASE_SCHEMA = T.StructType([
 ])
 
 
-def pair_totals(purchases: DataFrame, lateness: str = "20 days") -> DataFrame:
-    """Streaming (item, player) purchase counts and amounts, each transaction once."""
+def item_running_totals(purchases: DataFrame, lateness: str = "20 days") -> DataFrame:
+    """Streaming per-item purchases, buyers and amount, each transaction counted once."""
     # Watermarks need a zoned timestamp; the one-hour shifts of a zone change are
     # negligible against a lateness bound measured in days.
     events = purchases.withColumn("event_ts", parse_timestamp("date", "time").cast("timestamp")) \
         .withWatermark("event_ts", lateness)
     unique = events.dropDuplicatesWithinWatermark(["transaction_id"])
-    return unique.groupBy("item_code", "id").agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("total_amount"))
+    counted = unique.select("item_code", F.lit(1).alias("_purchase"), "amount", F.lit(0).alias("_buyer"))
+    # Pairs come from the deduplicated rows, so a row too late to count is no buyer either.
+    first_of_pair = unique.dropDuplicates(["item_code", "id"]).select(
+        "item_code", F.lit(0).alias("_purchase"), F.lit(None).cast("double").alias("amount"),
+        F.lit(1).alias("_buyer"))
+    return counted.unionByName(first_of_pair).groupBy("item_code").agg(
+        F.sum("_purchase").cast("bigint").alias("purchases"),
+        F.sum("_buyer").cast("bigint").alias("buyers"),
+        F.sum("amount").alias("total_amount"))
 
 
-def item_totals(pairs: DataFrame) -> DataFrame:
-    """Per item from the latest value of every (item, player) pair."""
-    latest = pairs.groupBy("item_code", "id").agg(
-        F.max_by(F.struct("purchases", "total_amount"), "batch_id").alias("v"))
-    return latest.groupBy("item_code").agg(
-        F.sum("v.purchases").cast("bigint").alias("purchases"),
-        F.count(F.lit(1)).alias("buyers"),
-        F.sum("v.total_amount").alias("total_amount"))
+def latest_totals(log: DataFrame) -> DataFrame:
+    """Current totals from the log of per-batch item updates: the newest row of each item."""
+    latest = log.groupBy("item_code").agg(
+        F.max_by(F.struct("purchases", "buyers", "total_amount"), "batch_id").alias("v"))
+    return latest.select("item_code", "v.purchases", "v.buyers", "v.total_amount")
 
 
 def run_purchase_totals(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
                         lateness: str = "20 days", files_per_batch: int | None = None) -> None:
     """Processes every purchase file available in ``source_dir`` (in one or more micro-batches)
-    and stops; rerunning picks up only new files. Outputs: ``{output_dir}/pairs`` (pair
-    updates by batch) and ``{output_dir}/totals`` (current per-item totals)."""
+    and stops; rerunning picks up only new files. Appends the changed item totals of each
+    batch to ``{output_dir}/totals``."""
     reader = spark.readStream.schema(PURCHASE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    pairs = pair_totals(reader.parquet(source_dir), lateness)
+    totals = item_running_totals(reader.parquet(source_dir), lateness)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The folder name carries the batch id, read back as a partition column.
-        batch.write.mode("overwrite").parquet(f"{output_dir}/pairs/batch_id={batch_id}")
-        everything = batch.sparkSession.read.parquet(f"{output_dir}/pairs")
-        item_totals(everything).write.mode("overwrite").parquet(f"{output_dir}/totals")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+            .write.mode("append").parquet(f"{output_dir}/totals")
 
-    query = (pairs.writeStream.outputMode("update").foreachBatch(publish)
+    query = (totals.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{output_dir}/totals")
+    return latest_totals(spark.read.parquet(f"{output_dir}/totals"))

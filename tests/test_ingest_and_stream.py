@@ -85,3 +85,24 @@ def test_stream_totals_count_each_transaction_once_across_restarts(spark, tmp_pa
     run_purchase_totals(spark, source, ckpt, out, files_per_batch=1)
     again = {r.item_code: (r.purchases, r.buyers, r.total_amount) for r in read_totals(spark, out).collect()}
     assert again == final and os.path.isdir(ckpt)
+
+
+def test_purchase_ingest_writes_once_and_sets_aside_bad_rows(spark, tmp_path):
+    from insightframe.plans.game import ingest_purchases
+
+    players = spark.createDataFrame([(10, 1, "elf"), (11, 0, "orc")], "id long, payer int, race string")
+    goods = spark.createDataFrame([(7, "sword")], "item_code int, game_items string")
+    rows = [(1, 10, 7, 5.0, "2021-01-01", "10:00:00"), (1, 10, 7, 5.0, "2021-01-01", "10:00:00"),
+            (2, 11, 7, 0.0, "2021-01-02", None),
+            (3, 99, 7, 1.0, "2021-01-03", "09:00:00"),    # unknown player
+            (4, 10, 8, 1.0, "2021-01-03", "09:00:00"),    # unknown item
+            (5, 10, 7, 1.0, "2021-02-30", "09:00:00"),    # impossible date
+            (6, 10, 7, -1.0, "2021-01-03", "25:00:00")]   # negative amount and bad time
+    out = str(tmp_path / "checked")
+    clean = ingest_purchases(_purchases(spark, rows), goods, players, out)
+    assert sorted(r.transaction_id for r in clean.collect()) == [1, 2]
+    assert clean.columns == ["transaction_id", "player_id", "item_code", "amount", "purchase_ts"]
+    bad = {r.transaction_id: set(r.reasons.split(","))
+           for r in spark.read.parquet(out).filter("outcome = 'quarantine'").collect()}
+    assert bad == {3: {"unknown_player"}, 4: {"unknown_item"}, 5: {"bad_date"},
+                   6: {"bad_amount", "bad_time"}}

@@ -16,6 +16,11 @@ distributed steps:
 4. the two order statistics around each position, interpolated as ``percentile`` does.
 
 Nothing is collected to the Spark driver and no task sorts more than one bracket.
+
+Like a broadcast threshold, the multi-pass plan is chosen behind a size check: one count
+finds the largest group, and when it holds at most ``single_pass_limit`` values (a buffer
+that fits one task with room to spare) Spark's single-pass exact ``percentile`` /
+``percentile_disc`` gives the same answer with one aggregate.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
+# Largest group (non-NULL values) that a single task may hold in a percentile buffer.
+DEFAULT_SINGLE_PASS_LIMIT = 1_000_000
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,17 +44,37 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, cond, how).drop(*[f"_rk{i}" for i in range(len(keys))])
 
 
+def largest_group(values: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the largest group: one aggregate with map-side partial counts, one number back."""
+    n = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(n or 0)
+
+
+def _single_pass(v: DataFrame, keys: list[str], names: list[str], qs: list[float], discrete: bool) -> DataFrame:
+    if discrete:
+        aggs = [F.expr(f"percentile_disc({q!r}) WITHIN GROUP (ORDER BY _v)").cast("double").alias(n)
+                for n, q in zip(names, qs)]
+        return v.groupBy(*keys).agg(*aggs)
+    both = v.groupBy(*keys).agg(F.percentile("_v", F.array(*[F.lit(q) for q in qs])).alias("_p"))
+    return both.select(*keys, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+
+
 def exact_quantiles(df: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str] = (),
-                    accuracy: int = DEFAULT_ACCURACY, discrete: bool = False) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, discrete: bool = False,
+                    single_pass_limit: int = DEFAULT_SINGLE_PASS_LIMIT) -> DataFrame:
     """One row per group of ``by`` (one row overall without ``by``) with a column per entry of
     ``quantiles`` (name -> q in [0, 1]): the exact continuous quantile of the non-NULL values,
     interpolated linearly between the two closest order statistics; with ``discrete`` the
-    smallest value whose cumulative share reaches q."""
+    smallest value whose cumulative share reaches q. ``single_pass_limit`` is the largest
+    group handled by one task's buffer (0 always uses the multi-pass plan)."""
     by = list(by)
     keys = by or ["_all"]
     src = df if by else df.withColumn("_all", F.lit(0))
     v = src.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     names, qs = list(quantiles), [float(q) for q in quantiles.values()]
+    if single_pass_limit > 0 and largest_group(v, keys) <= single_pass_limit:
+        small = _single_pass(v, keys, names, qs, discrete)
+        return small.drop("_all") if not by else small
     eps = 3.0 / accuracy
     probes = []
     for q in qs:
@@ -102,19 +129,20 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: Mapping[str, float], b
 
 
 def exact_quantile_struct(df: DataFrame, value: str, quantiles: Mapping[str, float],
-                          accuracy: int = DEFAULT_ACCURACY):
+                          accuracy: int = DEFAULT_ACCURACY, single_pass_limit: int = DEFAULT_SINGLE_PASS_LIMIT):
     """Whole-table quantiles as one scalar struct column (a scalar subquery), for use next to
     other whole-table aggregates."""
-    q = exact_quantiles(df, value, quantiles, accuracy=accuracy)
+    q = exact_quantiles(df, value, quantiles, accuracy=accuracy, single_pass_limit=single_pass_limit)
     return q.select(F.struct(*list(quantiles)).alias("q")).scalar()
 
 
 def with_quantiles(summary: DataFrame, df: DataFrame, value: str, quantiles: Mapping[str, float],
-                   by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                   by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY,
+                   single_pass_limit: int = DEFAULT_SINGLE_PASS_LIMIT) -> DataFrame:
     """Adds exact quantiles of ``value`` (computed from ``df``) to ``summary``, a table with
     one row per group of ``by`` (or a single row without ``by``)."""
     by = list(by)
-    q = exact_quantiles(df, value, quantiles, by, accuracy)
+    q = exact_quantiles(df, value, quantiles, by, accuracy, single_pass_limit=single_pass_limit)
     if by:
         return join_on_keys(summary, q, by, "left")
     s = q.select(F.struct(*list(quantiles)).alias("q")).scalar()

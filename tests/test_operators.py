@@ -203,3 +203,31 @@ def test_phik_is_zero_for_independence_and_grows_with_dependence(spark):
     m = {(r.col_a, r.col_b): r.phik for r in phik_matrix(df, ["x", "y", "z"], ["x", "y", "z"]).collect()}
     assert m[("x", "y")] == m[("y", "x")] and 0.6 < m[("x", "y")] <= 1.0
     assert m[("x", "z")] < 0.15 and m[("x", "x")] == 1.0
+
+
+@pytest.mark.parametrize("limit", [0, 10_000_000])
+def test_exact_quantiles_match_brute_force_on_both_plans(spark, limit):
+    from insightframe.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(7)
+    rows = [("hot", float(x)) for x in rng.integers(0, 50, 3000)]            # one group holds most rows, many ties
+    rows += [("wide", float(x)) for x in rng.normal(0, 1e6, 400)]
+    rows += [("one", 5.0), ("nulls", None), ("wide", None), (None, 1.0), (None, 3.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    qs = {"q0": 0.0, "q1": 0.25, "q2": 0.5, "q3": 0.9, "q4": 1.0}
+    groups = {}
+    for g, x in rows:
+        if x is not None:
+            groups.setdefault(g, []).append(x)
+    for discrete in (False, True):
+        got = {r.g: r for r in exact_quantiles(df, "x", qs, ["g"], discrete=discrete,
+                                               single_pass_limit=limit).collect()}
+        assert set(got) == set(groups)                      # an all-NULL group yields no row
+        for g, xs in groups.items():
+            a = np.sort(np.array(xs))
+            for name, q in qs.items():
+                if discrete:
+                    want = a[max(math.ceil(q * len(a)) - 1, 0)]
+                else:
+                    want = np.quantile(a, q)                 # linear interpolation
+                assert math.isclose(got[g][name], want, rel_tol=1e-12, abs_tol=1e-9), (g, name, discrete)

@@ -10,7 +10,7 @@ sample to count, mean and variance before any distribution function is evaluated
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insightframe.functions import parse_date, round_half_even, safe_ratio
@@ -97,6 +97,27 @@ SELECT user_id, month, any_value(subscription_type) AS subscription_type, count(
 FROM e GROUP BY user_id, month"""
 
 
+def plan_revenue_by_month(enriched: DataFrame) -> DataFrame:
+    """Per plan and month, from the per-rider monthly revenue: riders who rode, rides, total
+    revenue, mean revenue per rider and the plan's share of the month's revenue - the
+    subscription comparison followed through the year. The share is a window over the
+    (plan, month) aggregate, a table of a few dozen rows."""
+    per = monthly_revenue(enriched).groupBy("subscription_type", "month").agg(
+        F.count(F.lit(1)).alias("riders"), F.sum("rides").cast("bigint").alias("rides"),
+        F.sum("revenue").alias("revenue"), F.avg("revenue").alias("mean_revenue"))
+    month_total = F.sum("revenue").over(Window.partitionBy("month"))
+    return per.withColumn("revenue_share", safe_ratio(F.col("revenue"), month_total))
+
+
+PLAN_REVENUE_BY_MONTH_SQL = f"""
+WITH m AS ({MONTHLY_REVENUE_SQL}),
+p AS (SELECT subscription_type, month, count(*)::BIGINT AS riders, sum(rides)::BIGINT AS rides,
+             sum(revenue) AS revenue, avg(revenue) AS mean_revenue FROM m GROUP BY 1, 2)
+SELECT *, CASE WHEN sum(revenue) OVER (PARTITION BY month) <> 0
+               THEN revenue / sum(revenue) OVER (PARTITION BY month) END AS revenue_share
+FROM p"""
+
+
 def top_user_rides(enriched: DataFrame) -> DataFrame:
     """Every ride of the rider with the largest total revenue (ties: smallest user_id)."""
     totals = monthly_revenue(enriched).groupBy("user_id").agg(F.sum("revenue").alias("_total"))
@@ -283,6 +304,10 @@ def rides_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_revenue(_enriched(spark, data_dir))
 
 
+def rides_plan_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_revenue_by_month(_enriched(spark, data_dir))
+
+
 def rides_top_user_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_user_rides(_enriched(spark, data_dir))
 

@@ -92,18 +92,22 @@ def _phik_udf(chi2: pd.Series, n: pd.Series, r: pd.Series, k: pd.Series) -> pd.S
 def binned_features(df: DataFrame, cols: Sequence[str], interval_cols: Sequence[str],
                     bins: int = 10) -> DataFrame:
     """Each feature as a category label: interval columns cut into ``bins`` equal-width bins
-    over their global range (bounds from one aggregate, read as a scalar subquery)."""
+    over their global range. The bounds come from one aggregate whose single row (two numbers
+    per interval column) is read back and used as literals, so the many pair expressions
+    built on the labels do not each carry a copy of a subquery."""
     interval_cols = [c for c in interval_cols if c in cols]
     labels = {}
     if interval_cols:
-        bounds = df.agg(F.struct(*[F.struct(F.min(c).cast("double").alias("lo"),
-                                            F.max(c).cast("double").alias("hi")).alias(c)
-                                   for c in interval_cols]).alias("b")).scalar()
+        bounds = df.agg(*[F.struct(F.min(c).cast("double").alias("lo"),
+                                   F.max(c).cast("double").alias("hi")).alias(c)
+                          for c in interval_cols]).first()
         for c in interval_cols:
             lo, hi = bounds[c]["lo"], bounds[c]["hi"]
             v = F.col(c).cast("double")
-            idx = F.when(hi > lo, F.least(F.floor((v - lo) * bins / (hi - lo)), F.lit(bins - 1))) \
-                .otherwise(0)
+            if lo is None or hi is None or hi <= lo:
+                idx = F.lit(0)
+            else:
+                idx = F.least(F.floor((v - F.lit(lo)) * bins / F.lit(hi - lo)), F.lit(bins - 1))
             labels[c] = F.when(v.isNotNull(), idx.cast("string"))
     return df.select(*[(labels[c] if c in labels else F.col(c).cast("string")).alias(c) for c in cols])
 

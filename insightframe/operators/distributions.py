@@ -2,8 +2,9 @@
 
 Every histogram is one aggregate of (group, bin) counts plus a spine of all bins generated
 from the per-group bounds with ``sequence``/``explode``; counts are left-joined onto the
-spine so empty bins appear with 0. Bounds are per-group aggregates, so nothing here is
-collected to the Spark driver and no window spans a group.
+spine so empty bins appear with 0. Bounds are per-group aggregates joined back; the one
+exception, the shared edges of a fixed-width histogram, is a single row of two numbers read
+back as literals. No window spans a group.
 """
 
 from __future__ import annotations
@@ -56,11 +57,14 @@ def fixed_width_histogram(df: DataFrame, value: str, width: float, by: Sequence[
     by = list(by)
     v = F.col(value).cast("double")
     vals = df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
+    # The shared edges are one row of two numbers, read back once and used as literals.
     edges = vals.agg(F.floor(F.min("_v")).cast("double").alias("lo"),
-                     F.bround(F.max("_v"), 0).alias("top"))
-    edges = edges.withColumn("nbins", F.floor((F.col("top") - F.col("lo")) / width).cast("int"))
-    e = edges.select(F.struct("lo", "nbins").alias("e")).scalar()
-    lo, nbins = e["lo"], e["nbins"]
+                     F.bround(F.max("_v"), 0).alias("top")).first()
+    if edges["lo"] is None:
+        lo_value, bins = 0.0, 0
+    else:
+        lo_value, bins = float(edges["lo"]), int(math.floor((edges["top"] - edges["lo"]) / width))
+    lo, nbins = F.lit(lo_value), F.lit(bins)
     last = lo + nbins * F.lit(float(width))
     idx = F.least(F.floor((F.col("_v") - lo) / width), nbins - 1).cast("int")
     counted = vals.filter((F.col("_v") <= last) & (nbins > 0)) \

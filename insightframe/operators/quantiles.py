@@ -147,3 +147,31 @@ def with_quantiles(summary: DataFrame, df: DataFrame, value: str, quantiles: Map
         return join_on_keys(summary, q, by, "left")
     s = q.select(F.struct(*list(quantiles)).alias("q")).scalar()
     return summary.withColumns({n: s[n] for n in quantiles})
+
+
+def whole_table_quantiles(df: DataFrame, spec: Mapping[str, Mapping[str, float]], discrete: bool = False,
+                          accuracy: int = DEFAULT_ACCURACY,
+                          single_pass_limit: int = DEFAULT_SINGLE_PASS_LIMIT) -> dict[str, float | None]:
+    """Exact whole-table quantiles of several columns (``spec``: column -> {name: q}) as plain
+    numbers, for use as literals - a filter on them pushes down into the scan. One count
+    sizes the table; a table within ``single_pass_limit`` rows gets every quantile from one
+    aggregate, a larger one from the distributed plan column by column. Only the one-row
+    results come back."""
+    out: dict[str, float | None] = {}
+    if single_pass_limit > 0 and df.count() <= single_pass_limit:
+        aggs = []
+        for col, qs in spec.items():
+            v = F.col(col).cast("double")
+            for name, q in qs.items():
+                if discrete:
+                    aggs.append(F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP "
+                                       f"(ORDER BY CAST(`{col}` AS DOUBLE))").alias(name))
+                else:
+                    aggs.append(F.percentile(v, F.lit(float(q))).alias(name))
+        row = df.agg(*aggs).first()
+        return {name: (None if row[name] is None else float(row[name]))
+                for qs in spec.values() for name in qs}
+    for col, qs in spec.items():
+        row = exact_quantiles(df, col, qs, discrete=discrete, accuracy=accuracy, single_pass_limit=0).first()
+        out.update({name: None if row is None or row[name] is None else float(row[name]) for name in qs})
+    return out

@@ -15,7 +15,7 @@ from insightframe.functions import (
     add_days, decimal_mean, month_name_of_number, safe_ratio, two_digit_month,
     weekday_name, year_month,
 )
-from insightframe.operators.quantiles import exact_quantiles
+from insightframe.operators.quantiles import whole_table_quantiles
 from insightframe.plans.reference_sql import exact_rounded_mean
 from insightframe.sources.tables import load
 
@@ -30,31 +30,28 @@ def unit_price() -> Column:
 
 # --- trimming ----------------------------------------------------------------------------
 
-def percentile_limits(flats: DataFrame, upper: float = 0.99, lower: float = 0.01) -> Column:
-    """A scalar struct of discrete percentile limits over all flats (NULLs ignored)."""
-    def disc(col: str, qs: dict):
-        return exact_quantiles(flats, col, qs, discrete=True) \
-            .select(F.struct(*list(qs)).alias("s")).scalar()
-
-    area = disc("total_area", {"hi": upper})
-    rooms = disc("rooms", {"hi": upper})
-    balcony = disc("balcony", {"hi": upper})
-    ceiling = disc("ceiling_height", {"hi": upper, "lo": lower})
-    return F.struct(area["hi"].alias("area_hi"), rooms["hi"].alias("rooms_hi"),
-                    balcony["hi"].alias("balcony_hi"), ceiling["hi"].alias("ceiling_hi"),
-                    ceiling["lo"].alias("ceiling_lo"))
+def percentile_limits(flats: DataFrame, upper: float = 0.99, lower: float = 0.01) -> dict:
+    """Discrete percentile limits over all flats (NULLs ignored), as five numbers."""
+    return whole_table_quantiles(flats, {
+        "total_area": {"area_hi": upper}, "rooms": {"rooms_hi": upper}, "balcony": {"balcony_hi": upper},
+        "ceiling_height": {"ceiling_hi": upper, "ceiling_lo": lower}}, discrete=True)
 
 
 def trimmed_flats(flats: DataFrame, upper: float = 0.99, lower: float = 0.01) -> DataFrame:
     """Flats strictly inside the limits: area below its upper limit; rooms, balconies and
-    ceiling height NULL or inside theirs (ceiling strictly between its two limits)."""
-    lim = percentile_limits(flats, upper, lower)
+    ceiling height NULL or inside theirs (ceiling strictly between its two limits). The limits
+    are literals, so the comparisons push down into the Parquet scan."""
+    limits = percentile_limits(flats, upper, lower)
+
+    def lim(name: str) -> Column:
+        return F.lit(limits[name]).cast("double")
+
     c = F.col
-    keep = ((c("total_area") < lim["area_hi"])
-            & (c("rooms").isNull() | (c("rooms") < lim["rooms_hi"]))
-            & (c("balcony").isNull() | (c("balcony") < lim["balcony_hi"]))
+    keep = ((c("total_area") < lim("area_hi"))
+            & (c("rooms").isNull() | (c("rooms") < lim("rooms_hi")))
+            & (c("balcony").isNull() | (c("balcony") < lim("balcony_hi")))
             & (c("ceiling_height").isNull()
-               | ((c("ceiling_height") < lim["ceiling_hi"]) & (c("ceiling_height") > lim["ceiling_lo"]))))
+               | ((c("ceiling_height") < lim("ceiling_hi")) & (c("ceiling_height") > lim("ceiling_lo")))))
     return flats.filter(keep)
 
 

@@ -231,3 +231,21 @@ def test_exact_quantiles_match_brute_force_on_both_plans(spark, limit):
                 else:
                     want = np.quantile(a, q)                 # linear interpolation
                 assert math.isclose(got[g][name], want, rel_tol=1e-12, abs_tol=1e-9), (g, name, discrete)
+
+
+@pytest.mark.parametrize("limit", [0, 10_000_000])
+def test_whole_table_quantiles_match_brute_force_on_both_plans(spark, limit):
+    from insightframe.operators.quantiles import whole_table_quantiles
+
+    rng = np.random.default_rng(11)
+    xs = [float(x) for x in rng.integers(0, 30, 500)] + [None, None]
+    ys = [float(y) for y in rng.normal(2.7, 0.3, 502)]
+    df = spark.createDataFrame(list(zip(xs, ys, [None] * len(xs))), "x double, y double, z double")
+    spec = {"x": {"x_hi": 0.99}, "y": {"y_hi": 0.99, "y_lo": 0.01}, "z": {"z_mid": 0.5}}
+    a, b = np.sort([x for x in xs if x is not None]), np.sort(ys)
+    disc = whole_table_quantiles(df, spec, discrete=True, single_pass_limit=limit)
+    assert disc["x_hi"] == a[math.ceil(0.99 * len(a)) - 1]
+    assert disc["y_hi"] == b[math.ceil(0.99 * len(b)) - 1] and disc["y_lo"] == b[math.ceil(0.01 * len(b)) - 1]
+    assert disc["z_mid"] is None                              # an all-NULL column has no quantile
+    cont = whole_table_quantiles(df, spec, single_pass_limit=limit)
+    assert math.isclose(cont["y_lo"], np.quantile(b, 0.01), rel_tol=1e-12)

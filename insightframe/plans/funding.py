@@ -19,6 +19,7 @@ from insightframe.functions import (
     safe_ratio,
 )
 from insightframe.operators.aggregates import quantile, top_k_with_other
+from insightframe.operators.compare import index_to_base, median_quadrants, period_change, period_value
 from insightframe.operators.quantiles import with_quantiles
 from insightframe.operators.outliers import (
     category_sizes, collapse_rare, drop_outliers, flag_outliers, iqr_fences, mask_outliers,
@@ -356,11 +357,7 @@ def type_profile(typical: DataFrame, types=FUNDING_TYPES) -> DataFrame:
     """Volume, users and mean per user for each funding type, with 'popular_small' (users
     above and per-user below the medians over types) and 'rare_large' (the reverse)."""
     t = type_totals(typical, types).withColumn("per_user", safe_ratio("total_usd", "users"))
-    med = t.agg(F.struct(quantile("users", 0.5).alias("mu"), quantile("per_user", 0.5).alias("mp"))).scalar()
-    u, p = F.col("users"), F.col("per_user")
-    quad = (F.when((u > med["mu"]) & (p < med["mp"]), "popular_small")
-            .when((u < med["mu"]) & (p > med["mp"]), "rare_large"))
-    return t.withColumn("quadrant", quad)
+    return median_quadrants(t, "users", "per_user", "popular_small", "rare_large")
 
 
 def _types_long_sql(source: str) -> str:
@@ -426,21 +423,19 @@ def growing_segments(typical: DataFrame, base: int = BASE_YEAR, target: int = TA
     mass = typical.filter(~F.col("market_category").isin("mid", "niche"))
     per = mass.groupBy(F.col("market_category").alias("segment"), F.col("mid_funding_year").alias("year")) \
         .agg(F.sum("funding_total_usd").alias("f"))
-    seg = per.groupBy("segment").agg(
-        F.coalesce(F.sum(F.when(F.col("year") == base, F.col("f"))), F.lit(0.0)).alias("f2013"),
-        F.coalesce(F.sum(F.when(F.col("year") == target, F.col("f"))), F.lit(0.0)).alias("f2014"))
-    seg = seg.filter((F.col("f2014") > F.col("f2013")) & (F.col("f2013") > 0)) \
-        .withColumn("growth_amount", F.col("f2014") - F.col("f2013")) \
-        .withColumn("growth_rate", safe_ratio(F.col("growth_amount"), F.col("f2013"), 100.0))
+    seg = period_change(per, ["segment"], "year", "f", base, target, fill=0.0).select(
+        "segment", F.col("base_value").alias("f2013"), F.col("target_value").alias("f2014"),
+        F.col("change").alias("growth_amount"), F.col("change_pct").alias("growth_rate"))
+    seg = seg.filter((F.col("f2014") > F.col("f2013")) & (F.col("f2013") > 0))
     # One row per qualifying segment: the ranking window runs over a small aggregate.
     w = Window.orderBy(F.col("growth_rate").desc(), F.col("segment"))
     top = seg.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
     years = mass.agg(F.sort_array(F.collect_set("mid_funding_year"))).scalar()
     grid = top.withColumn("year", F.explode(years))
     out = grid.join(per, ["segment", "year"], "left").withColumn("f", F.coalesce("f", F.lit(0.0)))
+    out = index_to_base(out, ["segment"], "year", "f", base)
     return out.select("segment", F.col("year").cast("int").alias("year"), "f2013", "f2014",
-                      "growth_amount", "growth_rate",
-                      safe_ratio(F.col("f"), F.col("f2013"), 100.0).alias("index"))
+                      "growth_amount", "growth_rate", "index")
 
 
 GROWING_SEGMENTS_SQL = f"""
@@ -501,8 +496,8 @@ def return_scorecard(ratios: DataFrame, min_coverage: float = 0.3, band: float =
         F.avg(r).alias("mean"), quantile(r, 0.5).alias("median"), F.stddev_samp(r).alias("std"),
         safe_ratio(F.count(r), F.count(F.lit(1))).alias("coverage"),
         F.when(enough, F.regr_slope(r, y)).alias("slope"),
-        F.max(F.when(F.col("year") == base, r)).alias("_b"),
-        F.max(F.when(F.col("year") == target, r)).alias("_t"))
+        period_value("year", "ratio", base).alias("_b"),
+        period_value("year", "ratio", target).alias("_t"))
     cv = F.when(F.col("mean") > 0, F.col("std") / F.col("mean"))
     slope = F.col("slope")
     trend = F.when(slope > band, "growing").when(slope < -band, "declining").when(slope.isNotNull(), "flat")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insightframe.functions import parse_date, round_half_even, safe_ratio
+from insightframe.operators.compare import top_entity_rows
 from insightframe.operators.quantiles import with_quantiles
 from insightframe.operators.distributions import equal_width_histogram
 from insightframe.operators.stats import normal_model as fit_normal
@@ -121,8 +122,7 @@ FROM p"""
 def top_user_rides(enriched: DataFrame) -> DataFrame:
     """Every ride of the rider with the largest total revenue (ties: smallest user_id)."""
     totals = monthly_revenue(enriched).groupBy("user_id").agg(F.sum("revenue").alias("_total"))
-    top = totals.orderBy(F.col("_total").desc(), F.col("user_id").asc()).limit(1).select("user_id")
-    return enriched.join(top, "user_id", "left_semi") \
+    return top_entity_rows(enriched, totals, "user_id", "_total") \
         .select("user_id", "date", "distance", "duration", "minutes", "subscription_type")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insightframe.functions import contains_all, normalize_text, null_flag, round_half_even, safe_ratio
+from insightframe.operators.compare import one_vs_rest
 from insightframe.operators.quantiles import exact_quantiles, with_quantiles
 from insightframe.operators.stats import linear_trend, pearson_pairs
 from insightframe.sources.tables import load
@@ -306,6 +307,23 @@ SELECT 'Central', category, count(*)::BIGINT, round_even(avg(middle_avg_bill), 0
 FROM venues WHERE middle_avg_bill IS NOT NULL AND district = 'Central' GROUP BY category"""
 
 
+def central_bill_premium(venues: DataFrame, focus: str = CENTRAL) -> DataFrame:
+    """How much dearer the ``focus`` district is: its mean bill (whole roubles, half to even)
+    against the unweighted mean of the other districts' rounded mean bills, with the
+    difference and the ratio."""
+    return one_vs_rest(venues, "district", "middle_avg_bill", focus, 0)
+
+
+CENTRAL_BILL_PREMIUM_SQL = """
+WITH m AS (SELECT district, round_even(avg(middle_avg_bill), 0) AS mean FROM venues
+           WHERE middle_avg_bill IS NOT NULL AND district IS NOT NULL GROUP BY 1),
+s AS (SELECT max(mean) FILTER (WHERE district = 'Central') AS focus_mean,
+             avg(mean) FILTER (WHERE district <> 'Central') AS rest_mean,
+             count(*) FILTER (WHERE district <> 'Central')::BIGINT AS rest_groups FROM m)
+SELECT 'Central' AS focus, focus_mean, rest_mean, rest_groups, focus_mean - rest_mean AS difference,
+       CASE WHEN rest_mean <> 0 THEN focus_mean / rest_mean END AS ratio FROM s"""
+
+
 def price_gradient(venues: DataFrame, order=DISTRICT_ORDER) -> DataFrame:
     """Least-squares slope of the rounded district mean bills against the district's position
     in ``order``, renumbered 0, 1, 2 ... after districts without bills are removed."""
@@ -442,6 +460,10 @@ def venues_top_chain_categories(spark: SparkSession, data_dir: str) -> DataFrame
     return top_chain_category_mix(_venues(spark, data_dir))
 
 
+def venues_central_bill_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    return central_bill_premium(_venues(spark, data_dir))
+
+
 def venues_district_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return district_prices(_venues(spark, data_dir))
 

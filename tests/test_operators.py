@@ -249,3 +249,46 @@ def test_whole_table_quantiles_match_brute_force_on_both_plans(spark, limit):
     assert disc["z_mid"] is None                              # an all-NULL column has no quantile
     cont = whole_table_quantiles(df, spec, single_pass_limit=limit)
     assert math.isclose(cont["y_lo"], np.quantile(b, 0.01), rel_tol=1e-12)
+
+
+def test_period_change_matches_periods_by_value_across_gaps(spark):
+    from insightframe.operators.compare import index_to_base, period_change
+
+    rows = [("a", 2010, 10.0), ("a", 2014, 15.0), ("b", 2013, 0.0), ("b", 2014, 5.0), ("c", 2014, 3.0)]
+    df = spark.createDataFrame(rows, "g string, year int, v double")
+    got = {r.g: r for r in period_change(df, ["g"], "year", "v", 2010, 2014).collect()}
+    assert (got["a"].change, got["a"].change_pct) == (5.0, 50.0)     # 2010 -> 2014, not a lag
+    assert got["b"].base_value is None and got["b"].change_pct is None
+    filled = {r.g: r for r in period_change(df, ["g"], "year", "v", 2013, 2014, fill=0.0).collect()}
+    assert filled["c"].change == 3.0 and filled["c"].change_pct is None  # zero base: no percent
+    idx = {(r.g, r.year): r["index"] for r in index_to_base(df, ["g"], "year", "v", 2014).collect()}
+    assert math.isclose(idx[("a", 2010)], 100.0 * 10 / 15) and idx[("b", 2013)] == 0.0
+    assert index_to_base(df, ["g"], "year", "v", 2013).filter("g = 'b'").first()["index"] is None
+
+
+def test_one_vs_rest_uses_unweighted_rounded_means(spark):
+    from insightframe.operators.compare import one_vs_rest
+
+    rows = [("C", 10.4), ("C", 11.0), ("N", 1.0), ("N", 2.0), ("N", 3.0), ("S", 4.5), (None, 99.0), ("S", None)]
+    r = one_vs_rest(spark.createDataFrame(rows, "d string, v double"), "d", "v", "C").first()
+    # C: mean 10.7 -> 11; N: 2; S: 4.5 -> 4 (half to even); rest = (2 + 4) / 2
+    assert (r.focus_mean, r.rest_mean, r.rest_groups, r.difference) == (11.0, 3.0, 2, 8.0)
+    assert math.isclose(r.ratio, 11 / 3)
+
+
+def test_median_quadrants_leave_rows_on_a_median_out(spark):
+    from insightframe.operators.compare import median_quadrants
+
+    rows = [("a", 1.0, 9.0), ("b", 5.0, 1.0), ("c", 3.0, 5.0), ("d", 4.0, 2.0), ("e", 2.0, None)]
+    df = spark.createDataFrame(rows, "k string, x double, y double")
+    got = {r.k: r.quadrant for r in median_quadrants(df, "x", "y", "high_low", "low_high").collect()}
+    # median x = 3, median y = (2 + 5) / 2 = 3.5
+    assert got == {"a": "low_high", "b": "high_low", "c": None, "d": "high_low", "e": None}
+
+
+def test_top_entity_rows_breaks_ties_by_key(spark):
+    from insightframe.operators.compare import top_entity_rows
+
+    details = spark.createDataFrame([(2, "x"), (2, "y"), (1, "z"), (3, "w")], "e int, v string")
+    totals = spark.createDataFrame([(1, 5.0), (2, 5.0), (3, None)], "e int, t double")
+    assert sorted(r.v for r in top_entity_rows(details, totals, "e", "t").collect()) == ["z"]

@@ -9,6 +9,7 @@
 * ``median_quadrants``: items strictly above the median of one measure and strictly below
   the median of the other.
 * ``top_entity_rows``: every detail row of the entity with the largest total.
+* ``count_and_volume_shares``: per group, its share of the rows and of a measure's total.
 
 Each is an aggregate or a window over an aggregate; the windows run over tables with one row
 per group and period, never over detail rows.
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from insightframe.functions import pct_change, positive_ratio, round_half_even, safe_ratio
-from insightframe.operators.quantiles import whole_table_quantiles
+from insightframe.operators.quantiles import whole_table_quantiles, with_quantiles
 
 
 def period_value(period: str, value: str, p) -> Column:
@@ -86,3 +87,16 @@ def top_entity_rows(details: DataFrame, totals: DataFrame, entity: str, total: s
     top = totals.filter(F.col(total).isNotNull()) \
         .orderBy(F.col(total).desc(), F.col(entity).asc()).limit(1).select(entity)
     return details.join(top, entity, "left_semi")
+
+
+def count_and_volume_shares(df: DataFrame, by: str, value: str) -> DataFrame:
+    """Per group of ``by``: rows and their share of all rows, the total of ``value`` and its
+    share of the grand total, mean and exact median. The two grand totals are one aggregate
+    read as a scalar subquery; the medians stay distributed (``with_quantiles``)."""
+    totals = df.agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum(value).alias("v"))).scalar()
+    per = df.groupBy(by).agg(F.count(F.lit(1)).alias("rows"), F.sum(value).alias("total"),
+                             F.avg(value).alias("mean"))
+    per = with_quantiles(per, df, value, {"median": 0.5}, [by])
+    return per.select(by, "rows", safe_ratio(F.col("rows"), totals["n"]).alias("row_share"),
+                      "total", safe_ratio(F.col("total"), totals["v"]).alias("volume_share"),
+                      "mean", "median")

@@ -138,3 +138,26 @@ def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = (),
         F.when(enough, F.regr_slope(F.col(y), F.col(x))).alias("slope"),
         F.when(enough, F.regr_intercept(F.col(y), F.col(x))).alias("intercept"),
     )
+
+
+def trend_class(slope, band: float = 0.01) -> Column:
+    """'growing' for a slope above ``band``, 'declining' below ``-band``, 'flat' in between;
+    NULL without a slope."""
+    s = _c(slope)
+    return F.when(s > band, "growing").when(s < -band, "declining").when(s.isNotNull(), "flat")
+
+
+def series_stability(df: DataFrame, by: Sequence[str], period: str, value: str, min_points: int = 3,
+                     extra: Sequence[Column] = ()) -> DataFrame:
+    """Per series (group of ``by``; one row per period with its NULL cells kept): mean, median,
+    sample std, cv = std / mean (NULL for a mean at or below 0), coverage = non-NULL values
+    over periods, and the least-squares slope over the period (NULL with fewer than
+    ``min_points`` points). ``extra`` aggregates ride along in the same pass. A series has one
+    row per period, so its median is a single-buffer ``percentile``."""
+    v, x = F.col(value), F.col(period).cast("double")
+    enough = F.regr_count(v, x) >= min_points
+    out = df.groupBy(*by).agg(
+        F.avg(v).alias("mean"), F.percentile(v, F.lit(0.5)).alias("median"), F.stddev_samp(v).alias("std"),
+        safe_ratio(F.count(v), F.count(F.lit(1))).alias("coverage"),
+        F.when(enough, F.regr_slope(v, x)).alias("slope"), *extra)
+    return out.withColumn("cv", F.when(F.col("mean") > 0, F.col("std") / F.col("mean")))

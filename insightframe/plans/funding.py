@@ -18,9 +18,12 @@ from insightframe.functions import (
     days_between, midpoint, parse_number, parse_timestamp, pct_change, positive_ratio,
     safe_ratio,
 )
-from insightframe.operators.aggregates import quantile, top_k_with_other
-from insightframe.operators.compare import index_to_base, median_quadrants, period_change, period_value
+from insightframe.operators.aggregates import top_k_with_other
+from insightframe.operators.compare import (
+    count_and_volume_shares, index_to_base, median_quadrants, period_change, period_value,
+)
 from insightframe.operators.quantiles import with_quantiles
+from insightframe.operators.stats import series_stability, trend_class
 from insightframe.operators.outliers import (
     category_sizes, collapse_rare, drop_outliers, flag_outliers, iqr_fences, mask_outliers,
     size_tier,
@@ -269,14 +272,10 @@ def duration_groups(companies: DataFrame) -> DataFrame:
     group = (F.when(F.col("funding_rounds") == 1, "single_round")
              .when(days <= 365, "within_year").otherwise("over_year"))
     g = companies.withColumn("funding_group", group)
-    totals = g.agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum("funding_total_usd").alias("usd"))).scalar()
-    per = g.groupBy("funding_group").agg(
-        F.count(F.lit(1)).alias("companies"), F.sum("funding_total_usd").alias("total_usd"),
-        F.avg("funding_total_usd").alias("mean_usd"))
-    per = with_quantiles(per, g, "funding_total_usd", {"median_usd": 0.5}, ["funding_group"])
-    return per.select("funding_group", "companies", safe_ratio(F.col("companies"), totals["n"]).alias("company_share"),
-                      "total_usd", safe_ratio(F.col("total_usd"), totals["usd"]).alias("volume_share"),
-                      "mean_usd", "median_usd")
+    per = count_and_volume_shares(g, "funding_group", "funding_total_usd")
+    return per.select("funding_group", F.col("rows").alias("companies"), F.col("row_share").alias("company_share"),
+                      F.col("total").alias("total_usd"), "volume_share", F.col("mean").alias("mean_usd"),
+                      F.col("median").alias("median_usd"))
 
 
 DURATION_GROUPS_SQL = f"""
@@ -490,20 +489,12 @@ def return_scorecard(ratios: DataFrame, min_coverage: float = 0.3, band: float =
                      base: int = BASE_YEAR, target: int = TARGET_YEAR) -> DataFrame:
     """Per funding type from the masked ratios: level, stability (cv = std / mean, NULL for a
     mean at or below 0), coverage, least-squares trend class and the base-to-target change."""
-    r, y = F.col("ratio"), F.col("year").cast("double")
-    enough = F.regr_count(r, y) >= 3
-    per = ratios.groupBy("funding_type").agg(
-        F.avg(r).alias("mean"), quantile(r, 0.5).alias("median"), F.stddev_samp(r).alias("std"),
-        safe_ratio(F.count(r), F.count(F.lit(1))).alias("coverage"),
-        F.when(enough, F.regr_slope(r, y)).alias("slope"),
-        period_value("year", "ratio", base).alias("_b"),
-        period_value("year", "ratio", target).alias("_t"))
-    cv = F.when(F.col("mean") > 0, F.col("std") / F.col("mean"))
-    slope = F.col("slope")
-    trend = F.when(slope > band, "growing").when(slope < -band, "declining").when(slope.isNotNull(), "flat")
+    per = series_stability(ratios, ["funding_type"], "year", "ratio", extra=[
+        period_value("year", "ratio", base).alias("_b"), period_value("year", "ratio", target).alias("_t")])
     return per.filter(F.col("coverage") > min_coverage).select(
-        "funding_type", "mean", "median", "std", cv.alias("cv"), "coverage", "slope",
-        trend.alias("trend"), (cv < 1).alias("stable"), pct_change(F.col("_t"), F.col("_b")).alias("change_pct"))
+        "funding_type", "mean", "median", "std", "cv", "coverage", "slope",
+        trend_class("slope", band).alias("trend"), (F.col("cv") < 1).alias("stable"),
+        pct_change(F.col("_t"), F.col("_b")).alias("change_pct"))
 
 
 RETURN_SCORECARD_SQL = f"""

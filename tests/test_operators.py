@@ -292,3 +292,28 @@ def test_top_entity_rows_breaks_ties_by_key(spark):
     details = spark.createDataFrame([(2, "x"), (2, "y"), (1, "z"), (3, "w")], "e int, v string")
     totals = spark.createDataFrame([(1, 5.0), (2, 5.0), (3, None)], "e int, t double")
     assert sorted(r.v for r in top_entity_rows(details, totals, "e", "t").collect()) == ["z"]
+
+
+def test_series_stability_and_trend_bands(spark):
+    from insightframe.operators.stats import series_stability, trend_class
+
+    rows = [("up", 2010, 1.0), ("up", 2011, 2.0), ("up", 2012, 3.0), ("up", 2013, None),
+            ("flat", 2010, 5.0), ("flat", 2011, 5.005), ("flat", 2012, 5.0),
+            ("short", 2010, -1.0), ("short", 2011, 1.0)]
+    df = spark.createDataFrame(rows, "s string, year int, v double")
+    got = {r.s: r for r in series_stability(df, ["s"], "year", "v")
+           .withColumn("trend", trend_class("slope", 0.01)).collect()}
+    assert got["up"].coverage == 0.75 and math.isclose(got["up"].slope, 1.0) and got["up"].trend == "growing"
+    assert math.isclose(got["up"].cv, 1.0 / 2.0)              # std 1, mean 2
+    assert got["flat"].trend == "flat" and abs(got["flat"].slope) < 0.01
+    assert got["short"].slope is None and got["short"].trend is None   # fewer than 3 points
+    assert got["short"].cv is None                            # mean 0: no cv
+
+
+def test_count_and_volume_shares(spark):
+    from insightframe.operators.compare import count_and_volume_shares
+
+    rows = [("a", 1.0), ("a", 3.0), ("b", 6.0), ("b", None)]
+    got = {r.g: r for r in count_and_volume_shares(spark.createDataFrame(rows, "g string, v double"), "g", "v").collect()}
+    assert (got["a"].rows, got["a"].row_share, got["a"].total, got["a"].volume_share) == (2, 0.5, 4.0, 0.4)
+    assert (got["b"].mean, got["b"].median, got["a"].median) == (6.0, 6.0, 2.0)

@@ -10,6 +10,8 @@
   the median of the other.
 * ``top_entity_rows``: every detail row of the entity with the largest total.
 * ``count_and_volume_shares``: per group, its share of the rows and of a measure's total.
+* ``segment_mix``: category shares inside one segment beside the overall shares.
+* ``rate_by_value``: a flag's rate for each value of each feature beside the overall rate.
 
 Each is an aggregate or a window over an aggregate; the windows run over tables with one row
 per group and period, never over detail rows.
@@ -100,3 +102,37 @@ def count_and_volume_shares(df: DataFrame, by: str, value: str) -> DataFrame:
     return per.select(by, "rows", safe_ratio(F.col("rows"), totals["n"]).alias("row_share"),
                       "total", safe_ratio(F.col("total"), totals["v"]).alias("volume_share"),
                       "mean", "median")
+
+
+def top_shares(df: DataFrame, category: str, k: int, share: str) -> DataFrame:
+    """The ``k`` largest categories (ties by name) with their share of all rows of ``df``.
+    The ordering window runs over the per-category counts, one row per category."""
+    counts = df.groupBy(category).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    w = Window.orderBy(F.col("_n").desc(), F.col(category).asc())
+    return counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k) \
+        .select(category, safe_ratio(F.col("_n"), total).alias(share))
+
+
+def segment_mix(df: DataFrame, category: str, segment: str, focus, k: int = 5,
+                focus_share: str = "segment_share", overall_share: str = "overall_share") -> DataFrame:
+    """Category shares inside the ``focus`` segment beside the overall shares, each side cut
+    to its ``k`` largest categories and aligned with a full outer join (a category in only
+    one top list has NULL on the other side)."""
+    inside = top_shares(df.filter(F.col(segment) == F.lit(focus)), category, k, focus_share)
+    return inside.join(top_shares(df, category, k, overall_share), category, "full_outer")
+
+
+def rate_by_value(df: DataFrame, flag: Column, features: Sequence[str], rows: str = "rows",
+                  positives: str = "positives") -> DataFrame:
+    """For each value of each feature: rows, rows where ``flag`` holds, their rate, the rate
+    over all rows and the difference. The features are unpivoted into (feature, value) so
+    one aggregate covers them all; the overall rate is a scalar subquery."""
+    longer = df.select(flag.alias("_flag"), *[F.col(f).cast("string").alias(f) for f in features]) \
+        .unpivot(["_flag"], list(features), "feature", "value")
+    per = longer.groupBy("feature", "value").agg(F.count(F.lit(1)).alias(rows),
+                                                 F.count_if(F.col("_flag")).alias(positives))
+    overall = df.agg(safe_ratio(F.count_if(flag), F.count(F.lit(1)))).scalar()
+    return per.withColumn("rate", safe_ratio(positives, rows)) \
+        .withColumn("overall_rate", overall) \
+        .withColumn("diff", F.col("rate") - F.col("overall_rate"))

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightframe.functions import null_flag, safe_ratio
+from insightframe.functions import null_flag
 from insightframe.operators.quantiles import with_quantiles
 from insightframe.operators.association import phik_matrix, target_associations
+from insightframe.operators.compare import rate_by_value
 from insightframe.operators.columns import downcast_integers, integer_columns, normalize_column_names
 from insightframe.operators.distributions import fixed_width_histogram, gaussian_kde
 from insightframe.sources.tables import load
@@ -61,15 +62,9 @@ FROM bank_customers"""
 
 def churn_profile(customers: DataFrame, features=CATEGORICAL_FEATURES) -> DataFrame:
     """Churn rate per value of each categorical feature beside the overall rate."""
-    c = with_balance_flag(customers)
-    longer = c.select("Churn", *[F.col(f).cast("string").alias(f) for f in features]) \
-        .unpivot(["Churn"], list(features), "feature", "value")
-    per = longer.groupBy("feature", "value").agg(
-        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("Churn") == 1).alias("churned"))
-    overall = c.agg(safe_ratio(F.count_if(F.col("Churn") == 1), F.count(F.lit(1)))).scalar()
-    return per.withColumn("churn_rate", safe_ratio("churned", "customers")) \
-        .withColumn("overall_rate", overall) \
-        .withColumn("diff", F.col("churn_rate") - F.col("overall_rate"))
+    per = rate_by_value(with_balance_flag(customers), F.col("Churn") == 1, features,
+                        rows="customers", positives="churned")
+    return per.withColumnRenamed("rate", "churn_rate")
 
 
 CHURN_PROFILE_SQL = " UNION ALL ".join(

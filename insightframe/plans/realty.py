@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from insightframe.functions import (
     add_days, decimal_mean, month_name_of_number, safe_ratio, two_digit_month,
-    weekday_name, year_month,
+    weekday_name,
 )
 from insightframe.operators.quantiles import whole_table_quantiles
 from insightframe.plans.reference_sql import exact_rounded_mean

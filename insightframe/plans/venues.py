@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insightframe.functions import contains_all, normalize_text, null_flag, round_half_even, safe_ratio
-from insightframe.operators.compare import one_vs_rest
+from insightframe.operators.compare import one_vs_rest, segment_mix
 from insightframe.operators.quantiles import exact_quantiles, with_quantiles
 from insightframe.operators.stats import linear_trend, pearson_pairs
 from insightframe.sources.tables import load
@@ -356,16 +356,7 @@ PRICE_GRADIENT_SQL = _price_gradient_sql()
 def category_mix(venues: DataFrame, focus: str = CENTRAL, k: int = 5) -> DataFrame:
     """Category shares inside the ``focus`` district beside overall shares, each side cut to
     its ``k`` largest categories (ties by name) and outer-aligned."""
-    def top(df: DataFrame, name: str) -> DataFrame:
-        counts = df.groupBy("category").agg(F.count(F.lit(1)).alias("_n"))
-        total = df.agg(F.count(F.lit(1))).scalar()
-        # One row per category: the ordering window runs over the small aggregate.
-        w = Window.orderBy(F.col("_n").desc(), F.col("category").asc())
-        return counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k) \
-            .select("category", safe_ratio(F.col("_n"), total).alias(name))
-
-    return top(venues.filter(F.col("district") == focus), "central_share") \
-        .join(top(venues, "overall_share"), "category", "full_outer")
+    return segment_mix(venues, "category", "district", focus, k, "central_share", "overall_share")
 
 
 CATEGORY_MIX_SQL = """

@@ -317,3 +317,23 @@ def test_count_and_volume_shares(spark):
     got = {r.g: r for r in count_and_volume_shares(spark.createDataFrame(rows, "g string, v double"), "g", "v").collect()}
     assert (got["a"].rows, got["a"].row_share, got["a"].total, got["a"].volume_share) == (2, 0.5, 4.0, 0.4)
     assert (got["b"].mean, got["b"].median, got["a"].median) == (6.0, 6.0, 2.0)
+
+
+def test_segment_mix_aligns_two_top_lists(spark):
+    from insightframe.operators.compare import segment_mix
+
+    rows = [("C", "cafe")] * 3 + [("C", "bar")] + [("N", "bar")] * 4 + [("N", "pub")] * 2
+    got = {r.k: (r.segment_share, r.overall_share)
+           for r in segment_mix(spark.createDataFrame(rows, "s string, k string"), "k", "s", "C", k=2).collect()}
+    # inside C: cafe 3/4, bar 1/4; overall top 2: bar 5/10, cafe 3/10 (pub 2/10 cut)
+    assert got == {"cafe": (0.75, 0.3), "bar": (0.25, 0.5)}
+
+
+def test_rate_by_value_counts_null_feature_values_as_a_value(spark):
+    from insightframe.operators.compare import rate_by_value
+
+    rows = [("a", 1), ("a", 0), ("b", 1), (None, 0)]
+    df = spark.createDataFrame(rows, "f string, y int")
+    got = {(r.feature, r.value): (r.rows, r.positives, r.rate) for r in rate_by_value(df, F.col("y") == 1, ["f"]).collect()}
+    assert got == {("f", "a"): (2, 1, 0.5), ("f", "b"): (1, 1, 1.0), ("f", None): (1, 0, 0.0)}
+    assert rate_by_value(df, F.col("y") == 1, ["f"]).first().overall_rate == 0.5

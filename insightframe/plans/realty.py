@@ -15,6 +15,7 @@ from insightframe.functions import (
     add_days, decimal_mean, month_name_of_number, safe_ratio, two_digit_month,
     weekday_name,
 )
+from insightframe.operators.quality import rule_counts
 from insightframe.operators.quantiles import whole_table_quantiles
 from insightframe.plans.reference_sql import exact_rounded_mean
 from insightframe.sources.tables import load
@@ -262,26 +263,15 @@ def listing_anomaly_counts(flats: DataFrame, listings: DataFrame) -> DataFrame:
     """Count and share of rows breaking each plausibility rule, over the table the rule
     reads (the joined table for the unit-price rule). NULL never matches a rule."""
     c = F.col
-    flat_rules = flats.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(c("ceiling_height") > 10).alias("ceiling_over_10"),
-        F.count_if(c("ceiling_height") < 2).alias("ceiling_under_2"),
-        F.count_if(c("rooms") == 0).alias("zero_rooms"),
-        F.count_if(c("kitchen_area") > c("total_area")).alias("kitchen_over_area"),
-    )
-    listing_rules = listings.agg(F.count(F.lit(1)).alias("total"),
-                                 F.count_if(c("days_exposition") == 0).alias("zero_days"))
-    joined_rules = listed_flats(flats, listings).agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(c("unit_price") < 1000).alias("unit_price_under_1000"))
-    parts = []
-    for table, names in ((flat_rules, ["ceiling_over_10", "ceiling_under_2", "zero_rooms",
-                                       "kitchen_over_area"]),
-                         (listing_rules, ["zero_days"]),
-                         (joined_rules, ["unit_price_under_1000"])):
-        parts.append(table.unpivot(["total"], names, "rule", "matched"))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select("rule", "matched", "total", safe_ratio("matched", "total").alias("share"))
+    flat_rules = rule_counts(flats, {
+        "ceiling_over_10": c("ceiling_height") > 10,
+        "ceiling_under_2": c("ceiling_height") < 2,
+        "zero_rooms": c("rooms") == 0,
+        "kitchen_over_area": c("kitchen_area") > c("total_area"),
+    })
+    listing_rules = rule_counts(listings, {"zero_days": c("days_exposition") == 0})
+    joined_rules = rule_counts(listed_flats(flats, listings), {"unit_price_under_1000": c("unit_price") < 1000})
+    return flat_rules.unionByName(listing_rules).unionByName(joined_rules)
 
 
 LISTING_ANOMALY_COUNTS_SQL = """

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from insightframe.functions import contains_all, normalize_text, null_flag, round_half_even, safe_ratio
+from insightframe.functions import contains_all, null_flag, round_half_even, safe_ratio
 from insightframe.operators.compare import one_vs_rest, segment_mix
+from insightframe.operators.quality import duplicate_verdicts, null_rate_by_group, rule_counts
 from insightframe.operators.quantiles import exact_quantiles, with_quantiles
 from insightframe.operators.stats import linear_trend, pearson_pairs
 from insightframe.sources.tables import load
@@ -62,15 +63,7 @@ def duplicate_audit(venues: DataFrame) -> DataFrame:
     """Groups of venues sharing a normalised name and address (case and white space never
     matter); per group: copies, distinct categories and districts, and the verdict
     'true_duplicate' when both are 1, else 'different'."""
-    keyed = venues.select(normalize_text("name").alias("norm_name"),
-                          normalize_text("address").alias("norm_address"), "category", "district")
-    groups = keyed.groupBy("norm_name", "norm_address").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("category").alias("categories"),
-        F.count_distinct("district").alias("districts"),
-    ).filter(F.col("copies") >= 2)
-    same = (F.col("categories") == 1) & (F.col("districts") == 1)
-    return groups.withColumn("verdict", F.when(same, "true_duplicate").otherwise("different"))
+    return duplicate_verdicts(venues, ["name", "address"], {"category": "categories", "district": "districts"})
 
 
 def _norm_sql(c: str) -> str:
@@ -88,13 +81,7 @@ FROM venues GROUP BY 1, 2 HAVING count(*) >= 2"""
 
 def null_rate_by_category(venues: DataFrame, cols=MISSINGNESS_COLUMNS) -> DataFrame:
     """Per category and column: venues, missing values and their percentage, worst first."""
-    wide = venues.groupBy("category").agg(
-        F.count(F.lit(1)).alias("venues"),
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    longer = wide.unpivot(["category", "venues"], list(cols), "column", "missing")
-    return longer.select("category", "column", "venues", "missing",
-                         safe_ratio("missing", "venues", 100.0).alias("missing_pct")) \
-        .orderBy(F.col("missing_pct").desc(), "category", "column")
+    return null_rate_by_group(venues, "category", cols, rows="venues")
 
 
 NULL_RATE_BY_CATEGORY_SQL = " UNION ALL ".join(
@@ -116,10 +103,7 @@ def anomaly_rule_counts(venues: DataFrame) -> DataFrame:
         "bill_without_level": c("middle_avg_bill").isNotNull() & c("price").isNull(),
         "coffee_with_bill": (c("category") == "coffee shop") & c("middle_avg_bill").isNotNull(),
     }
-    wide = venues.agg(F.count(F.lit(1)).alias("_all"),
-                      *[F.count_if(cond).alias(name) for name, cond in rules.items()])
-    longer = wide.unpivot(["_all"], list(rules), "rule", "matched")
-    return longer.select("rule", "matched", safe_ratio("matched", "_all").alias("share"))
+    return rule_counts(venues, rules).select("rule", "matched", "share")
 
 
 _RULES_SQL = {

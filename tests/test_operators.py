@@ -337,3 +337,19 @@ def test_rate_by_value_counts_null_feature_values_as_a_value(spark):
     got = {(r.feature, r.value): (r.rows, r.positives, r.rate) for r in rate_by_value(df, F.col("y") == 1, ["f"]).collect()}
     assert got == {("f", "a"): (2, 1, 0.5), ("f", "b"): (1, 1, 1.0), ("f", None): (1, 0, 0.0)}
     assert rate_by_value(df, F.col("y") == 1, ["f"]).first().overall_rate == 0.5
+
+
+def test_quality_operators_on_small_rows(spark):
+    from insightframe.operators.quality import duplicate_verdicts, null_rate_by_group, rule_counts
+
+    rows = [("Cafe  One", "Main St", "cafe", None), ("cafe one", " main st ", "cafe", "N"),
+            ("Bar", "X", "bar", "C"), ("bar", "x", "pub", "C"), ("Solo", "Y", None, None)]
+    df = spark.createDataFrame(rows, "name string, address string, category string, district string")
+    v = {r.norm_name: (r.copies, r.categories, r.districts, r.verdict)
+         for r in duplicate_verdicts(df, ["name", "address"], {"category": "categories", "district": "districts"}).collect()}
+    assert v == {"cafe one": (2, 1, 1, "true_duplicate"), "bar": (2, 2, 1, "different")}
+    rc = {r.rule: (r.matched, r.total) for r in rule_counts(df, {"no_district": F.col("district").isNull(),
+                                                                 "is_bar": F.col("category") == "bar"}).collect()}
+    assert rc == {"no_district": (2, 5), "is_bar": (1, 5)}               # NULL category is no match
+    nr = [(r.category, r.column, r.rows, r.missing) for r in null_rate_by_group(df, "category", ["district"]).collect()]
+    assert nr[0] == (None, "district", 1, 1) and ("cafe", "district", 2, 1) in nr

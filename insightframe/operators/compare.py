@@ -12,6 +12,7 @@
 * ``count_and_volume_shares``: per group, its share of the rows and of a measure's total.
 * ``segment_mix``: category shares inside one segment beside the overall shares.
 * ``rate_by_value``: a flag's rate for each value of each feature beside the overall rate.
+* ``aligned_ratio``: cell-wise ratio of two wide tables on shared keys and measures.
 
 Each is an aggregate or a window over an aggregate; the windows run over tables with one row
 per group and period, never over detail rows.
@@ -136,3 +137,14 @@ def rate_by_value(df: DataFrame, flag: Column, features: Sequence[str], rows: st
     return per.withColumn("rate", safe_ratio(positives, rows)) \
         .withColumn("overall_rate", overall) \
         .withColumn("diff", F.col("rate") - F.col("overall_rate"))
+
+
+def aligned_ratio(num: DataFrame, den: DataFrame, keys: Sequence[str], measures: Sequence[str],
+                  scale: float = 1.0, measure: str = "measure", out: str = "ratio") -> DataFrame:
+    """Cell-wise ratio of two wide tables: both are turned long on ``keys`` over the
+    ``measures`` columns and inner-joined on the keys and the measure name, so only cells
+    present in both tables remain. ``out`` = scale * num / den, NULL unless den > 0."""
+    a = num.select(*keys, *measures).unpivot(list(keys), list(measures), measure, "_num")
+    b = den.select(*keys, *measures).unpivot(list(keys), list(measures), measure, "_den")
+    return a.join(b, [*keys, measure]).select(
+        *keys, measure, positive_ratio(F.col("_num") * F.lit(float(scale)), F.col("_den")).alias(out))

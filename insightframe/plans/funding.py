@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insightframe.functions import (
-    days_between, midpoint, parse_number, parse_timestamp, pct_change, positive_ratio,
+    days_between, midpoint, parse_number, parse_timestamp, pct_change,
     safe_ratio,
 )
 from insightframe.operators.aggregates import top_k_with_other
 from insightframe.operators.compare import (
-    count_and_volume_shares, index_to_base, median_quadrants, period_change, period_value,
+    aligned_ratio, count_and_volume_shares, index_to_base, median_quadrants, period_change, period_value,
 )
 from insightframe.operators.quantiles import with_quantiles
 from insightframe.operators.stats import series_stability, trend_class
@@ -455,11 +455,11 @@ def yearly_return_ratios(typical: DataFrame, returns: DataFrame, k: float = 1.5)
     """Per year present in both tables and funding type: returns in dollars over investment
     (NULL unless investment is positive), with ratios outside the type's fences masked."""
     invested = typical.groupBy(F.col("mid_funding_year").cast("int").alias("year")) \
-        .agg(*[F.coalesce(F.sum(t), F.lit(0.0)).alias(t) for t in FUNDING_TYPES]) \
-        .unpivot(["year"], FUNDING_TYPES, "funding_type", "invested")
-    j = invested.join(returns_long(returns), ["year", "funding_type"])
-    raw = positive_ratio(F.col("returned_m") * 1e6, F.col("invested"))
-    ratios = j.select("year", "funding_type", raw.alias("raw_ratio"))
+        .agg(*[F.coalesce(F.sum(t), F.lit(0.0)).alias(t) for t in FUNDING_TYPES])
+    returned = returns.select(F.col("year").cast("int").alias("year"),
+                              *[F.col(t).cast("double").alias(t) for t in FUNDING_TYPES])
+    ratios = aligned_ratio(returned, invested, ["year"], FUNDING_TYPES, scale=1e6,
+                           measure="funding_type", out="raw_ratio")
     # One row per shared year and type: a bounded summary, so single-pass quartiles suffice.
     return mask_outliers(ratios, "raw_ratio", "funding_type", k, out="ratio", small=True) \
         .select("year", "funding_type", "raw_ratio", "ratio")

@@ -353,3 +353,12 @@ def test_quality_operators_on_small_rows(spark):
     assert rc == {"no_district": (2, 5), "is_bar": (1, 5)}               # NULL category is no match
     nr = [(r.category, r.column, r.rows, r.missing) for r in null_rate_by_group(df, "category", ["district"]).collect()]
     assert nr[0] == (None, "district", 1, 1) and ("cafe", "district", 2, 1) in nr
+
+
+def test_aligned_ratio_keeps_shared_cells_and_needs_a_positive_denominator(spark):
+    from insightframe.operators.compare import aligned_ratio
+
+    num = spark.createDataFrame([(2013, 2.0, 1.0), (2014, 3.0, None)], "year int, a double, b double")
+    den = spark.createDataFrame([(2014, 6.0, 0.0), (2015, 1.0, 1.0)], "year int, a double, b double")
+    got = {(r.year, r.measure): r.ratio for r in aligned_ratio(num, den, ["year"], ["a", "b"], scale=10).collect()}
+    assert got == {(2014, "a"): 5.0, (2014, "b"): None}

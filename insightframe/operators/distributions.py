@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightframe.functions import safe_ratio
@@ -82,32 +82,49 @@ def fixed_width_histogram(df: DataFrame, value: str, width: float, by: Sequence[
     )
 
 
+# Beyond this many bandwidths exp(-u^2 / 2) is exactly 0.0 in double precision (exp(-760)).
+KERNEL_REACH = 39.0
+
+
 def gaussian_kde(df: DataFrame, value: str, by: Sequence[str] = (), points: int = 1000) -> DataFrame:
     """Gaussian kernel density per group on ``points`` equally spaced points from
     min - r/2 to max + r/2 (r = max - min), bandwidth h = s * n^(-1/5) (Scott's rule).
 
-    The rows are first reduced to (group, distinct value, weight); the density at each grid
-    point is then a weighted sum over the distinct values. The work is grid points times
-    distinct values and does not grow with the row count (integer measures such as age
-    have a few dozen distinct values).
+    The rows are first reduced to (group, distinct value, weight). A value farther than
+    ``KERNEL_REACH`` bandwidths from a grid point adds exactly 0.0, so values and grid points
+    are bucketed by that reach and each grid point is equi-joined with its own and the two
+    neighbouring buckets only: the work is grid points times nearby distinct values, not
+    times all of them, and the densities are the same numbers. Every grid point is kept
+    (density 0 where no value is near).
     """
     by = list(by) or ["_all"]
     v = F.col(value).cast("double")
     src = df if by != ["_all"] else df.withColumn("_all", F.lit(0))
     vals = src.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
-    weights = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_w"))
     stats = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_s"),
                                   F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2))) \
-        .withColumn("_r", F.col("_max") - F.col("_min"))
+        .withColumn("_r", F.col("_max") - F.col("_min")) \
+        .withColumn("_reach", F.col("_h") * KERNEL_REACH)
+
+    def bucket(x: Column) -> Column:
+        # A degenerate group (no positive bandwidth) keeps everything in one bucket.
+        return F.when(F.col("_reach") > 0, F.floor(x / F.col("_reach"))).otherwise(F.lit(0)).cast("long")
+
+    # One row per group: a small side of the join, broadcast once measured.
+    reach = stats.select(*by, "_reach")
+    weights = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_w")) \
+        .join(reach, by).withColumn("_bucket", bucket(F.col("_v"))).drop("_reach")
     grid_lo = F.col("_min") - F.col("_r") / 2
     step = (2 * F.col("_r")) / (points - 1)
-    grid = stats.select(*by, "_n", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
+    grid = stats.select(*by, "_n", "_h", "_reach", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
                         grid_lo.alias("_lo"), step.alias("_step")) \
         .withColumn("x", F.col("_lo") + F.col("point") * F.col("_step"))
-    pairs = grid.join(weights, by)
+    near = grid.select(*by, "point", "x", "_h", F.explode(F.array(
+        bucket(F.col("x")) - 1, bucket(F.col("x")), bucket(F.col("x")) + 1)).alias("_bucket"))
     u = (F.col("x") - F.col("_v")) / F.col("_h")
     kernel = F.col("_w") * F.exp(-0.5 * u * u) / math.sqrt(2 * math.pi)
-    out = pairs.groupBy(*by, "point", "x").agg(
-        (F.sum(kernel) / (F.first("_n") * F.first("_h"))).alias("density"))
+    sums = near.join(weights, [*by, "_bucket"]).groupBy(*by, "point").agg(F.sum(kernel).alias("_k"))
+    out = grid.join(sums, [*by, "point"], "left").select(
+        *by, "point", "x", (F.coalesce(F.col("_k"), F.lit(0.0)) / (F.col("_n") * F.col("_h"))).alias("density"))
     return out.drop("_all")

@@ -362,3 +362,20 @@ def test_aligned_ratio_keeps_shared_cells_and_needs_a_positive_denominator(spark
     den = spark.createDataFrame([(2014, 6.0, 0.0), (2015, 1.0, 1.0)], "year int, a double, b double")
     got = {(r.year, r.measure): r.ratio for r in aligned_ratio(num, den, ["year"], ["a", "b"], scale=10).collect()}
     assert got == {(2014, "a"): 5.0, (2014, "b"): None}
+
+
+def test_kde_with_far_values_equals_the_full_sum_at_every_grid_point(spark):
+    from insightframe.operators.distributions import gaussian_kde
+
+    rng = np.random.default_rng(5)
+    xs = np.concatenate([rng.normal(0, 1, 300), [40.0, 40.0, 80.0, -60.0]])  # far values: many buckets
+    df = spark.createDataFrame([("a", float(x)) for x in xs] + [("b", 1.0), ("b", 2.0), ("b", 2.0)],
+                               "g string, x double")
+    got = {(r.g, r.point): (r.x, r.density) for r in gaussian_kde(df, "x", ["g"], points=200).collect()}
+    assert len(got) == 400                                   # every grid point of both groups is kept
+    for g, sample in (("a", xs), ("b", np.array([1.0, 2.0, 2.0]))):
+        h = sample.std(ddof=1) * len(sample) ** -0.2
+        for p in range(200):
+            x, d = got[(g, p)]
+            want = np.exp(-0.5 * ((x - sample) / h) ** 2).sum() / (len(sample) * h * math.sqrt(2 * math.pi))
+            assert math.isclose(d, want, rel_tol=1e-9, abs_tol=1e-300), (g, p)

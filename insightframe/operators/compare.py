@@ -13,6 +13,7 @@
 * ``segment_mix``: category shares inside one segment beside the overall shares.
 * ``rate_by_value``: a flag's rate for each value of each feature beside the overall rate.
 * ``aligned_ratio``: cell-wise ratio of two wide tables on shared keys and measures.
+* ``profile_by_flag``: mean and median of several features for each value of a flag.
 
 Each is an aggregate or a window over an aggregate; the windows run over tables with one row
 per group and period, never over detail rows.
@@ -148,3 +149,12 @@ def aligned_ratio(num: DataFrame, den: DataFrame, keys: Sequence[str], measures:
     b = den.select(*keys, *measures).unpivot(list(keys), list(measures), measure, "_den")
     return a.join(b, [*keys, measure]).select(
         *keys, measure, positive_ratio(F.col("_num") * F.lit(float(scale)), F.col("_den")).alias(out))
+
+
+def profile_by_flag(df: DataFrame, flag: str, features: Sequence[str], rows: str = "rows") -> DataFrame:
+    """Per value of ``flag`` and per feature: rows, mean and exact median of the feature. The
+    features are unpivoted into (feature, value), so one aggregate covers them all."""
+    longer = df.select(flag, *[F.col(f).cast("double").alias(f) for f in features]) \
+        .unpivot([flag], list(features), "feature", "_v")
+    summary = longer.groupBy(flag, "feature").agg(F.count(F.lit(1)).alias(rows), F.avg("_v").alias("mean"))
+    return with_quantiles(summary, longer, "_v", {"median": 0.5}, [flag, "feature"])

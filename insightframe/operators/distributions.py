@@ -128,3 +128,10 @@ def gaussian_kde(df: DataFrame, value: str, by: Sequence[str] = (), points: int
     out = grid.join(sums, [*by, "point"], "left").select(
         *by, "point", "x", (F.coalesce(F.col("_k"), F.lit(0.0)) / (F.col("_n") * F.col("_h"))).alias("density"))
     return out.drop("_all")
+
+
+def scatter_points(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct complete (x, y) points per group with their weight (rows at that point): the
+    table a scatter plot draws, sized by distinct points rather than rows."""
+    return df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()) \
+        .groupBy(*by, x, y).agg(F.count(F.lit(1)).alias("count"))

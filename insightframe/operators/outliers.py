@@ -7,13 +7,15 @@ execution has measured it, and a hot group never lands in a single task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insightframe.functions import normalize_text
-from insightframe.operators.quantiles import exact_quantiles, join_on_keys
+from insightframe.functions import normalize_text, safe_ratio
+from insightframe.operators.quantiles import (
+    exact_quantiles, join_on_keys, whole_table_quantiles, with_quantiles,
+)
 
 
 def _by(by) -> list[str]:
@@ -103,3 +105,39 @@ def keep_frequent_groups(df: DataFrame, by: Sequence[str], min_rows: int) -> Dat
     keyed = df.dropna(subset=by)
     big = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_rows).select(*by)
     return keyed.join(big, by, "left_semi")
+
+
+def outlier_share_by_group(df: DataFrame, value: str, by: str, k: float = 1.5) -> DataFrame:
+    """Per group: rows, outliers by the group's own fences, outlier share, exact median and
+    maximum of ``value``."""
+    flagged = flag_outliers(df, value, by, k)
+    summary = flagged.groupBy(by).agg(F.count(F.lit(1)).alias("rows"),
+                                      F.count_if("is_outlier").alias("outliers"),
+                                      F.max(value).alias("max"))
+    summary = with_quantiles(summary, flagged, value, {"median": 0.5}, [by])
+    return summary.select(by, "rows", "outliers", safe_ratio("outliers", "rows").alias("outlier_share"),
+                          "median", "max")
+
+
+def percentile_trim(df: DataFrame, upper: Mapping[str, float], lower: Mapping[str, float] | None = None,
+                    keep_null: Sequence[str] = ()) -> DataFrame:
+    """Rows strictly inside discrete percentile limits: below the ``upper`` percentile of each
+    column and above its ``lower`` one. A NULL value passes for the columns in ``keep_null``
+    and fails elsewhere. The limits are exact discrete percentiles over the whole table from
+    one aggregate, applied as literals, so the comparisons push down into the scan."""
+    lower = dict(lower or {})
+    spec: dict[str, dict[str, float]] = {}
+    for c, q in upper.items():
+        spec.setdefault(c, {})[f"{c}__hi"] = q
+    for c, q in lower.items():
+        spec.setdefault(c, {})[f"{c}__lo"] = q
+    limits = whole_table_quantiles(df, spec, discrete=True)
+    keep = F.lit(True)
+    for c in spec:
+        v, inside = F.col(c), F.lit(True)
+        if c in upper:
+            inside = inside & (v < F.lit(limits[f"{c}__hi"]).cast("double"))
+        if c in lower:
+            inside = inside & (v > F.lit(limits[f"{c}__lo"]).cast("double"))
+        keep = keep & ((v.isNull() | inside) if c in keep_null else inside)
+    return df.filter(keep)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from insightframe.functions import null_flag
 from insightframe.operators.quantiles import with_quantiles
 from insightframe.operators.association import phik_matrix, target_associations
-from insightframe.operators.compare import rate_by_value
+from insightframe.operators.compare import profile_by_flag, rate_by_value
 from insightframe.operators.columns import downcast_integers, integer_columns, normalize_column_names
-from insightframe.operators.distributions import fixed_width_histogram, gaussian_kde
+from insightframe.operators.distributions import fixed_width_histogram, gaussian_kde, scatter_points
 from insightframe.sources.tables import load
 
 KEY = "userid"
@@ -94,12 +94,7 @@ NUMERIC_BY_CHURN_SQL = " UNION ALL ".join(
 
 def missing_balance_profile(customers: DataFrame, features=PROFILE_FEATURES) -> DataFrame:
     """Customers with and without a balance: count, mean and median of other features."""
-    c = with_balance_flag(customers)
-    longer = c.select("has_balance", *[F.col(f).cast("double").alias(f) for f in features]) \
-        .unpivot(["has_balance"], list(features), "feature", "v")
-    summary = longer.groupBy("has_balance", "feature").agg(
-        F.count(F.lit(1)).alias("customers"), F.avg("v").alias("mean"))
-    return with_quantiles(summary, longer, "v", {"median": 0.5}, ["has_balance", "feature"])
+    return profile_by_flag(with_balance_flag(customers), "has_balance", features, rows="customers")
 
 
 MISSING_BALANCE_PROFILE_SQL = " UNION ALL ".join(
@@ -173,9 +168,8 @@ GROUP BY x.Churn, point, x.x, x.n, x.h"""
 
 def salary_balance_points(customers: DataFrame) -> DataFrame:
     """Distinct complete (salary, balance) pairs per churn class with their weights."""
-    return customers.filter(F.col("estimated_salary").isNotNull() & F.col("Balance").isNotNull()) \
-        .groupBy(F.col("Churn").alias("churn"), "estimated_salary", F.col("Balance").alias("balance")) \
-        .agg(F.count(F.lit(1)).alias("count"))
+    points = customers.select(F.col("Churn").alias("churn"), "estimated_salary", F.col("Balance").alias("balance"))
+    return scatter_points(points, "estimated_salary", "balance", ["churn"])
 
 
 SALARY_BALANCE_POINTS_SQL = """

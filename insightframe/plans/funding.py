@@ -25,7 +25,7 @@ from insightframe.operators.compare import (
 from insightframe.operators.quantiles import with_quantiles
 from insightframe.operators.stats import series_stability, trend_class
 from insightframe.operators.outliers import (
-    category_sizes, collapse_rare, drop_outliers, flag_outliers, iqr_fences, mask_outliers,
+    category_sizes, collapse_rare, drop_outliers, iqr_fences, mask_outliers, outlier_share_by_group,
     size_tier,
 )
 from insightframe.session import materialize, new_output_path
@@ -144,15 +144,10 @@ def with_market_category(companies: DataFrame) -> DataFrame:
 def outliers_by_market(companies: DataFrame) -> DataFrame:
     """Per collapsed market: companies, funding outliers (1.5 IQR rule within the market),
     outlier share, median and maximum funding."""
-    flagged = flag_outliers(with_market_category(companies), "funding_total_usd", "market_category") \
-        .drop("market").withColumnRenamed("market_category", "market")
-    summary = flagged.groupBy("market").agg(
-        F.count(F.lit(1)).alias("companies"),
-        F.count_if("is_outlier").alias("outliers"),
-        F.max("funding_total_usd").alias("max_usd"),
-    )
-    return with_quantiles(summary, flagged, "funding_total_usd", {"median_usd": 0.5}, ["market"]).select("market", "companies", "outliers", safe_ratio("outliers", "companies").alias("outlier_share"),
-             "median_usd", "max_usd")
+    markets = with_market_category(companies).drop("market").withColumnRenamed("market_category", "market")
+    per = outlier_share_by_group(markets, "funding_total_usd", "market")
+    return per.select("market", F.col("rows").alias("companies"), "outliers", "outlier_share",
+                      F.col("median").alias("median_usd"), F.col("max").alias("max_usd"))
 
 
 FENCED_COMPANIES = f"""(

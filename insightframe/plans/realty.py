@@ -16,7 +16,7 @@ from insightframe.functions import (
     weekday_name,
 )
 from insightframe.operators.quality import rule_counts
-from insightframe.operators.quantiles import whole_table_quantiles
+from insightframe.operators.outliers import percentile_trim
 from insightframe.plans.reference_sql import exact_rounded_mean
 from insightframe.sources.tables import load
 
@@ -31,29 +31,13 @@ def unit_price() -> Column:
 
 # --- trimming ----------------------------------------------------------------------------
 
-def percentile_limits(flats: DataFrame, upper: float = 0.99, lower: float = 0.01) -> dict:
-    """Discrete percentile limits over all flats (NULLs ignored), as five numbers."""
-    return whole_table_quantiles(flats, {
-        "total_area": {"area_hi": upper}, "rooms": {"rooms_hi": upper}, "balcony": {"balcony_hi": upper},
-        "ceiling_height": {"ceiling_hi": upper, "ceiling_lo": lower}}, discrete=True)
-
-
 def trimmed_flats(flats: DataFrame, upper: float = 0.99, lower: float = 0.01) -> DataFrame:
-    """Flats strictly inside the limits: area below its upper limit; rooms, balconies and
-    ceiling height NULL or inside theirs (ceiling strictly between its two limits). The limits
-    are literals, so the comparisons push down into the Parquet scan."""
-    limits = percentile_limits(flats, upper, lower)
-
-    def lim(name: str) -> Column:
-        return F.lit(limits[name]).cast("double")
-
-    c = F.col
-    keep = ((c("total_area") < lim("area_hi"))
-            & (c("rooms").isNull() | (c("rooms") < lim("rooms_hi")))
-            & (c("balcony").isNull() | (c("balcony") < lim("balcony_hi")))
-            & (c("ceiling_height").isNull()
-               | ((c("ceiling_height") < lim("ceiling_hi")) & (c("ceiling_height") > lim("ceiling_lo")))))
-    return flats.filter(keep)
+    """Flats strictly inside the discrete percentile limits: area below its upper limit
+    (a NULL area fails); rooms, balconies and ceiling height NULL or inside theirs, the
+    ceiling strictly between its lower and upper limits."""
+    return percentile_trim(
+        flats, upper={"total_area": upper, "rooms": upper, "balcony": upper, "ceiling_height": upper},
+        lower={"ceiling_height": lower}, keep_null=["rooms", "balcony", "ceiling_height"])
 
 
 def _disc(col: str, q: float) -> str:

@@ -379,3 +379,27 @@ def test_kde_with_far_values_equals_the_full_sum_at_every_grid_point(spark):
             x, d = got[(g, p)]
             want = np.exp(-0.5 * ((x - sample) / h) ** 2).sum() / (len(sample) * h * math.sqrt(2 * math.pi))
             assert math.isclose(d, want, rel_tol=1e-9, abs_tol=1e-300), (g, p)
+
+
+def test_percentile_trim_keeps_nulls_only_where_asked(spark):
+    from insightframe.operators.outliers import percentile_trim
+
+    rows = [(float(i), float(i % 10) if i % 7 else None) for i in range(1, 101)] + [(None, 1.0)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    got = percentile_trim(df, upper={"a": 0.99, "b": 0.99}, lower={"b": 0.2}, keep_null=["b"]).collect()
+    # a: p99 (discrete) = 99, so a < 99 and a NULL a fails; b: p20 = 1 and p99 = 9 over 87 values
+    assert all(r.a is not None and r.a < 99 for r in got)
+    assert all(r.b is None or 1 < r.b < 9 for r in got)
+    assert any(r.b is None for r in got)
+
+
+def test_outlier_share_by_group_and_scatter_points(spark):
+    from insightframe.operators.distributions import scatter_points
+    from insightframe.operators.outliers import outlier_share_by_group
+
+    rows = [("m", float(v)) for v in (1, 2, 3, 4, 100)] + [("n", 5.0), ("n", None)]
+    got = {r.g: r for r in outlier_share_by_group(spark.createDataFrame(rows, "g string, v double"), "v", "g").collect()}
+    assert (got["m"].rows, got["m"].outliers, got["m"].outlier_share, got["m"].median, got["m"].max) == (5, 1, 0.2, 3.0, 100.0)
+    assert (got["n"].rows, got["n"].outliers) == (2, 0)          # a NULL value is no outlier
+    pts = spark.createDataFrame([(1, 1.0, 2.0), (1, 1.0, 2.0), (0, 1.0, None)], "c int, x double, y double")
+    assert [tuple(r) for r in scatter_points(pts, "x", "y", ["c"]).collect()] == [(1, 1.0, 2.0, 2)]

@@ -403,3 +403,16 @@ def test_outlier_share_by_group_and_scatter_points(spark):
     assert (got["n"].rows, got["n"].outliers) == (2, 0)          # a NULL value is no outlier
     pts = spark.createDataFrame([(1, 1.0, 2.0), (1, 1.0, 2.0), (0, 1.0, None)], "c int, x double, y double")
     assert [tuple(r) for r in scatter_points(pts, "x", "y", ["c"]).collect()] == [(1, 1.0, 2.0, 2)]
+
+
+def test_gap_summary_stitches_day_boundaries(spark):
+    from insightframe.operators.sequences import gap_summary
+
+    ts = [dt.datetime(2021, 1, 1, 10), dt.datetime(2021, 1, 1, 12), dt.datetime(2021, 1, 5, 9),
+          dt.datetime(2021, 2, 7, 8)]
+    rows = [(1, t, i) for i, t in enumerate(ts)] + [(2, dt.datetime(2021, 3, 1), 9)]
+    df = spark.createDataFrame(rows, "e int, ts timestamp_ntz, k int").withColumn("d", F.col("ts").cast("date"))
+    got = {r.e: (r.events, r.gap_sum, r.gap_n) for r in gap_summary(df, "e", "ts", "k", "d").collect()}
+    # day fields of the gaps: 0 (same day), 3 (Jan 1 12:00 -> Jan 5 09:00),
+    # 1 (Jan 5 09:00 -> Feb 7 08:00 is 1 month, 1 day and 23 hours: the month is dropped)
+    assert got == {1: (4, 4, 3), 2: (1, 0, 0)}

@@ -58,7 +58,7 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
 
     Used for a multi-stage table that several later steps read (the typical-company table,
     the clean company rows): they scan the written files, with column pruning and filter
-    pushdown, instead of re-running the chain once per reference, and a lost executor costs
+    pushdown, instead of re-running the chain once for every use, and a lost executor costs
     a re-read of files rather than a re-run of the whole lineage."""
     path = new_output_path(df.sparkSession, job)
     df.write.parquet(path)

@@ -22,31 +22,54 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, by: Sequence[str
                           density: bool = False) -> DataFrame:
     """``bins`` equal-width bins from each group's own minimum to maximum. Bin i covers
     [lo, hi), the last also includes the maximum; when min = max bin 0 holds every value.
-    With ``density`` adds count / (n * width)."""
-    by = list(by) or ["_all"]
+    With ``density`` adds count / (n * width). Without ``by`` the bounds are one row of three
+    numbers, read back and used as literals, so no join is needed."""
+    by = list(by)
     v = F.col(value).cast("double")
-    src = df if by != ["_all"] else df.withColumn("_all", F.lit(0))
-    vals = src.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
+    vals = df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
+    if not by:
+        return _whole_table_histogram(vals, bins, density)
     bounds = vals.groupBy(*by).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"),
                                    F.count(F.lit(1)).alias("_n"))
-    span = F.col("_max") - F.col("_min")
-    idx = F.when(span > 0, F.least(F.floor((F.col("_v") - F.col("_min")) * bins / span),
-                                   F.lit(bins - 1))).otherwise(0).cast("int")
+    idx = _bin_index(F.col("_v"), F.col("_min"), F.col("_max"), bins)
     counts = vals.join(bounds, by)
     counts = counts.groupBy(*by, idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     spine = bounds.select(*by, "_min", "_max", "_n",
                           F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    width = (F.col("_max") - F.col("_min")) / bins
-    out = spine.join(counts, [*by, "bin"], "left").select(
+    out = spine.join(counts, [*by, "bin"], "left")
+    return _histogram_rows(out, by, F.col("_min"), F.col("_max"), F.col("_n"), bins, density)
+
+
+def _bin_index(v: Column, lo: Column, hi: Column, bins: int) -> Column:
+    span = hi - lo
+    return F.when(span > 0, F.least(F.floor((v - lo) * bins / span), F.lit(bins - 1))) \
+        .otherwise(0).cast("int")
+
+
+def _histogram_rows(out: DataFrame, by: list[str], lo: Column, hi: Column, n: Column, bins: int,
+                    density: bool) -> DataFrame:
+    width = (hi - lo) / bins
+    rows = out.select(
         *by, "bin",
-        (F.col("_min") + F.col("bin") * width).alias("lo"),
-        (F.col("_min") + (F.col("bin") + 1) * width).alias("hi"),
+        (lo + F.col("bin") * width).alias("lo"),
+        (lo + (F.col("bin") + 1) * width).alias("hi"),
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-        "_n",
+        n.alias("_n"),
     )
     if density:
-        out = out.withColumn("density", safe_ratio(F.col("count"), F.col("_n") * (F.col("hi") - F.col("lo"))))
-    return out.drop("_n", "_all")
+        rows = rows.withColumn("density", safe_ratio(F.col("count"), F.col("_n") * (F.col("hi") - F.col("lo"))))
+    return rows.drop("_n")
+
+
+def _whole_table_histogram(vals: DataFrame, bins: int, density: bool) -> DataFrame:
+    b = vals.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    lo, hi, n = F.lit(b["lo"]).cast("double"), F.lit(b["hi"]).cast("double"), F.lit(b["n"]).cast("bigint")
+    counts = vals.groupBy(_bin_index(F.col("_v"), lo, hi, bins).alias("bin")) \
+        .agg(F.count(F.lit(1)).alias("count"))
+    spark = vals.sparkSession
+    # No rows, no bins: an empty input gives an empty histogram.
+    spine = spark.range(bins if b["n"] else 0).select(F.col("id").cast("int").alias("bin"))
+    return _histogram_rows(spine.join(counts, "bin", "left"), [], lo, hi, n, bins, density)
 
 
 def fixed_width_histogram(df: DataFrame, value: str, width: float, by: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,8 @@ import io
 import os
 import zipfile
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,3 +108,20 @@ def test_purchase_ingest_writes_once_and_sets_aside_bad_rows(spark, tmp_path):
            for r in spark.read.parquet(out).filter("outcome = 'quarantine'").collect()}
     assert bad == {3: {"unknown_player"}, 4: {"unknown_item"}, 5: {"bad_date"},
                    6: {"bad_amount", "bad_time"}}
+
+
+def test_writes_never_replace_an_existing_folder(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from insightframe.plans.bank import write_prepared_customers
+    from insightframe.session import materialize
+
+    customers = spark.createDataFrame([(1, 30, 1000.0), (2, 40, None)], "userid long, Age long, Balance double")
+    path = str(tmp_path / "prepared")
+    first = write_prepared_customers(customers, path)
+    assert first.count() == 2
+    with pytest.raises(AnalysisException):
+        write_prepared_customers(customers.limit(1), path)
+    assert spark.read.parquet(path).count() == 2            # the first output is untouched
+    a, b = materialize(customers, "same_job"), materialize(customers, "same_job")
+    assert a.inputFiles()[0].rsplit("/", 1)[0] != b.inputFiles()[0].rsplit("/", 1)[0]  # one folder per run

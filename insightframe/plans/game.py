@@ -338,12 +338,11 @@ FROM f"""
 def players_without_purchases(players: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per race: players and those who never bought anything; plus one row (race NULL) that
     counts transactions by ids missing from the player table."""
-    buyer_ids = purchases.select("id").distinct()
-    inactive = players.join(buyer_ids, "id", "left_anti").groupBy("race") \
-        .agg(F.count(F.lit(1)).alias("inactive"))
-    per_race = players.groupBy("race").agg(F.count(F.lit(1)).alias("players")) \
-        .join(inactive, "race", "left") \
-        .withColumn("inactive", F.coalesce("inactive", F.lit(0)).cast("bigint")) \
+    # Player ids are unique, so flagging by a left join with the distinct buyer ids keeps one
+    # row per player and both counts come from one aggregate.
+    buyer_ids = purchases.select("id").distinct().withColumn("_bought", F.lit(True))
+    per_race = players.join(buyer_ids, "id", "left").groupBy("race").agg(
+        F.count(F.lit(1)).alias("players"), F.count_if(F.col("_bought").isNull()).alias("inactive")) \
         .withColumn("inactive_share", safe_ratio("inactive", "players"))
     orphans = purchases.join(players.select("id"), "id", "left_anti").agg(
         F.lit(None).cast("string").alias("race"),

@@ -197,9 +197,9 @@ def item_buyer_reach(purchases: DataFrame, goods: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_sales"),
         F.count_distinct("id").alias("buyers_count"),
     )
-    totals = p.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("b"))
-    total_sales = totals.select("n").scalar()
-    total_buyers = totals.select("b").scalar()
+    # Both totals in one scalar subquery: one pass over the deduplicated purchases.
+    totals = p.agg(F.struct(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("b"))).scalar()
+    total_sales, total_buyers = totals["n"], totals["b"]
     return per_item.join(goods, "item_code").select(
         "item_code", "game_items", "total_sales",
         safe_ratio(F.col("total_sales"), total_sales).alias("sales_share"),

@@ -35,18 +35,13 @@ def quantile_disc(value: str, q: float) -> Column:
 
 def describe(df: DataFrame, value: str, by=()) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of the non-NULL values."""
-    from insightframe.operators.quantiles import with_quantiles
+    from insightframe.operators.quantiles import aggregate_with_quantiles
 
     by = _cols(by)
     v = F.col(value)
-    summary = df.groupBy(*by).agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).cast("double").alias("min"),
-        F.max(v).cast("double").alias("max"),
-    )
-    out = with_quantiles(summary, df, value, {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by)
+    aggs = [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+            F.min(v).cast("double").alias("min"), F.max(v).cast("double").alias("max")]
+    out = aggregate_with_quantiles(df, value, aggs, {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by)
     return out.select(*by, "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 

@@ -175,3 +175,22 @@ def whole_table_quantiles(df: DataFrame, spec: Mapping[str, Mapping[str, float]]
         row = exact_quantiles(df, col, qs, discrete=discrete, accuracy=accuracy, single_pass_limit=0).first()
         out.update({name: None if row is None or row[name] is None else float(row[name]) for name in qs})
     return out
+
+
+def aggregate_with_quantiles(df: DataFrame, value: str, aggs: Sequence, quantiles: Mapping[str, float],
+                             by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY,
+                             single_pass_limit: int = DEFAULT_SINGLE_PASS_LIMIT) -> DataFrame:
+    """``df.groupBy(by).agg(*aggs)`` with the exact continuous quantiles of ``value`` as extra
+    columns. When the largest group passes the size check, summary and quantiles are one
+    aggregate; otherwise the quantiles come from the distributed plan and are joined on."""
+    by = list(by)
+    keys = by or ["_all"]
+    src = df if by else df.withColumn("_all", F.lit(0))
+    values = src.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    if single_pass_limit > 0 and largest_group(values, keys) <= single_pass_limit:
+        names, qs = list(quantiles), [float(q) for q in quantiles.values()]
+        p = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(q) for q in qs]))
+        out = df.groupBy(*by).agg(*aggs, p.alias("_p"))
+        return out.withColumns({n: F.col("_p")[i] for i, n in enumerate(names)}).drop("_p")
+    summary = df.groupBy(*by).agg(*aggs)
+    return with_quantiles(summary, df, value, quantiles, by, accuracy, single_pass_limit=0)

@@ -416,3 +416,16 @@ def test_gap_summary_stitches_day_boundaries(spark):
     # day fields of the gaps: 0 (same day), 3 (Jan 1 12:00 -> Jan 5 09:00),
     # 1 (Jan 5 09:00 -> Feb 7 08:00 is 1 month, 1 day and 23 hours: the month is dropped)
     assert got == {1: (4, 4, 3), 2: (1, 0, 0)}
+
+
+@pytest.mark.parametrize("limit", [0, 10_000_000])
+def test_describe_is_the_same_on_both_quantile_plans(spark, limit):
+    from insightframe.operators.quantiles import aggregate_with_quantiles
+
+    rows = [("a", float(x)) for x in (1, 2, 2, 7, 10)] + [("b", None), ("c", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    out = aggregate_with_quantiles(df, "v", [F.count("v").alias("n"), F.max("v").alias("mx")],
+                                   {"q1": 0.25, "med": 0.5}, ["g"], single_pass_limit=limit)
+    got = {r.g: (r.n, r.mx, r.q1, r.med) for r in out.collect()}
+    assert got == {"a": (5, 10.0, 2.0, 2.0), "b": (0, None, None, None), "c": (1, 4.0, 4.0, 4.0)}
+    assert out.columns == ["g", "n", "mx", "q1", "med"]

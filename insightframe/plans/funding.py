@@ -22,10 +22,10 @@ from insightframe.operators.aggregates import top_k_with_other
 from insightframe.operators.compare import (
     aligned_ratio, count_and_volume_shares, index_to_base, median_quadrants, period_change, period_value,
 )
-from insightframe.operators.quantiles import with_quantiles
+from insightframe.operators.quantiles import whole_table_quantiles, with_quantiles
 from insightframe.operators.stats import series_stability, trend_class
 from insightframe.operators.outliers import (
-    category_sizes, collapse_rare, drop_outliers, iqr_fences, mask_outliers, outlier_share_by_group,
+    category_sizes, collapse_rare, drop_outliers, mask_outliers, outlier_share_by_group,
     size_tier,
 )
 from insightframe.session import materialize, new_output_path
@@ -168,8 +168,15 @@ FROM {FENCED_COMPANIES} GROUP BY 1"""
 def iqr_summary(companies: DataFrame, value: str = "funding_total_usd", k: float = 1.5) -> DataFrame:
     """Quartiles and fences of ``value`` with counts and shares of typical rows (between the
     quartiles, inclusive) and of outliers (strictly outside the fences)."""
-    f = iqr_fences(companies, value, k=k)
-    s = f.select(F.struct("q1", "q3", "iqr", "lower_fence", "upper_fence")).scalar()
+    # The quartiles are one row of two numbers: read back and used as literals.
+    q = whole_table_quantiles(companies, {value: {"q1": 0.25, "q3": 0.75}})
+    if q["q1"] is None:
+        fences = {c: None for c in ("q1", "q3", "iqr", "lower_fence", "upper_fence")}
+    else:
+        iqr = q["q3"] - q["q1"]
+        fences = {"q1": q["q1"], "q3": q["q3"], "iqr": iqr,
+                  "lower_fence": q["q1"] - k * iqr, "upper_fence": q["q3"] + k * iqr}
+    s = {c: F.lit(x).cast("double") for c, x in fences.items()}
     v = F.col(value)
     counts = companies.agg(
         F.count(F.lit(1)).alias("_n"),

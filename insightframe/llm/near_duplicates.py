@@ -7,7 +7,7 @@ and every link is confirmed on the full sets.
 Groups of thousands of copies don't turn into all their pairs. Documents with equal sets count
 once. In each band bucket, members are first held against its most central document, which
 joins most of a group at once. What is still apart after that, and only that, is compared with
-the other members of its buckets.
+the other members of its buckets, inside tasks of bounded size that return links alone.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ SLOTS = 128
 ROWS = 4  # slots in a band: 32 bands miss one in 200,000 pairs of similarity 0.75
 LIKELY = 72  # equal slots from which a pair is checked: 0.75 gives 96, and fewer than 72 one time in 10**9
 SIMILAR = (75, 100)
+CELL = 1000  # documents on each side of one exact comparison in a crowded bucket
 
 
 def signature_table(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -79,12 +80,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     first = members.join(central, "bucket").where("id != center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
     likely = materialize(_likely(first, heads), "likely_pairs")
     closest = likely.groupBy("a").agg(F.max_by("b", F.struct("equal", -F.col("b"))).alias("b"))
-    sets = lambda pairs: _sets(docs, pairs, id_column, text_column)
-    links = materialize(_confirmed(closest, sets(closest)), "links")
+    paired = closest.select(F.explode(F.array("a", "b")).alias("id"))
+    links = materialize(_confirmed(closest, _sets(docs, paired, id_column, text_column)), "links")
 
-    apart = materialize(_apart(members, connected_components(links)), "pairs_apart")
-    rest = materialize(_likely(apart, heads).select("a", "b"), "likely_pairs")
-    late = materialize(_confirmed(rest, sets(rest)), "links")
+    apart = materialize(_apart(members, connected_components(links)), "members_apart")
+    late = materialize(_links_between(apart, _sets(docs, apart.select("id"), id_column, text_column)), "links")
 
     groups = connected_components(links.union(late).union(equal))
     joined = table.select("id", "n_shingles").join(groups, table.id == groups.node, "left")
@@ -105,17 +105,66 @@ def _central(members: DataFrame) -> DataFrame:
 
 
 def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but not yet a component.
+    """Members of buckets that hold several components, dealt to cells that compare them.
 
-    Each bucket's largest component is only paired with the others, never within itself."""
+    Rows of a cell with ``asks`` are to be compared with those with ``answers``. Members of the
+    bucket's largest component never ask, so it isn't compared within itself. A crowded bucket
+    has several cells, which together still cover every pair. Buckets with equal members count
+    once.
+    """
     known = members.join(groups, members.id == groups.node, "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
     known = materialize(known, "bucket_components")
-    parts = known.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    mixed = parts.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = materialize(known.join(mixed, "bucket"), "mixed_buckets")
-    stray = mixed.where("component != largest").select("bucket", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    pairs = stray.join(mixed.select("bucket", F.col("id").alias("b"), F.col("component").alias("of_b")), "bucket").where("of_a != of_b")
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    parts = known.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id") % (1 << 40)).alias("digest"), F.bit_xor(F.xxhash64("id")).alias("digests"))
+    mixed = parts.groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"),
+        F.sum("n").alias("size"),
+        (F.sum("n") - F.max("n")).alias("strays"),
+        F.sum("digest").alias("digest"),
+        F.bit_xor("digests").alias("digests"),
+    )
+    once = mixed.where("strays > 0").groupBy("size", "digest", "digests").agg(F.min_by(F.struct("bucket", "largest", "strays"), "bucket").alias("one"))
+    once = materialize(once.select("one.*", "size"), "mixed_buckets")
+
+    blocks = lambda n: F.ceil(F.col(n) / CELL).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("id"), blocks(n)).cast("int")
+    stray = F.col("component") != F.col("largest")
+    upto = lambda n: F.sequence(F.lit(0), blocks(n) - 1)
+    asks = F.when(stray, F.transform(upto("size"), lambda j: F.struct(own("strays").alias("i"), j.alias("j")))).otherwise(F.array())
+    answers = F.transform(upto("strays"), lambda i: F.struct(i.alias("i"), own("size").alias("j")))
+    cells = known.join(once, "bucket").withColumn("cell", F.explode(F.array_distinct(F.concat(asks, answers))))
+    return cells.select(
+        "bucket", "cell.i", "cell.j", "id", "component", (stray & (F.col("cell.i") == own("strays"))).alias("asks"), (F.col("cell.j") == own("size")).alias("answers")
+    )
+
+
+def _links_between(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """For any two components that a cell shows to be linked, one link with ``a`` and ``b``."""
+
+    def compare(table):
+        import numpy as np
+        import pyarrow as pa
+
+        component, ids = table["component"].to_numpy(), table["id"].to_numpy()
+        asks, answers = (np.flatnonzero(table[name].to_numpy(zero_copy_only=False)) for name in ("asks", "answers"))
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        _, places = np.unique(np.concatenate(sets), return_inverse=True)
+        parts = np.split(places, np.cumsum(sizes)[:-1])
+        others = np.concatenate([parts[i] for i in answers]) if len(answers) else places[:0]
+        starts = np.concatenate([[0], np.cumsum(sizes[answers])[:-1]]).astype(np.int64)
+        held = np.zeros(len(places), np.int32)
+        links = {}
+        for i in asks if len(answers) else ():
+            held[parts[i]] = 1
+            shared = np.add.reduceat(held[others], starts)
+            held[parts[i]] = 0
+            near = SIMILAR[1] * shared >= SIMILAR[0] * (sizes[i] + sizes[answers] - shared)
+            for k in answers[near & (component[answers] != component[i])]:
+                links.setdefault((component[i], component[k]), (ids[i], ids[k]))
+        a, b = np.array(list(links.values()), np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return apart.join(sets, "id").groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def _likely(pairs: DataFrame, heads: DataFrame) -> DataFrame:
@@ -135,9 +184,9 @@ def _likely(pairs: DataFrame, heads: DataFrame) -> DataFrame:
     return both.select("a", "b", "signature_a", "signature_b").mapInArrow(run, "a long, b long, equal int").where(F.col("equal") >= LIKELY)
 
 
-def _sets(docs: DataFrame, pairs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The full shingle sets of the documents in ``pairs``, made anew from their texts."""
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired_ids")
+def _sets(docs: DataFrame, ids: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The full shingle sets of the documents with these ids, made anew from their texts."""
+    wanted = materialize(ids.distinct(), "wanted_ids")
 
     def run(batches):
         import pyarrow as pa

@@ -31,7 +31,8 @@ def plain_groups(texts):
     return {i: (len(sets[i]), component[i], component[i] == i) for i in ids}
 
 
-def test_groups_equal_all_pairs(spark, odd_docs):
+def test_groups_equal_all_pairs(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL", 3)
     rng = random.Random(7)
     vocabulary = [f"w{i}" for i in range(2000)]
     texts = dict(enumerate(ODD_TEXTS))

@@ -23,7 +23,7 @@ from insightframe.functions import (
 from insightframe.operators.quantiles import with_quantiles
 from insightframe.operators.sequences import gap_summary
 from insightframe.plans.reference_sql import exact_rounded_mean
-from insightframe.sources.tables import load
+from insightframe.sources.tables import load, read_newest, write_version
 
 DEDUPED_PURCHASES = """(SELECT * FROM purchases
   QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY id, item_code, amount) = 1)"""
@@ -388,15 +388,16 @@ def validate_purchases(purchases: DataFrame, goods: DataFrame, players: DataFram
 
 
 def ingest_purchases(purchases: DataFrame, goods: DataFrame, players: DataFrame, out_path: str) -> DataFrame:
-    """Validates raw purchases and writes every row once to ``out_path``, partitioned by
+    """Validates raw purchases and writes every row once as the newest version of the table at
+    ``out_path``, which replaces that of an earlier run for readers. It is partitioned by
     ``outcome``: 'clean' or 'quarantine' (the latter with its comma-separated ``reasons``).
     One write means the deduplication shuffle and the lookups run a single time, with no
     cached copy to lose with an executor. Returns the clean table, read back with partition
     pruning: transaction_id, player_id, item_code, amount, purchase_ts."""
     checked = validate_purchases(purchases, goods, players)
     outcome = F.when(F.col("reasons") == "", "clean").otherwise("quarantine")
-    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(out_path)
-    written = purchases.sparkSession.read.parquet(out_path)
+    write_version(checked.withColumn("outcome", outcome), out_path, "outcome")
+    written = read_newest(purchases.sparkSession, out_path)
     return written.filter(F.col("outcome") == "clean").select(
         "transaction_id", F.col("id").alias("player_id"), "item_code", "amount", "purchase_ts")
 
@@ -466,8 +467,7 @@ def game_players_without_purchases(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def game_purchase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from insightframe.session import new_output_path
+    from insightframe.session import work_dir
 
-    out = new_output_path(spark, "purchase_ingest")
     return ingest_purchases(load(spark, data_dir, "purchases"), load(spark, data_dir, "goods"),
-                            load(spark, data_dir, "players"), f"{out}/purchases_checked")
+                            load(spark, data_dir, "players"), f"{work_dir(spark)}/insightframe/purchases_checked")

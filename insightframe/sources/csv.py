@@ -8,8 +8,6 @@ are written as Parquet. Nothing is cached: each output is one scan of the files.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,20 +20,18 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType, sep:
     ``schema``; ``_corrupt_record`` holds the raw text of a malformed line (a value that does
     not fit its type, or a wrong number of fields) and ``_source_file`` names its file.
 
-    Lines are read as text and parsed with ``from_csv`` so the field count can be checked
-    too (quoted separators do not count). Values must not span lines.
+    Lines are read as text and parsed with ``from_csv``, which also marks those with too few or
+    too many fields. Values must not span lines.
     """
     names = [f.name for f in schema.fields]
     header = sep.join(names)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + f", {CORRUPT} string"
     lines = spark.read.text(path).withColumn("_source_file", F.input_file_name()) \
         .filter((F.col("value") != header) & (F.col("value") != ""))
-    unquoted = F.regexp_replace("value", '"([^"]|"")*"', "")
-    fields = F.size(F.split(unquoted, re.escape(sep)))
     parsed = F.from_csv("value", ddl, {"sep": sep, "mode": "PERMISSIVE",
                                        "columnNameOfCorruptRecord": CORRUPT})
-    out = lines.select(parsed.alias("r"), "value", "_source_file", fields.alias("_fields"))
-    bad = F.col("r").getField(CORRUPT).isNotNull() | (F.col("_fields") != len(names))
+    out = lines.select(parsed.alias("r"), "value", "_source_file")
+    bad = F.col("r").getField(CORRUPT).isNotNull()
     return out.select(*[F.col("r").getField(n).alias(n) for n in names],
                       F.when(bad, F.col("value")).alias(CORRUPT), "_source_file")
 

@@ -4,21 +4,17 @@ The stream is read with Structured Streaming from a folder of Parquet files that
 time. The per-item totals live in the query's checkpointed state, so each micro-batch costs
 work in proportion to its own rows, not to the history:
 
-* purchases and amounts: ``dropDuplicatesWithinWatermark`` counts each transaction once and
-  keeps the seen transaction ids only for as long as a copy may still arrive (the lateness
-  bound, 20 days of event time by default), so that state stays bounded;
+* purchases and amounts: ``dropDuplicates`` on the transaction id counts each transaction once,
+  however late it or a copy of it arrives. Its state holds every id seen, so it is kept in
+  RocksDB, on the executors' disks and spread by id, instead of in their memory;
 * buyers: ``dropDuplicates`` on (item, player) of the counted rows passes the first purchase
-  of each pair, so its state holds one key per pair - bounded by catalogue times player
-  base, not by the number of purchases;
+  of each pair, so its state holds one key per pair;
 * both branches feed one per-item aggregation whose state holds one row per item.
 
 In update mode every micro-batch emits the items whose totals changed, with their new
 cumulative values. ``foreachBatch`` appends them, tagged with the batch id, to the totals log;
 the current totals are the latest row of every item. A batch replayed after a failure emits
 the same values again, so a restart never double counts and nothing is ever deleted.
-
-Rows that arrive later than the lateness bound behind the newest event time seen are
-dropped by the watermark, from purchases, amounts and buyers alike.
 """
 
 from __future__ import annotations
@@ -27,8 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from insightframe.functions import parse_timestamp
-
 PURCHASE_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.LongType()),
     T.StructField("id", T.LongType()),
@@ -39,15 +33,14 @@ PURCHASE_SCHEMA = T.StructType([
 ])
 
 
-def item_running_totals(purchases: DataFrame, lateness: str = "20 days") -> DataFrame:
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def item_running_totals(purchases: DataFrame) -> DataFrame:
     """Streaming per-item purchases, buyers and amount, each transaction counted once."""
-    # Watermarks need a zoned timestamp; the one-hour shifts of a zone change are
-    # negligible against a lateness bound measured in days.
-    events = purchases.withColumn("event_ts", parse_timestamp("date", "time").cast("timestamp")) \
-        .withWatermark("event_ts", lateness)
-    unique = events.dropDuplicatesWithinWatermark(["transaction_id"])
+    unique = purchases.dropDuplicates(["transaction_id"])
     counted = unique.select("item_code", F.lit(1).alias("_purchase"), "amount", F.lit(0).alias("_buyer"))
-    # Pairs come from the deduplicated rows, so a row too late to count is no buyer either.
     first_of_pair = unique.dropDuplicates(["item_code", "id"]).select(
         "item_code", F.lit(0).alias("_purchase"), F.lit(None).cast("double").alias("amount"),
         F.lit(1).alias("_buyer"))
@@ -65,22 +58,27 @@ def latest_totals(log: DataFrame) -> DataFrame:
 
 
 def run_purchase_totals(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
-                        lateness: str = "20 days", files_per_batch: int | None = None) -> None:
+                        files_per_batch: int | None = None) -> None:
     """Processes every purchase file available in ``source_dir`` (in one or more micro-batches)
     and stops; rerunning picks up only new files. Appends the changed item totals of each
     batch to ``{output_dir}/totals``."""
     reader = spark.readStream.schema(PURCHASE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    totals = item_running_totals(reader.parquet(source_dir), lateness)
+    totals = item_running_totals(reader.parquet(source_dir))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("append").parquet(f"{output_dir}/totals")
 
-    query = (totals.writeStream.outputMode("update").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    query.awaitTermination()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (totals.writeStream.outputMode("update").foreachBatch(publish)
+                 .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_totals(spark: SparkSession, output_dir: str) -> DataFrame:

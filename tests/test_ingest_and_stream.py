@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from insightframe.sources.csv import ingest_csv, read_csv_checked
 from insightframe.sources.zipped import ingest_zipped_csv
+from insightframe.sources.tables import read_newest
 from insightframe.streaming.purchase_totals import read_totals, run_purchase_totals
 
 RIDER_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("name", T.StringType()),
@@ -35,6 +36,14 @@ def test_csv_ingest_sets_aside_malformed_lines(spark, tmp_path):
     assert all(r.source_file.endswith("part-2.csv") for r in rej)
 
 
+def test_csv_ingest_reads_back_what_spark_writes(spark, tmp_path):
+    names = ['5" pipe, long', 'a "quoted" name', "back\\slash", "plain, comma", '"', ",,", None]
+    rows = spark.createDataFrame([(i, n, i) for i, n in enumerate(names)], RIDER_SCHEMA)
+    rows.write.option("header", True).csv(str(tmp_path / "csv"))
+    lines = read_csv_checked(spark, str(tmp_path / "csv"), RIDER_SCHEMA).orderBy("user_id").collect()
+    assert [(r.name, r._corrupt_record) for r in lines] == [(n, None) for n in names]
+
+
 def _zip(path, name, header, rows, sep=";"):
     buf = io.StringIO()
     w = csv.writer(buf, delimiter=sep, quoting=csv.QUOTE_NOTNULL, lineterminator="\n")
@@ -73,8 +82,10 @@ def test_stream_totals_count_each_transaction_once_across_restarts(spark, tmp_pa
              (3, 10, 8, 2.0, "2021-01-03", "09:00:00")]
     wave2 = [(1, 10, 7, 5.0, "2021-01-01", "10:00:00"),   # a copy arriving in a later batch
              (4, 12, 7, 0.0, "2021-01-10", "08:00:00"),
-             (5, 11, 8, 4.0, "2020-12-25", "07:00:00"),   # late, within 20 days of the newest
-             (5, 11, 8, 4.0, "2020-12-25", "07:00:00")]   # repeated inside the same batch
+             (5, 11, 8, 4.0, "2019-12-05", "07:00:00"),   # late by more than a year
+             (5, 11, 8, 4.0, "2019-12-05", "07:00:00"),   # repeated inside the same batch
+             (6, 13, 8, 1.0, "2020-12-21", None),         # late, without a time
+             (7, 13, 8, 1.0, "2020-12-21", "08:00:00")]   # exactly 20 days behind the newest
     _purchases(spark, wave1).coalesce(1).write.mode("append").parquet(source)
     run_purchase_totals(spark, source, ckpt, out, files_per_batch=1)
     first = {r.item_code: (r.purchases, r.buyers, r.total_amount) for r in read_totals(spark, out).collect()}
@@ -82,7 +93,7 @@ def test_stream_totals_count_each_transaction_once_across_restarts(spark, tmp_pa
     _purchases(spark, wave2).coalesce(1).write.mode("append").parquet(source)
     run_purchase_totals(spark, source, ckpt, out, files_per_batch=1)
     final = {r.item_code: (r.purchases, r.buyers, r.total_amount) for r in read_totals(spark, out).collect()}
-    assert final == {7: (3, 3, 6.0), 8: (2, 2, 6.0)}
+    assert final == {7: (3, 3, 6.0), 8: (4, 3, 8.0)}
     # A rerun with no new files changes nothing.
     run_purchase_totals(spark, source, ckpt, out, files_per_batch=1)
     again = {r.item_code: (r.purchases, r.buyers, r.total_amount) for r in read_totals(spark, out).collect()}
@@ -105,9 +116,13 @@ def test_purchase_ingest_writes_once_and_sets_aside_bad_rows(spark, tmp_path):
     assert sorted(r.transaction_id for r in clean.collect()) == [1, 2]
     assert clean.columns == ["transaction_id", "player_id", "item_code", "amount", "purchase_ts"]
     bad = {r.transaction_id: set(r.reasons.split(","))
-           for r in spark.read.parquet(out).filter("outcome = 'quarantine'").collect()}
+           for r in read_newest(spark, out).filter("outcome = 'quarantine'").collect()}
     assert bad == {3: {"unknown_player"}, 4: {"unknown_item"}, 5: {"bad_date"},
                    6: {"bad_amount", "bad_time"}}
+    again = ingest_purchases(_purchases(spark, [(8, 10, 7, 3.0, "2021-02-01", None)]), goods, players, out)
+    assert [r.transaction_id for r in again.collect()] == [8]       # a rerun replaces the table
+    assert read_newest(spark, out).count() == 1
+    assert sorted(r.transaction_id for r in clean.collect()) == [1, 2]  # earlier readers keep their files
 
 
 def test_writes_never_replace_an_existing_folder(spark, tmp_path):

@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from insightframe.llm.ordering import ranked
 from insightframe.llm.pieces import SpacedPieces, tokenizer_json
+from insightframe.session import materialize
 
 CONTEXT = 2048
 PIECE = "piece int, start long, length long, ids_crc32 long"
@@ -39,6 +40,8 @@ def token_pieces(
     Repeated rows are tokenised each for itself. Other columns are not read.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    # a worker process unpacks a broadcast once, so what one task puts there serves its later ones
+    known = docs.sparkSession.sparkContext.broadcast({})
 
     def run(batches):
         import zlib
@@ -46,7 +49,7 @@ def token_pieces(
 
         import pyarrow as pa
 
-        encoder = SpacedPieces(definition)
+        encoder = SpacedPieces(definition, known.value)
         end = end_id.to_bytes(4, "little")
         schema = pa.schema([("row", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())])
         for batch in batches:
@@ -119,6 +122,7 @@ def pack(pieces: DataFrame, context: int = CONTEXT, keys: tuple[str, ...] = ("do
     Every sequence is filled from 0 without gaps. ``keys`` tell pieces of one length apart.
     Only the number of pieces of each length, at most ``context`` figures, reaches the driver.
     """
+    pieces = materialize(pieces, "token_pieces")  # the range sort reads its input twice
     placed = ranked(pieces.withColumn("_order", -F.col("length")), ["_order", *keys]).drop("_order")
     counts = {row["length"]: row["count"] for row in placed.groupBy("length").count().collect()}
     if any(not 0 < length <= context for length in counts):

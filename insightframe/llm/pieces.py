@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
-MAX_PIECES = 400_000  # distinct pieces a task remembers; beyond, it starts afresh
+MAX_PIECES = 1_000_000  # distinct pieces a worker remembers; beyond, it starts afresh
 BATCH_BYTES = 1 << 20
 
 
@@ -91,12 +92,13 @@ class SpacedPieces:
     """Ids of whole texts for byte-level tokenizers, which keep white space.
 
     Their tokens never span the place before a single space that a visible character follows,
-    so texts are cut there. Texts that hold a special token's string are encoded whole.
+    so texts are cut there. Texts that hold a special token's string are encoded whole. ``ids`` keeps
+    what each piece gave and may be shared by encoders of one tokenizer.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, ids: dict[str, bytes] | None = None):
         self.tokenizer = load_tokenizer(definition)
-        self.ids: dict[str, bytes] = {}
+        self.ids = {} if ids is None else ids
         special = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or "(?!)")
         self.odd_space = re.compile(r" (?=\s|\Z)")
@@ -108,9 +110,11 @@ class SpacedPieces:
         if len(self.ids) + len(new) > MAX_PIECES:
             self.ids.clear()
             new = set().union(*split)
-        new = list(new)
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.ids.update((piece, packed(x.ids)) for piece, x in zip(new, encoded, strict=True))
+        stops = {piece for piece in new if piece[-1:] in (",", ".") and "A" <= piece[-2:-1] <= "z" and piece[-2].isalpha()}
+        alone = list((new - stops) | ({piece[:-1] for piece in stops} | {",", "."}) - self.ids.keys())
+        encoded = self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)
+        self.ids.update((piece, array("I", x.ids).tobytes()) for piece, x in zip(alone, encoded, strict=True))
+        self.ids.update((piece, self.ids[piece[:-1]] + self.ids[piece[-1]]) for piece in stops)  # a stop is a token of its own
         return [b"".join(map(self.ids.__getitem__, pieces)) for pieces in split]
 
     def _split(self, text: str) -> list[str]:

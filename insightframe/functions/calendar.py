@@ -49,8 +49,8 @@ def weekday_name(c) -> Column:
 
 
 def weekday_number(c) -> Column:
-    """Day of week with Sunday as 0."""
-    return F.dayofweek(_col(c)) - 1
+    """Day of week from 1 for Monday to 7 for Sunday."""
+    return F.weekday(_col(c)) + 1
 
 
 def month_name(c) -> Column:

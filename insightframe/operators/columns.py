@@ -28,6 +28,11 @@ def snake_case(name: str) -> str:
     return s.lower()
 
 
+def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Names of the columns of a numeric type, without those in ``exclude``."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
+
+
 def normalize_column_names(df: DataFrame) -> DataFrame:
     """Renames every column to snake_case; raises when two names collide afterwards."""
     names = [snake_case(c) for c in df.columns]

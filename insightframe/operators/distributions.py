@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightframe.functions import safe_ratio
+from insightframe.session import materialize
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = (),
@@ -31,6 +32,8 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, by: Sequence[str
         return _whole_table_histogram(vals, bins, density)
     bounds = vals.groupBy(*by).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"),
                                    F.count(F.lit(1)).alias("_n"))
+    # Written first, so that Spark knows its size and leaves the values in place in the join.
+    bounds = materialize(bounds, "histogram_bounds")
     idx = _bin_index(F.col("_v"), F.col("_min"), F.col("_max"), bins)
     counts = vals.join(bounds, by)
     counts = counts.groupBy(*by, idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))

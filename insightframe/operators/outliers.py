@@ -1,8 +1,8 @@
 """Outliers and rare categories: IQR fences, flagging, masking, size tiers and frequent groups.
 
-Fences are one grouped aggregate (one row per group); they are joined back to the rows on
-the group key. That side table has one row per group, so Spark broadcasts it once adaptive
-execution has measured it, and a hot group never lands in a single task.
+Fences and category sizes have one row per group and are written before they are joined back
+to the rows. Spark then knows their size when it plans the join and broadcasts a small table,
+so the rows stay where they are and a hot group never lands in a single task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from insightframe.functions import normalize_text, safe_ratio
 from insightframe.operators.quantiles import (
     exact_quantiles, join_on_keys, whole_table_quantiles, with_quantiles,
 )
+from insightframe.session import materialize
 
 
 def _by(by) -> list[str]:
@@ -28,8 +29,7 @@ def iqr_fences(df: DataFrame, value: str, by=(), k: float = 1.5, small: bool = F
     """Continuous quartiles, IQR and the fences ``q1 - k*IQR`` and ``q3 + k*IQR`` per group.
 
     ``small`` says the input is a bounded summary (say one row per year and type); its
-    quartiles then come from Spark's single-pass ``percentile`` instead of the bracketing
-    method that keeps large groups distributed."""
+    quartiles then come from Spark's ``percentile``, which holds a group in one task."""
     if small:
         v = F.col(value)
         f = df.groupBy(*_by(by)).agg(F.percentile(v, F.lit(0.25)).alias("q1"),
@@ -93,8 +93,9 @@ def collapse_rare(df: DataFrame, col: str, out: str, mid: int = 35, mass: int =
     """Normalises ``col``; labels with more than ``mass`` rows are kept, the others become
     'mid' or 'niche' by their size. The per-label sizes are a small side table."""
     sizes = category_sizes(df, col, "_label").withColumn("_tier", size_tier(F.col("rows"), mid, mass))
+    sizes = materialize(sizes.select("_label", "_tier"), "category_sizes")
     keyed = df.withColumn("_label", normalize_text(col, collapse=False))
-    j = keyed.join(sizes.select("_label", "_tier"), "_label", "left")
+    j = keyed.join(sizes, "_label", "left")
     return j.withColumn(out, F.when(F.col("_tier") == "mass", F.col("_label")).otherwise(F.col("_tier"))) \
         .drop("_label", "_tier")
 

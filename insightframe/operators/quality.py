@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightframe.functions import normalize_text, safe_ratio
+from insightframe.operators.quantiles import join_on_keys
 
 
 def rule_counts(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
@@ -49,3 +50,12 @@ def duplicate_verdicts(df: DataFrame, keys: Sequence[str], compare: Mapping[str,
     for name in compare.values():
         same = same & (F.col(name) == 1)
     return groups.withColumn("verdict", F.when(same, "true_duplicate").otherwise("different"))
+
+
+def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row that shares all keys, normalised as in ``duplicate_verdicts``, with another
+    row; the normalised keys come first as ``norm_<key>``."""
+    norm = [f"norm_{k}" for k in keys]
+    keyed = df.select(*[normalize_text(k).alias(n) for k, n in zip(keys, norm)], "*")
+    shared = keyed.groupBy(*norm).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select(*norm)
+    return join_on_keys(keyed, shared, norm, "left_semi")

@@ -1,38 +1,24 @@
-"""Exact continuous quantiles that stay distributed for very large groups.
+"""Exact quantiles that stay distributed for groups of any size.
 
 Spark's ``percentile`` is exact but its final buffer holds every distinct value of a group in
-one task, which does not survive a group that holds a large share of the data (or a
-whole-table median over billions of rows). This operator gets the same exact answer in four
-distributed steps:
-
-1. one aggregate per group: the row count and, for every requested quantile, two
-   approximate quantiles just below and above it (``percentile_approx`` with rank error at
-   most n / ``accuracy``), which bracket the needed order statistics;
-2. one aggregate counting, per group and quantile, the rows below the bracket and inside it,
-   which proves the bracket holds the needed ranks (a group where it does not is widened to
-   its whole range - that only happens to groups small enough for the sketch to be exact);
-3. the rows inside the brackets, reduced to (value, count) so ties collapse, with a running
-   count over each bracket's distinct values - about 6n / ``accuracy`` of them at most;
-4. the two order statistics around each position, interpolated as ``percentile`` does.
-
-Nothing is collected to the Spark driver and no task sorts more than one bracket.
-
-Like a broadcast threshold, the multi-pass plan is chosen behind a size check: one count
-finds the largest group, and when it holds at most ``single_pass_limit`` values (a buffer
-that fits one task with room to spare) Spark's single-pass exact ``percentile`` /
-``percentile_disc`` gives the same answer with one aggregate.
+one task, which does not survive a group that holds a large share of the data. Here the
+input is reduced once to distinct values with their counts, laid out in value order over
+slices and written. A running count over the slices (a few rows per group) tells which
+slice holds each wanted rank, and only those slices are read again to find the values.
+
+No task sees more than one slice of distinct values, and nothing depends on the size of the
+input. Results have one row per group and are written too, so that Spark knows their size
+when it plans a join with the detail rows and leaves those in place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100_000
-# Largest group (non-NULL values) that a single task may hold in a percentile buffer.
-DEFAULT_SINGLE_PASS_LIMIT = 1_000_000
+from insightframe.session import materialize
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,153 +30,97 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, cond, how).drop(*[f"_rk{i}" for i in range(len(keys))])
 
 
-def largest_group(values: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the largest group: one aggregate with map-side partial counts, one number back."""
-    n = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(n or 0)
+def ordered_value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct non-NULL values (``_v``, as double) per group with their rows (``_c``), written
+    in value order; ``_slice`` numbers the consecutive ranges of values."""
+    counts = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull()) \
+        .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranged = counts.repartitionByRange(*by, "_v").withColumn("_slice", F.spark_partition_id())
+    return materialize(ranged, "value_counts")
 
 
-def _single_pass(v: DataFrame, keys: list[str], names: list[str], qs: list[float], discrete: bool) -> DataFrame:
-    if discrete:
-        aggs = [F.expr(f"percentile_disc({q!r}) WITHIN GROUP (ORDER BY _v)").cast("double").alias(n)
-                for n, q in zip(names, qs)]
-        return v.groupBy(*keys).agg(*aggs)
-    both = v.groupBy(*keys).agg(F.percentile("_v", F.array(*[F.lit(q) for q in qs])).alias("_p"))
-    return both.select(*keys, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+def _ranks(q: float, discrete: bool) -> tuple[Column, Column]:
+    """The two ranks (from 0) among ``_n`` ordered rows whose values give the quantile."""
+    n = F.col("_n")
+    if not discrete:
+        p = F.lit(q) * (n - 1)
+        return F.floor(p), F.ceil(p)
+    # The smallest k with k / n >= q; the product may be off by one in floating point.
+    k = F.ceil(F.lit(q) * n)
+    k = F.when((k - 1) / n >= q, k - 1).when(k / n < q, k + 1).otherwise(k)
+    r = F.greatest(k - 1, F.lit(0))
+    return r, r
+
+
+def quantiles_of_counts(counts: DataFrame, quantiles: Mapping[str, float], by: Sequence[str] = (),
+                        discrete: bool = False) -> DataFrame:
+    """Quantiles of the rows that ``ordered_value_counts`` summarises, one row per group."""
+    by = list(by)
+    slices = counts.groupBy(*by, "_slice").agg(F.sum("_c").alias("_rows"))
+    # One row per group and slice, however many rows the slices stand for.
+    group = Window.partitionBy(*by)
+    slices = slices.withColumn("_n", F.sum("_rows").over(group)) \
+        .withColumn("_end", F.sum("_rows").over(group.orderBy("_slice")))
+    wanted = F.array(*[F.struct(F.lit(2 * i + side).alias("id"), _ranks(q, discrete)[side].cast("bigint").alias("rank"))
+                       for i, q in enumerate(quantiles.values()) for side in (0, 1)])
+    start = F.col("_end") - F.col("_rows")
+    slices = slices.select(*by, "_slice", "_n", start.alias("_start"), F.filter(
+        wanted, lambda w: (w["rank"] >= start) & (w["rank"] < F.col("_end"))).alias("_wanted")) \
+        .filter(F.size("_wanted") > 0)
+
+    inside = join_on_keys(counts, slices, [*by, "_slice"])
+    running = Window.partitionBy(*by, "_slice").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    reached = inside.withColumn("_upto", F.col("_start") + F.sum("_c").over(running))
+    hits = reached.select(*by, "_n", "_v", F.explode(F.filter("_wanted", lambda w: (
+        w["rank"] < F.col("_upto")) & (w["rank"] >= F.col("_upto") - F.col("_c")))).alias("_hit"))
+    ends = hits.groupBy(*by, "_n").agg(*[F.max(F.when(F.col("_hit.id") == i, F.col("_v"))).alias(f"_e{i}")
+                                         for i in range(2 * len(quantiles))])
+
+    def between(i: int, q: float) -> Column:
+        lo, hi = F.col(f"_e{2 * i}"), F.col(f"_e{2 * i + 1}")
+        p = F.lit(q) * (F.col("_n") - 1)
+        return F.when(lo == hi, lo).otherwise((F.ceil(p) - p) * lo + (p - F.floor(p)) * hi)
+
+    return ends.select(*by, *[between(i, q).alias(name) for i, (name, q) in enumerate(quantiles.items())])
 
 
 def exact_quantiles(df: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str] = (),
-                    accuracy: int = DEFAULT_ACCURACY, discrete: bool = False,
-                    single_pass_limit: int = DEFAULT_SINGLE_PASS_LIMIT) -> DataFrame:
+                    discrete: bool = False) -> DataFrame:
     """One row per group of ``by`` (one row overall without ``by``) with a column per entry of
     ``quantiles`` (name -> q in [0, 1]): the exact continuous quantile of the non-NULL values,
     interpolated linearly between the two closest order statistics; with ``discrete`` the
-    smallest value whose cumulative share reaches q. ``single_pass_limit`` is the largest
-    group handled by one task's buffer (0 always uses the multi-pass plan)."""
-    by = list(by)
-    keys = by or ["_all"]
-    src = df if by else df.withColumn("_all", F.lit(0))
-    v = src.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    names, qs = list(quantiles), [float(q) for q in quantiles.values()]
-    if single_pass_limit > 0 and largest_group(v, keys) <= single_pass_limit:
-        small = _single_pass(v, keys, names, qs, discrete)
-        return small.drop("_all") if not by else small
-    eps = 3.0 / accuracy
-    probes = []
-    for q in qs:
-        probes += [max(0.0, q - eps), min(1.0, q + eps)]
-
-    # 1. counts and brackets, one row per group
-    stats = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                 F.percentile_approx("_v", probes, accuracy).alias("_a"))
-
-    def ranks(q: float):
-        if discrete:
-            r = F.greatest(F.ceil(F.lit(q) * F.col("_n")) - 1, F.lit(0)).cast("bigint")
-            return r, r
-        p = F.lit(q) * (F.col("_n") - 1)
-        return F.floor(p).cast("bigint"), F.ceil(p).cast("bigint")
-
-    per_q = [F.struct(F.lit(i).alias("qi"), F.lit(q).alias("q"),
-                      F.col("_a")[2 * i].alias("lo"), F.col("_a")[2 * i + 1].alias("hi"),
-                      ranks(q)[0].alias("r_lo"), ranks(q)[1].alias("r_hi"))
-             for i, q in enumerate(qs)]
-    brackets = stats.select(*keys, "_n", F.explode(F.array(*per_q)).alias("b")).select(*keys, "_n", "b.*")
-
-    # 2. prove each bracket holds its ranks; otherwise widen it to the whole group
-    j = join_on_keys(v, brackets, keys)
-    counts = j.groupBy(*keys, "qi").agg(
-        F.count_if(F.col("_v") < F.col("lo")).alias("below"),
-        F.count_if(F.col("_v").between(F.col("lo"), F.col("hi"))).alias("inside"))
-    checked = join_on_keys(brackets, counts, [*keys, "qi"]).withColumn(
-        "ok", (F.col("below") <= F.col("r_lo")) & (F.col("below") + F.col("inside") > F.col("r_hi")))
-    checked = checked.withColumn("base", F.when(F.col("ok"), F.col("below")).otherwise(F.lit(0)))
-
-    # 3. distinct values inside each bracket with running counts
-    inside = join_on_keys(v, checked.select(*keys, "qi", "lo", "hi", "ok"), keys) \
-        .filter(~F.col("ok") | F.col("_v").between(F.col("lo"), F.col("hi")))
-    distinct = inside.groupBy(*keys, "qi", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys, "qi").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    running = distinct.withColumn("_cum", F.sum("_c").over(w))
-
-    # 4. the order statistics at r_lo and r_hi, interpolated
-    at = join_on_keys(running, checked.select(*keys, "qi", "q", "_n", "r_lo", "r_hi", "base"), [*keys, "qi"])
-    reach = F.col("base") + F.col("_cum")
-    picked = at.groupBy(*keys, "qi", "q", "_n", "r_lo", "r_hi").agg(
-        F.min(F.when(reach > F.col("r_lo"), F.col("_v"))).alias("v_lo"),
-        F.min(F.when(reach > F.col("r_hi"), F.col("_v"))).alias("v_hi"))
-    p = F.col("q") * (F.col("_n") - 1)
-    interp = F.when(F.col("r_lo") == F.col("r_hi"), F.col("v_lo")).otherwise(
-        (F.col("r_hi") - p) * F.col("v_lo") + (p - F.col("r_lo")) * F.col("v_hi"))
-    result = picked.withColumn("_val", interp)
-    wide = result.groupBy(*keys).agg(*[F.max(F.when(F.col("qi") == i, F.col("_val"))).alias(n)
-                                       for i, n in enumerate(names)])
-    return wide.drop("_all") if not by else wide
-
-
-def exact_quantile_struct(df: DataFrame, value: str, quantiles: Mapping[str, float],
-                          accuracy: int = DEFAULT_ACCURACY, single_pass_limit: int = DEFAULT_SINGLE_PASS_LIMIT):
-    """Whole-table quantiles as one scalar struct column (a scalar subquery), for use next to
-    other whole-table aggregates."""
-    q = exact_quantiles(df, value, quantiles, accuracy=accuracy, single_pass_limit=single_pass_limit)
-    return q.select(F.struct(*list(quantiles)).alias("q")).scalar()
+    smallest value whose cumulative share reaches q. A group without values has no row."""
+    counts = ordered_value_counts(df, value, by)
+    return materialize(quantiles_of_counts(counts, quantiles, by, discrete), "quantiles")
 
 
 def with_quantiles(summary: DataFrame, df: DataFrame, value: str, quantiles: Mapping[str, float],
-                   by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY,
-                   single_pass_limit: int = DEFAULT_SINGLE_PASS_LIMIT) -> DataFrame:
+                   by: Sequence[str] = ()) -> DataFrame:
     """Adds exact quantiles of ``value`` (computed from ``df``) to ``summary``, a table with
     one row per group of ``by`` (or a single row without ``by``)."""
-    by = list(by)
-    q = exact_quantiles(df, value, quantiles, by, accuracy, single_pass_limit=single_pass_limit)
+    q = exact_quantiles(df, value, quantiles, by)
     if by:
         return join_on_keys(summary, q, by, "left")
     s = q.select(F.struct(*list(quantiles)).alias("q")).scalar()
     return summary.withColumns({n: s[n] for n in quantiles})
 
 
-def whole_table_quantiles(df: DataFrame, spec: Mapping[str, Mapping[str, float]], discrete: bool = False,
-                          accuracy: int = DEFAULT_ACCURACY,
-                          single_pass_limit: int = DEFAULT_SINGLE_PASS_LIMIT) -> dict[str, float | None]:
+def whole_table_quantiles(df: DataFrame, spec: Mapping[str, Mapping[str, float]],
+                          discrete: bool = False) -> dict[str, float | None]:
     """Exact whole-table quantiles of several columns (``spec``: column -> {name: q}) as plain
-    numbers, for use as literals - a filter on them pushes down into the scan. One count
-    sizes the table; a table within ``single_pass_limit`` rows gets every quantile from one
-    aggregate, a larger one from the distributed plan column by column. Only the one-row
-    results come back."""
-    out: dict[str, float | None] = {}
-    if single_pass_limit > 0 and df.count() <= single_pass_limit:
-        aggs = []
-        for col, qs in spec.items():
-            v = F.col(col).cast("double")
-            for name, q in qs.items():
-                if discrete:
-                    aggs.append(F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP "
-                                       f"(ORDER BY CAST(`{col}` AS DOUBLE))").alias(name))
-                else:
-                    aggs.append(F.percentile(v, F.lit(float(q))).alias(name))
-        row = df.agg(*aggs).first()
-        return {name: (None if row[name] is None else float(row[name]))
-                for qs in spec.values() for name in qs}
-    for col, qs in spec.items():
-        row = exact_quantiles(df, col, qs, discrete=discrete, accuracy=accuracy, single_pass_limit=0).first()
-        out.update({name: None if row is None or row[name] is None else float(row[name]) for name in qs})
-    return out
+    numbers, for use as literals - a filter on them pushes down into the scan. All columns
+    share one plan; one row per column comes back."""
+    levels = {f"q{i}": q for i, q in enumerate(sorted({q for qs in spec.values() for q in qs.values()}))}
+    names = {q: name for name, q in levels.items()}
+    longer = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in spec]) \
+        .unpivot([], [f"`{c}`" for c in spec], "_column", "_x")
+    found = quantiles_of_counts(ordered_value_counts(longer, "_x", ["_column"]), levels, ["_column"], discrete)
+    rows = {r["_column"]: r for r in found.collect()}
+    return {name: rows[c][names[q]] if c in rows else None for c, qs in spec.items() for name, q in qs.items()}
 
 
 def aggregate_with_quantiles(df: DataFrame, value: str, aggs: Sequence, quantiles: Mapping[str, float],
-                             by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY,
-                             single_pass_limit: int = DEFAULT_SINGLE_PASS_LIMIT) -> DataFrame:
+                             by: Sequence[str] = ()) -> DataFrame:
     """``df.groupBy(by).agg(*aggs)`` with the exact continuous quantiles of ``value`` as extra
-    columns. When the largest group passes the size check, summary and quantiles are one
-    aggregate; otherwise the quantiles come from the distributed plan and are joined on."""
-    by = list(by)
-    keys = by or ["_all"]
-    src = df if by else df.withColumn("_all", F.lit(0))
-    values = src.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    if single_pass_limit > 0 and largest_group(values, keys) <= single_pass_limit:
-        names, qs = list(quantiles), [float(q) for q in quantiles.values()]
-        p = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(q) for q in qs]))
-        out = df.groupBy(*by).agg(*aggs, p.alias("_p"))
-        return out.withColumns({n: F.col("_p")[i] for i, n in enumerate(names)}).drop("_p")
-    summary = df.groupBy(*by).agg(*aggs)
-    return with_quantiles(summary, df, value, quantiles, by, accuracy, single_pass_limit=0)
+    columns."""
+    return with_quantiles(df.groupBy(*by).agg(*aggs), df, value, quantiles, by)

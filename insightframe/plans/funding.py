@@ -42,6 +42,10 @@ UNKNOWN = "unknown"
 MIN_YEAR = 1000
 MIN_COMPANIES_PER_YEAR = 50
 BASE_YEAR, TARGET_YEAR = 2013, 2014
+# The order in which the dates of a company should follow each other.
+DATE_ORDER = ["founded_at", "first_funding_at", "mid_funding_at", "last_funding_at"]
+# Funding types common enough for a comparison of their return trends.
+MAIN_TYPES = ["venture", "debt_financing", "private_equity", "seed", "angel"]
 
 
 # --- cleaning ----------------------------------------------------------------------------
@@ -75,6 +79,19 @@ def prepare_companies(raw: DataFrame) -> DataFrame:
     return p.withColumn("mid_funding_at", mid)
 
 
+def date_ranges(raw: DataFrame) -> DataFrame:
+    """Per parsed date column, in the order the dates of a company should follow: rows with a
+    date, the earliest and latest, and rows whose date lies before the preceding column's."""
+    dates = raw.select(*[parse_timestamp(F.trim(F.col(c)), min_year=MIN_YEAR).cast("date").alias(c)
+                         for c in DATE_ORDER])
+    per = []
+    for before, c in zip([None, *DATE_ORDER], DATE_ORDER):
+        early = F.count_if(F.col(c) < F.col(before)) if before else F.lit(None).cast("bigint")
+        per.append(F.struct(F.lit(c).alias("column"), F.count(c).alias("parsed"), F.min(c).alias("earliest"),
+                            F.max(c).alias("latest"), early.alias("before_previous")))
+    return dates.agg(F.array(*per).alias("r")).select(F.inline("r"))
+
+
 def write_prepared_companies(raw: DataFrame, path: str, report_path: str) -> DataFrame:
     """Writes the parsing report and the clean company table; returns the clean table."""
     parsing_report(raw).write.parquet(report_path)
@@ -110,6 +127,12 @@ def _prepared_sql() -> str:
   FROM (SELECT DISTINCT {", ".join(cols)} FROM companies))"""
 
 
+DATE_RANGES_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", count({_date_sql(c)})::BIGINT AS parsed, min({_date_sql(c)})::DATE AS earliest,
+       max({_date_sql(c)})::DATE AS latest,
+       {f"count(*) FILTER (WHERE {_date_sql(c)} < {_date_sql(before)})" if before else "NULL"}::BIGINT AS before_previous
+FROM companies""" for before, c in zip([None, *DATE_ORDER], DATE_ORDER))
+
 PREPARED_COMPANIES = _prepared_sql()
 PREPARE_COMPANIES_SQL = f"SELECT * FROM {PREPARED_COMPANIES}"
 
@@ -205,6 +228,7 @@ FROM p, f GROUP BY q1, q3"""
 
 TYPICAL_COLUMNS = ["name", "market_category", "funding_total_usd", "funding_rounds",
                    "mid_funding_year", *FUNDING_TYPES]
+TYPICAL_INPUTS = ["name", "market", "funding_total_usd", "funding_rounds", "mid_funding_at", *FUNDING_TYPES]
 
 
 def typical_stages(companies: DataFrame, min_per_year: int = MIN_COMPANIES_PER_YEAR):
@@ -453,6 +477,23 @@ SELECT g.segment, y.year::INT AS year, f2013, f2014, growth_amount, growth_rate,
 FROM g CROSS JOIN y LEFT JOIN p ON p.segment = g.segment AND p.year = y.year"""
 
 
+def segment_year_totals(typical: DataFrame) -> DataFrame:
+    """Companies and funding of every segment in every year of the table, 0 where a segment
+    had none."""
+    per = typical.groupBy(F.col("market_category").alias("segment"), F.col("mid_funding_year").cast("int").alias("year")) \
+        .agg(F.count(F.lit(1)).alias("companies"), F.sum("funding_total_usd").alias("total_usd"))
+    years = typical.agg(F.collect_set(F.col("mid_funding_year").cast("int"))).scalar()
+    grid = typical.select(F.col("market_category").alias("segment")).distinct().withColumn("year", F.explode(years))
+    return grid.join(per, ["segment", "year"], "left").fillna(0, ["companies", "total_usd"])
+
+
+SEGMENT_YEAR_TOTALS_SQL = f"""
+WITH t AS (SELECT market_category AS segment, mid_funding_year AS year, funding_total_usd AS f FROM {TYPICAL_COMPANIES}),
+s AS (SELECT DISTINCT segment FROM t), y AS (SELECT DISTINCT year FROM t)
+SELECT s.segment, y.year::INT AS year, count(t.f)::BIGINT AS companies, coalesce(sum(t.f), 0.0) AS total_usd
+FROM s CROSS JOIN y LEFT JOIN t ON t.segment = s.segment AND t.year = y.year GROUP BY 1, 2"""
+
+
 def yearly_return_ratios(typical: DataFrame, returns: DataFrame, k: float = 1.5) -> DataFrame:
     """Per year present in both tables and funding type: returns in dollars over investment
     (NULL unless investment is positive), with ratios outside the type's fences masked."""
@@ -487,6 +528,31 @@ RETURN_RATIOS = _return_ratios_sql()
 YEARLY_RETURN_RATIOS_SQL = f"SELECT * FROM {RETURN_RATIOS}"
 
 
+def rising_return_types(ratios: DataFrame, types=MAIN_TYPES) -> DataFrame:
+    """Among the types whose masked ratio rises over the years, the one with the smallest
+    relative spread ('steadiest') and the one with the largest slope ('steepest'); ties go to
+    the first name. Types with fewer than three ratios have no slope and take no part."""
+    rising = series_stability(ratios.filter(F.col("funding_type").isin(types)), ["funding_type"], "year", "ratio",
+                              extra=[F.count("ratio").alias("points")]).filter(F.col("slope") > 0)
+    row = F.struct("funding_type", "points", F.col("mean").alias("mean_ratio"), "slope", "cv")
+    steadiest = F.min_by(row, F.struct(F.col("cv").isNull(), F.col("cv"), F.col("funding_type")))
+    steepest = F.min_by(row, F.struct(-F.col("slope"), F.col("funding_type")))
+    picks = rising.agg(F.array(F.struct(F.lit("steadiest").alias("pick"), steadiest.alias("r")),
+                               F.struct(F.lit("steepest").alias("pick"), steepest.alias("r"))).alias("p"))
+    return picks.select(F.inline("p")).filter(F.col("r").isNotNull()).select("pick", "r.*")
+
+
+RISING_RETURN_TYPES_SQL = f"""
+WITH s AS (SELECT funding_type, count(ratio)::BIGINT AS points, avg(ratio) AS mean_ratio,
+                  regr_slope(ratio, year::DOUBLE) AS slope,
+                  CASE WHEN avg(ratio) > 0 THEN stddev_samp(ratio) / avg(ratio) END AS cv
+           FROM {RETURN_RATIOS} WHERE funding_type IN ({", ".join(f"'{t}'" for t in MAIN_TYPES)})
+           GROUP BY 1 HAVING count(ratio) >= 3),
+r AS (SELECT * FROM s WHERE slope > 0)
+SELECT * FROM (SELECT 'steadiest' AS pick, * FROM r ORDER BY cv NULLS LAST, funding_type LIMIT 1)
+UNION ALL SELECT * FROM (SELECT 'steepest' AS pick, * FROM r ORDER BY slope DESC, funding_type LIMIT 1)"""
+
+
 def return_scorecard(ratios: DataFrame, min_coverage: float = 0.3, band: float = 0.01,
                      base: int = BASE_YEAR, target: int = TARGET_YEAR) -> DataFrame:
     """Per funding type from the masked ratios: level, stability (cv = std / mean, NULL for a
@@ -516,15 +582,19 @@ FROM s WHERE coverage > 0.3"""
 # --- runners over a data folder ----------------------------------------------------------
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean company rows, written once: the typical-company chain reads them several
-    times (market sizes, fences, the rows themselves)."""
-    return materialize(prepare_companies(load(spark, data_dir, "companies")), "companies_clean")
+    return prepare_companies(load(spark, data_dir, "companies"))
+
+
+def _written(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The named columns of the clean company rows, written once for an analysis that reads
+    them several times (market sizes, fences, the rows themselves)."""
+    return materialize(_prepared(spark, data_dir).select(*columns), "companies_clean")
 
 
 def _typical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical-company table, written once so that an analysis on top of it scans a
     narrow table instead of re-running the fences of every market."""
-    return materialize(typical_companies(_prepared(spark, data_dir)), "typical_companies")
+    return materialize(typical_companies(_written(spark, data_dir, *TYPICAL_INPUTS)), "typical_companies")
 
 
 def funding_prepare_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -535,20 +605,34 @@ def funding_prepare_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funding_typical_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_path(spark, "funding_typical")
-    return write_typical_companies(_prepared(spark, data_dir), f"{out}/typical_companies",
+    return write_typical_companies(_written(spark, data_dir, *TYPICAL_INPUTS), f"{out}/typical_companies",
                                    f"{out}/stage_report")
 
 
 def funding_cleaning_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_report(typical_stages(_prepared(spark, data_dir)))
+    return stage_report(typical_stages(_written(spark, data_dir, "market", "funding_total_usd", "mid_funding_at")))
 
 
 def funding_parsing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing_report(load(spark, data_dir, "companies"))
 
 
+def funding_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return date_ranges(load(spark, data_dir, "companies"))
+
+
+def funding_segment_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_year_totals(_typical(spark, data_dir))
+
+
+def funding_rising_return_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rising_return_types(yearly_return_ratios(_typical(spark, data_dir),
+                                                    load(spark, data_dir, "fund_returns")))
+
+
 def funding_duration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duration_groups(_prepared(spark, data_dir))
+    return duration_groups(_written(spark, data_dir, "funding_rounds", "first_funding_at", "last_funding_at",
+                                    "funding_total_usd"))
 
 
 def funding_market_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -556,11 +640,11 @@ def funding_market_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funding_outliers_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outliers_by_market(_prepared(spark, data_dir))
+    return outliers_by_market(_written(spark, data_dir, "market", "funding_total_usd"))
 
 
 def funding_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return iqr_summary(_prepared(spark, data_dir))
+    return iqr_summary(_written(spark, data_dir, "funding_total_usd"))
 
 
 def funding_year_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insightframe.functions import (
-    decimal_mean, int_divide, parse_date, parse_timestamp, pct_change,
+    decimal_mean, int_divide, normalize_text, parse_date, parse_timestamp, pct_change,
     safe_ratio, time_is_valid, year_month,
 )
 from insightframe.operators.quantiles import with_quantiles
@@ -178,6 +178,32 @@ FROM r WHERE buyers > 0"""
 
 # --- items -------------------------------------------------------------------------------
 
+def item_name_clashes(purchases: DataFrame, goods: DataFrame, supplement: DataFrame) -> DataFrame:
+    """Catalogue entries whose names are equal apart from letter case and outer white space,
+    in one catalogue table or across both, with the sales of each entry's code."""
+    entries = [t.select(F.lit(source).alias("source"), F.col("item_code").cast("bigint").alias("item_code"),
+                        "game_items", normalize_text("game_items", collapse=False).alias("name_key"))
+               for source, t in (("goods", goods), ("goods_supplement", supplement))]
+    same_name = Window.partitionBy("name_key")
+    clashes = entries[0].unionByName(entries[1]) \
+        .withColumn("entries", F.count(F.lit(1)).over(same_name)).filter(F.col("entries") >= 2)
+    sales = unique_purchases(purchases).groupBy(F.col("item_code").cast("bigint").alias("item_code")) \
+        .agg(F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("total_amount"))
+    return clashes.join(sales, "item_code", "left").fillna(0, ["sales", "total_amount"]) \
+        .select("source", "item_code", "game_items", "name_key", "entries", "sales", "total_amount")
+
+
+ITEM_NAME_CLASHES_SQL = rf"""
+WITH c AS (SELECT *, lower(regexp_replace(game_items, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')) AS name_key
+           FROM (SELECT 'goods' AS source, item_code::BIGINT AS item_code, game_items FROM goods
+                 UNION ALL SELECT 'goods_supplement', item_code, game_items FROM goods_supplement)),
+k AS (SELECT *, count(*) OVER (PARTITION BY name_key) AS entries FROM c),
+s AS (SELECT item_code, count(*) AS sales, sum(amount) AS total FROM {DEDUPED_PURCHASES} GROUP BY 1)
+SELECT source, k.item_code, game_items, name_key, entries::BIGINT AS entries, coalesce(sales, 0)::BIGINT AS sales,
+       coalesce(total, 0.0) AS total_amount
+FROM k LEFT JOIN s USING (item_code) WHERE entries >= 2"""
+
+
 def item_sales_share(purchases: DataFrame, goods: DataFrame) -> DataFrame:
     """Sales per catalogue item and their share of all sales. The denominator counts sales
     of codes missing from the catalogue too, so shares may sum to less than 1."""
@@ -443,6 +469,11 @@ def game_item_buyer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_buyer_reach(load(spark, data_dir, "purchases"), load(spark, data_dir, "goods"))
 
 
+def game_item_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return item_name_clashes(load(spark, data_dir, "purchases"), load(spark, data_dir, "goods"),
+                             load(spark, data_dir, "goods_supplement"))
+
+
 def game_item_approx_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_approx_buyers(load(spark, data_dir, "purchases"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from insightframe.functions import (
     add_days, decimal_mean, month_name_of_number, safe_ratio, two_digit_month,
-    weekday_name,
+    weekday_name, weekday_number,
 )
 from insightframe.operators.quality import rule_counts
 from insightframe.operators.outliers import percentile_trim
@@ -155,6 +155,40 @@ SELECT measure, m AS month_num, monthname(make_date(2000, m, 1)) AS month_name,
 FROM l"""
 
 
+def weekday_activity(flats: DataFrame, listings: DataFrame) -> DataFrame:
+    """Trimmed town listings published and taken down on each weekday, Monday first, with
+    their shares of the week; a listing still online has no removal day."""
+    town = trimmed_flats(flats).filter(F.col("type") == TOWN).select("id")
+    j = listings.join(town, "id", "left_semi")
+    days = F.array(F.struct(weekday_number("first_day_exposition").alias("weekday_num"), F.lit(1).alias("published"),
+                            F.lit(0).alias("removed")),
+                   F.struct(weekday_number(add_days("first_day_exposition", "days_exposition")).alias("weekday_num"),
+                            F.lit(0).alias("published"), F.lit(1).alias("removed")))
+    counts = j.select(F.explode(days).alias("d")).select("d.*").groupBy("weekday_num") \
+        .agg(F.sum("published").alias("published"), F.sum("removed").alias("removed"))
+    week = flats.sparkSession.range(1, 8).select(F.col("id").cast("int").alias("weekday_num"))
+    out = week.join(counts, "weekday_num", "left").fillna(0, ["published", "removed"])
+    all_days = Window.partitionBy()                                    # seven rows
+    return out.select(
+        "weekday_num", weekday_name(F.make_date(F.lit(2024), F.lit(1), F.col("weekday_num"))).alias("weekday"),
+        "published", "removed",
+        safe_ratio(F.col("published"), F.sum("published").over(all_days)).alias("published_share"),
+        safe_ratio(F.col("removed"), F.sum("removed").over(all_days)).alias("removed_share")).orderBy("weekday_num")
+
+
+WEEKDAY_ACTIVITY_SQL = f"""
+WITH j AS (SELECT * FROM listings WHERE id IN (
+             SELECT id FROM flats WHERE type = '{TOWN}' AND id IN {TRIMMED_FLAT_IDS})),
+d AS (SELECT isodow(first_day_exposition) AS d, 1 AS p, 0 AS r FROM j
+      UNION ALL SELECT isodow(first_day_exposition + days_exposition * INTERVAL 1 DAY), 0, 1
+      FROM j WHERE days_exposition IS NOT NULL),
+c AS (SELECT w.range::INT AS weekday_num, coalesce(sum(p), 0)::BIGINT AS published,
+             coalesce(sum(r), 0)::BIGINT AS removed FROM range(1, 8) w LEFT JOIN d ON d.d = w.range GROUP BY 1)
+SELECT weekday_num, dayname(make_date(2024, 1, weekday_num)) AS weekday, published, removed,
+       published / nullif(sum(published) OVER (), 0) AS published_share,
+       removed / nullif(sum(removed) OVER (), 0) AS removed_share FROM c"""
+
+
 def price_by_rooms_rank(flats: DataFrame, listings: DataFrame) -> DataFrame:
     """Within each city, room counts ranked by the mean unit price of their trimmed listings."""
     j = listed_flats(trimmed_flats(flats).filter(F.col("rooms").isNotNull()), listings)
@@ -344,5 +378,9 @@ def realty_price_by_rooms_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_by_rooms_rank(*_tables(spark, data_dir))
 
 
+def realty_weekday_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekday_activity(*_tables(spark, data_dir))
+
+
 def listing_unit_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return unit_price_trend(*_tables(spark, data_dir))

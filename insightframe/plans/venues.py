@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from insightframe.functions import contains_all, null_flag, round_half_even, safe_ratio
 from insightframe.operators.compare import one_vs_rest, segment_mix
-from insightframe.operators.quality import duplicate_verdicts, null_rate_by_group, rule_counts
+from insightframe.operators.quality import duplicate_rows, duplicate_verdicts, null_rate_by_group, rule_counts
 from insightframe.operators.quantiles import exact_quantiles, with_quantiles
 from insightframe.operators.stats import linear_trend, pearson_pairs
 from insightframe.sources.tables import load
@@ -78,6 +78,18 @@ SELECT {_norm_sql('name')} AS norm_name, {_norm_sql('address')} AS norm_address,
             THEN 'true_duplicate' ELSE 'different' END AS verdict
 FROM venues GROUP BY 1, 2 HAVING count(*) >= 2"""
 
+REVIEW_COLUMNS = ["id", "name", "address", "district", "category", "rating", "middle_avg_bill"]
+
+
+def duplicate_venue_rows(venues: DataFrame) -> DataFrame:
+    """The venues behind each group of the duplicate audit, as stored, for a review by eye."""
+    return duplicate_rows(venues.select(*REVIEW_COLUMNS), ["name", "address"])
+
+
+DUPLICATE_ROWS_SQL = f"""
+SELECT {_norm_sql('name')} AS norm_name, {_norm_sql('address')} AS norm_address, {", ".join(REVIEW_COLUMNS)}
+FROM venues QUALIFY count(*) OVER (PARTITION BY {_norm_sql('name')}, {_norm_sql('address')}) >= 2"""
+
 
 def null_rate_by_category(venues: DataFrame, cols=MISSINGNESS_COLUMNS) -> DataFrame:
     """Per category and column: venues, missing values and their percentage, worst first."""
@@ -451,6 +463,10 @@ def venues_category_mix_central(spark: SparkSession, data_dir: str) -> DataFrame
     return category_mix(_venues(spark, data_dir))
 
 
+def venues_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return duplicate_venue_rows(_venues(spark, data_dir))
+
+
 def venues_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_matrix(_venues(spark, data_dir))
 

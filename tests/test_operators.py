@@ -205,8 +205,7 @@ def test_phik_is_zero_for_independence_and_grows_with_dependence(spark):
     assert m[("x", "z")] < 0.15 and m[("x", "x")] == 1.0
 
 
-@pytest.mark.parametrize("limit", [0, 10_000_000])
-def test_exact_quantiles_match_brute_force_on_both_plans(spark, limit):
+def test_exact_quantiles_match_brute_force(spark):
     from insightframe.operators.quantiles import exact_quantiles
 
     rng = np.random.default_rng(7)
@@ -220,8 +219,7 @@ def test_exact_quantiles_match_brute_force_on_both_plans(spark, limit):
         if x is not None:
             groups.setdefault(g, []).append(x)
     for discrete in (False, True):
-        got = {r.g: r for r in exact_quantiles(df, "x", qs, ["g"], discrete=discrete,
-                                               single_pass_limit=limit).collect()}
+        got = {r.g: r for r in exact_quantiles(df, "x", qs, ["g"], discrete=discrete).collect()}
         assert set(got) == set(groups)                      # an all-NULL group yields no row
         for g, xs in groups.items():
             a = np.sort(np.array(xs))
@@ -233,8 +231,7 @@ def test_exact_quantiles_match_brute_force_on_both_plans(spark, limit):
                 assert math.isclose(got[g][name], want, rel_tol=1e-12, abs_tol=1e-9), (g, name, discrete)
 
 
-@pytest.mark.parametrize("limit", [0, 10_000_000])
-def test_whole_table_quantiles_match_brute_force_on_both_plans(spark, limit):
+def test_whole_table_quantiles_match_brute_force(spark):
     from insightframe.operators.quantiles import whole_table_quantiles
 
     rng = np.random.default_rng(11)
@@ -243,11 +240,11 @@ def test_whole_table_quantiles_match_brute_force_on_both_plans(spark, limit):
     df = spark.createDataFrame(list(zip(xs, ys, [None] * len(xs))), "x double, y double, z double")
     spec = {"x": {"x_hi": 0.99}, "y": {"y_hi": 0.99, "y_lo": 0.01}, "z": {"z_mid": 0.5}}
     a, b = np.sort([x for x in xs if x is not None]), np.sort(ys)
-    disc = whole_table_quantiles(df, spec, discrete=True, single_pass_limit=limit)
+    disc = whole_table_quantiles(df, spec, discrete=True)
     assert disc["x_hi"] == a[math.ceil(0.99 * len(a)) - 1]
     assert disc["y_hi"] == b[math.ceil(0.99 * len(b)) - 1] and disc["y_lo"] == b[math.ceil(0.01 * len(b)) - 1]
     assert disc["z_mid"] is None                              # an all-NULL column has no quantile
-    cont = whole_table_quantiles(df, spec, single_pass_limit=limit)
+    cont = whole_table_quantiles(df, spec)
     assert math.isclose(cont["y_lo"], np.quantile(b, 0.01), rel_tol=1e-12)
 
 
@@ -418,14 +415,22 @@ def test_gap_summary_stitches_day_boundaries(spark):
     assert got == {1: (4, 4, 3), 2: (1, 0, 0)}
 
 
-@pytest.mark.parametrize("limit", [0, 10_000_000])
-def test_describe_is_the_same_on_both_quantile_plans(spark, limit):
+def test_summaries_carry_quantiles_of_each_group(spark):
     from insightframe.operators.quantiles import aggregate_with_quantiles
 
     rows = [("a", float(x)) for x in (1, 2, 2, 7, 10)] + [("b", None), ("c", 4.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     out = aggregate_with_quantiles(df, "v", [F.count("v").alias("n"), F.max("v").alias("mx")],
-                                   {"q1": 0.25, "med": 0.5}, ["g"], single_pass_limit=limit)
+                                   {"q1": 0.25, "med": 0.5}, ["g"])
     got = {r.g: (r.n, r.mx, r.q1, r.med) for r in out.collect()}
     assert got == {"a": (5, 10.0, 2.0, 2.0), "b": (0, None, None, None), "c": (1, 4.0, 4.0, 4.0)}
     assert out.columns == ["g", "n", "mx", "q1", "med"]
+
+
+def test_outlier_scan_finds_numeric_columns_by_type(spark):
+    from insightframe.plans.profiling import outlier_scan
+
+    rows = [(i, float(v), None, "9") for i, v in enumerate([1, 2, 3, 4, 100])] + [(9, float("nan"), None, "9")]
+    df = spark.createDataFrame(rows, "id int, v double, empty int, text string")
+    got = {r["column"]: tuple(r)[2:] for r in outlier_scan({"t": df}).collect()}
+    assert got == {"v": (5, 2.0, 4.0, 0, 1, 0.2), "empty": (0, None, None, 0, 0, None)}

@@ -19,6 +19,8 @@ from insightframe.llm.pieces import Words, load_tokenizer, packed, text_batches,
 from insightframe.session import work_dir
 
 LEXICON_WORDS = 50_000  # bounds what the driver compiles and every worker maps
+REMEMBERED_WORDS = 200_000  # words whose ids a worker keeps at hand
+MERGED_AT_ONCE = 10_000  # the tokenizer's results are far larger than the ids taken from them
 
 
 class Lexicon:
@@ -167,11 +169,13 @@ def encode(docs: DataFrame, definition: str, lexicon_file: str, id_column: str =
         def ids(words: list[bytes]) -> list[bytes]:
             found = {word: lexicon.find(word) for word in words}
             unseen = [word for word, x in found.items() if x is None]
-            merged = tokenizer.encode_batch_fast([word.decode() for word in unseen], add_special_tokens=False)
-            found.update((word, packed(x.ids)) for word, x in zip(unseen, merged, strict=True))
+            for start in range(0, len(unseen), MERGED_AT_ONCE):
+                part = unseen[start : start + MERGED_AT_ONCE]
+                merged = tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
+                found.update((word, packed(x.ids)) for word, x in zip(part, merged, strict=True))
             return list(found.values())
 
-        words = Words(ids)
+        words = Words(ids, REMEMBERED_WORDS)
         for batch in batches:
             texts = batch.column(1)
             encoded = [b""] * len(texts)
@@ -189,13 +193,14 @@ def decode(encoded: DataFrame, definition: str, ids_column: str = "ids") -> Data
     For tokenizers without a decoder of their own, which put a space between tokens. No ids
     (or NULL) give an empty text.
     """
+    tokenizer = load_tokenizer(definition)
+    tokens = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
+    del tokenizer  # workers need the tokens alone
 
     def run(batches):
         import numpy as np
         import pyarrow as pa
 
-        tokenizer = load_tokenizer(definition)
-        tokens = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
         for batch in batches:
             ids = batch.column(batch.schema.names.index(ids_column))
             texts = [" ".join(map(tokens.__getitem__, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in ids]

@@ -73,14 +73,15 @@ class Words(dict):
     ASCII white space.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable]):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable], most: int = MAX_PIECES):
         super().__init__()
         self.compute = compute
+        self.most = most  # words remembered at a time
 
     def of(self, texts: list[bytes]) -> list[Iterator]:
         split = [text.split() for text in texts]
         new = set().union(*split) - self.keys()
-        if len(self) + len(new) > MAX_PIECES:
+        if len(self) + len(new) > self.most:
             self.clear()
             new = set().union(*split)
         new = list(new)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from insightframe.llm.ordering import ranked
-from insightframe.llm.pieces import SpacedPieces, tokenizer_json
+from insightframe.llm.pieces import ByteLevelEncoder, tokenizer_json
 from insightframe.session import materialize
 
 CONTEXT = 2048
@@ -40,47 +40,33 @@ def token_pieces(
     Repeated rows are tokenised each for itself. Other columns are not read.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    # a worker process unpacks a broadcast once, so what one task puts there serves its later ones
-    known = docs.sparkSession.sparkContext.broadcast({})
 
     def run(batches):
         import zlib
-        from itertools import groupby
 
         import pyarrow as pa
 
-        encoder = SpacedPieces(definition, known.value)
+        encoder = ByteLevelEncoder(definition)
         end = end_id.to_bytes(4, "little")
-        schema = pa.schema([("row", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())])
+        schema = pa.schema([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())])
         for batch in batches:
-            texts = batch.column(1)
-            whole = ((row, 0, x.as_py()) for row, x in enumerate(texts))
-            for _, group in groupby(_sized(whole), key=lambda x: x[1]):
-                group = list(group)
-                out = []
-                for (row, _, _), ids in zip(group, encoder.encode([text for _, _, text in group]), strict=True):
-                    ids += end
-                    n = len(ids) // 4
-                    cuts = [0, *range(n % context or context, n + 1, context)] if n > context else [0, n]
-                    for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                        part = ids[4 * a : 4 * b]
-                        out.append((row, piece, a, b - a, zlib.crc32(part), part if keep_ids else None))
-                made = pa.table(list(map(list, zip(*out, strict=True))), schema=schema).combine_chunks()
-                table = made.drop_columns(["row"] if keep_ids else ["row", "ids"]).add_column(0, "id", batch.column(0).take(made["row"].combine_chunks()))
-                yield from table.to_batches()
+            row, out = [], []
+            for i, text in enumerate(batch.column(1)):
+                ids = encoder.encode(text.as_py()) + end
+                n = len(ids) // 4
+                cuts = [0, *range(n % context or context, n + 1, context)] if n > context else [0, n]
+                for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                    part = ids[4 * a : 4 * b]
+                    row.append(i)
+                    out.append((piece, a, b - a, zlib.crc32(part), part if keep_ids else None))
+            if out:
+                made = pa.table(list(map(list, zip(*out, strict=True))), schema=schema).add_column(0, "id", batch.column(0).take(pa.array(row)))
+                yield from (made if keep_ids else made.drop_columns(["ids"])).to_batches()
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {kind}, {PIECE}" + ", ids binary" * keep_ids).withColumnRenamed("id", id_column)
 
 
-def _sized(rows, max_chars: int = 1 << 20):
-    """Numbers consecutive rows so that those with one number hold about ``max_chars`` together."""
-    size = 0
-    for row, _, text in rows:
-        yield row, size // max_chars, text
-        size += len(text)
-
-
 def best_fit(counts: dict[int, int], context: int) -> list[tuple[int, int, int, int, int]]:
     """Places ``counts[length]`` pieces of each length, longest first, into as few sequences as
     best fit needs.

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 MAX_PIECES = 1_000_000  # distinct pieces a worker remembers; beyond, it starts afresh
@@ -89,38 +88,34 @@ class Words(dict):
         return [map(self.__getitem__, words) for words in split]
 
 
-class SpacedPieces:
-    """Ids of whole texts for byte-level tokenizers, which keep white space.
+class ByteLevelEncoder:
+    """Ids of whole texts for byte-level tokenizers whose merges are numbered in their order.
 
-    Their tokens never span the place before a single space that a visible character follows,
-    so texts are cut there. Texts that hold a special token's string are encoded whole. ``ids`` keeps
-    what each piece gave and may be shared by encoders of one tokenizer.
+    Such a vocabulary gives the same ids in tiktoken, which merges several times as fast. Texts that
+    hold a special token's string, or a run of white space too long for its pattern, go to
+    the tokenizer itself.
     """
 
-    def __init__(self, definition: str, ids: dict[str, bytes] | None = None):
+    #: how byte-level tokenizers split a text before merging
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    LONG_RUN = 10_000
+
+    def __init__(self, definition: str):
+        import tiktoken
+
         self.tokenizer = load_tokenizer(definition)
-        self.ids = {} if ids is None else ids
-        special = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(special) or "(?!)")
-        self.odd_space = re.compile(r" (?=\s|\Z)")
-        self.cut = re.compile(r"(?= \S)")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self._split(text) for text in texts]
-        new = set().union(*split) - self.ids.keys()
-        if len(self.ids) + len(new) > MAX_PIECES:
-            self.ids.clear()
-            new = set().union(*split)
-        stops = {piece for piece in new if piece[-1:] in (",", ".") and "A" <= piece[-2:-1] <= "z" and piece[-2].isalpha()}
-        alone = list((new - stops) | ({piece[:-1] for piece in stops} | {",", "."}) - self.ids.keys())
-        encoded = self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)
-        self.ids.update((piece, array("I", x.ids).tobytes()) for piece, x in zip(alone, encoded, strict=True))
-        self.ids.update((piece, self.ids[piece[:-1]] + self.ids[piece[-1]]) for piece in stops)  # a stop is a token of its own
-        return [b"".join(map(self.ids.__getitem__, pieces)) for pieces in split]
-
-    def _split(self, text: str) -> list[str]:
-        if self.special.search(text):
-            return [text]
-        if self.odd_space.search(text):
-            return self.cut.split(text)
-        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else self.cut.split(text)
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        # the vocabulary writes visible Latin-1 bytes as themselves and the others as the characters from 256 on
+        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        hidden = [byte for byte in range(256) if byte not in visible]
+        byte_of = {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if token not in self.special}
+        self.merger = tiktoken.Encoding("byte level", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.long_run = re.compile(r"\s{%d}" % self.LONG_RUN)
+
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers."""
+        if any(x in text for x in self.special) or (len(text) >= self.LONG_RUN and self.long_run.search(text)):
+            return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return packed(self.merger.encode_ordinary(text))

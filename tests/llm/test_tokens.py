@@ -6,7 +6,7 @@ import pytest
 from odd_rows import ODD_TEXTS
 
 from insightframe.llm import bpe_lexicon
-from insightframe.llm.pieces import SpacedPieces, load_tokenizer, packed, tokenizer_json
+from insightframe.llm.pieces import ByteLevelEncoder, load_tokenizer, packed, tokenizer_json
 from insightframe.llm.token_counts import token_counts
 
 
@@ -45,12 +45,14 @@ def test_lexicon_finds_exactly_its_words():
     assert len(lexicon.first) - 1 < sum(len(w) for w in words)  # "tap(s)" and "top(s)" share their ends
 
 
-def test_spaced_pieces_equal_the_tokenizer():
+def test_byte_level_encoder_equals_the_tokenizer():
     definition = tokenizer_json("byte_bpe_50k.json")
     tokenizer = load_tokenizer(definition)
-    texts = [text or "" for text in ODD_TEXTS]
-    for text, ids in zip(texts, SpacedPieces(definition).encode(texts), strict=True):
-        assert ids == packed(tokenizer.encode(text, add_special_tokens=False).ids), text[:40]
+    encoder = ByteLevelEncoder(definition)
+    runs = ["a" + " " * 50_000 + "b", "\n" * 2_000_000, "a<|endoftext|> b"]
+    every_kind = ["".join(map(chr, range(first, first + 1000))) for first in range(0, 0xD000, 1000)]
+    for text in [*(text or "" for text in ODD_TEXTS), *runs, *every_kind]:
+        assert encoder.encode(text) == packed(tokenizer.encode(text, add_special_tokens=False).ids), text[:40]
 
 
 def test_empty_table(spark, odd_docs, words_json):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +21,20 @@ from insightframe.session import work_dir
 
 LEXICON_WORDS = 50_000  # bounds what the driver compiles and every worker maps
 REMEMBERED_WORDS = 200_000  # words whose ids a worker keeps at hand
+ROWS_AT_ONCE = 1_000  # texts whose ids and decoded forms a worker holds at a time
 MERGED_AT_ONCE = 10_000  # the tokenizer's results are far larger than the ids taken from them
 
 
 class Lexicon:
     """A minimal acyclic automaton over bytes in flat arrays.
 
-    State ``s`` has the arcs ``first[s]`` to ``first[s + 1]``, sorted by ``label``. ``skip`` holds
-    how many words come before those behind an arc, so the sum along a path is the word's
-    rank, and ``ids[start[rank]:start[rank + 1]]`` are its token ids.
+    ``arcs`` holds ``256 * state + byte`` of every arc in order, ``target`` the state it leads to;
+    the last state is the root. ``skip`` holds how many words come before those behind an arc,
+    so the sum along a path is the word's rank, and ``ids[start[rank]:start[rank + 1]]`` are its
+    token ids.
     """
 
-    FIELDS = ("first", "label", "target", "skip", "final", "start", "ids")
+    FIELDS = ("arcs", "target", "skip", "final", "start", "ids")
 
     def __init__(self, arrays: dict):
         for name in self.FIELDS:
@@ -69,21 +72,19 @@ class Lexicon:
             path[-1][0].append((latest[i - 1], target))
         freeze(path[0])
 
-        first, label, target, skip, final = [0], [], [], [], []
-        for is_final, arcs in frozen:  # in the order of their numbers; the root is last
+        arcs, target, skip, final = [], [], [], []
+        for state, (is_final, leaving) in enumerate(frozen):  # in the order of their numbers
             before = int(is_final)
-            for byte, to in arcs:
-                label.append(byte)
+            for byte, to in leaving:
+                arcs.append(256 * state + byte)
                 target.append(to)
                 skip.append(before)
                 before += below[to]
-            first.append(len(label))
             final.append(is_final)
         lengths = [len(words[word]) for word in order]
         return cls(
             {
-                "first": np.array(first, np.int32),
-                "label": np.array(label, np.uint8),
+                "arcs": np.array(arcs, "<u4"),
                 "target": np.array(target, np.int32),
                 "skip": np.array(skip, np.int32),
                 "final": np.array(final, np.bool_),
@@ -110,23 +111,35 @@ class Lexicon:
         parts = np.split(flat, [len(cls.FIELDS), *ends[:-1]])[1:]
         return cls(dict(zip(cls.FIELDS, parts, strict=True)))
 
-    def find(self, word: bytes) -> bytes | None:
-        """The word's ids as little-endian unsigned 32-bit integers, or None if it isn't held."""
-        state, rank = len(self.first) - 2, 0
-        labels, first = memoryview(self.label), memoryview(self.first)
-        for byte in word:
-            low, high = first[state], first[state + 1]
-            while low < high:
-                middle = (low + high) // 2
-                if labels[middle] < byte:
-                    low = middle + 1
-                else:
-                    high = middle
-            if low == first[state + 1] or labels[low] != byte:
-                return None
-            rank += int(self.skip[low])
-            state = int(self.target[low])
-        return self.ids[self.start[rank] : self.start[rank + 1]].tobytes() if self.final[state] else None
+    def find(self, words: list[bytes]) -> list[bytes | None]:
+        """Each word's ids as little-endian unsigned 32-bit integers, or None if it isn't held.
+
+        All words walk the automaton together, a byte a step; most unknown ones leave it early."""
+        import numpy as np
+
+        text = np.frombuffer(b"".join(words), np.uint8)
+        length = np.fromiter(map(len, words), np.int64, len(words))
+        begin = np.cumsum(length) - length
+        state = np.full(len(words), len(self.final) - 1)
+        rank = np.zeros(len(words), np.int64)
+        held = np.zeros(len(words), np.bool_)
+        walking, step = np.arange(len(words)), 0
+        while len(walking):
+            ended = length[walking] == step
+            held[walking[ended]] = self.final[state[walking[ended]]] != 0
+            walking = walking[~ended]
+            wanted = (state[walking] * 256 + text[begin[walking] + step]).astype(self.arcs.dtype)
+            arc = np.searchsorted(self.arcs, wanted)
+            fits = arc < len(self.arcs)
+            fits[fits] = self.arcs[arc[fits]] == wanted[fits]
+            walking, arc = walking[fits], arc[fits]
+            state[walking] = self.target[arc]
+            rank[walking] += self.skip[arc]
+            step += 1
+        ids = [None] * len(words)
+        for row in np.flatnonzero(held).tolist():
+            ids[row] = self.ids[self.start[rank[row]] : self.start[rank[row] + 1]].tobytes()
+        return ids
 
 
 def build_lexicon(docs: DataFrame, definition: str, text_column: str = "text", size: int = LEXICON_WORDS) -> Lexicon:
@@ -150,15 +163,7 @@ def share_lexicon(spark: SparkSession, lexicon: Lexicon) -> str:
     return name
 
 
-def encode(docs: DataFrame, definition: str, lexicon_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row a row of ``docs``: the id and ``ids``, the whole text's token ids as little-endian
-    unsigned 32-bit integers.
-
-    ``definition`` is the JSON of a tokenizer that drops white space. NULL and empty texts give
-    no ids. Repeated rows and ids stay repeated. Other columns are not read.
-    """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
-
+def _encoder(definition: str, lexicon_file: str) -> Callable:
     def run(batches):
         import pyarrow as pa
         from pyspark import SparkFiles
@@ -167,32 +172,29 @@ def encode(docs: DataFrame, definition: str, lexicon_file: str, id_column: str =
         lexicon = Lexicon.map(SparkFiles.get(lexicon_file))
 
         def ids(words: list[bytes]) -> list[bytes]:
-            found = {word: lexicon.find(word) for word in words}
-            unseen = [word for word, x in found.items() if x is None]
+            found = lexicon.find(words)
+            unseen = [i for i, x in enumerate(found) if x is None]
             for start in range(0, len(unseen), MERGED_AT_ONCE):
                 part = unseen[start : start + MERGED_AT_ONCE]
-                merged = tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-                found.update((word, packed(x.ids)) for word, x in zip(part, merged, strict=True))
-            return list(found.values())
+                merged = tokenizer.encode_batch_fast([words[i].decode() for i in part], add_special_tokens=False)
+                for i, x in zip(part, merged, strict=True):
+                    found[i] = packed(x.ids)
+            return found
 
         words = Words(ids, REMEMBERED_WORDS)
-        for batch in batches:
-            texts = batch.column(1)
-            encoded = [b""] * len(texts)
-            for part in text_batches(x.as_py() for x in texts):
-                for (row, _), found in zip(part, words.of([text for _, text in part]), strict=True):
-                    encoded[row] += b"".join(found)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(encoded, pa.binary())], names=["id", "ids"])
+        for whole in batches:
+            for first in range(0, len(whole), ROWS_AT_ONCE):
+                batch = whole.slice(first, ROWS_AT_ONCE)
+                encoded = [b""] * len(batch)
+                for part in text_batches(x.as_py() for x in batch.column(1)):
+                    for (row, _), found in zip(part, words.of([text for _, text in part]), strict=True):
+                        encoded[row] += b"".join(found)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(encoded, pa.binary())], names=["id", "ids"])
 
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids binary").withColumnRenamed("id", id_column)
+    return run
 
 
-def decode(encoded: DataFrame, definition: str, ids_column: str = "ids") -> DataFrame:
-    """Adds ``decoded``: the text that the tokenizer gives for the ids, special tokens included.
-
-    For tokenizers without a decoder of their own, which put a space between tokens. No ids
-    (or NULL) give an empty text.
-    """
+def _decoder(definition: str, ids_column: str) -> Callable:
     tokenizer = load_tokenizer(definition)
     tokens = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
     del tokenizer  # workers need the tokens alone
@@ -206,7 +208,37 @@ def decode(encoded: DataFrame, definition: str, ids_column: str = "ids") -> Data
             texts = [" ".join(map(tokens.__getitem__, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
+    return run
+
+
+def encode(
+    docs: DataFrame, definition: str, lexicon_file: str, id_column: str = "doc_id", text_column: str = "text", decoded: bool = False
+) -> DataFrame:
+    """One row a row of ``docs``: the id and ``ids``, the whole text's token ids as little-endian
+    unsigned 32-bit integers.
+
+    ``definition`` is the JSON of a tokenizer that drops white space. NULL and empty texts give
+    no ids. Repeated rows and ids stay repeated. Other columns are not read. With ``decoded``,
+    the same workers also add what ``decode`` gives, so that no second set of them is needed.
+    """
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, ids binary"
+    run = _encoder(definition, lexicon_file)
+    if decoded:
+        to_text = _decoder(definition, "ids")
+        made = rows.mapInArrow(lambda batches: to_text(run(batches)), f"{schema}, decoded string")
+    else:
+        made = rows.mapInArrow(run, schema)
+    return made.withColumnRenamed("id", id_column)
+
+
+def decode(encoded: DataFrame, definition: str, ids_column: str = "ids") -> DataFrame:
+    """Adds ``decoded``: the text that the tokenizer gives for the ids, special tokens included.
+
+    For tokenizers without a decoder of their own, which put a space between tokens. No ids
+    (or NULL) give an empty text.
+    """
+    return encoded.mapInArrow(_decoder(definition, ids_column), StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
 
 
 def document_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
@@ -214,7 +246,7 @@ def document_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str =
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     definition = tokenizer_json(tokenizer)
     lexicon = share_lexicon(spark, build_lexicon(docs, definition))
-    return decode(encode(docs, definition, lexicon), definition).select(
+    return encode(docs, definition, lexicon, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -28,6 +28,7 @@ def test_lexicon_ids_and_decoding_equal_the_tokenizer(spark, odd_docs, words_jso
     name = bpe_lexicon.share_lexicon(spark, bpe_lexicon.build_lexicon(odd_docs, words_json))
     encoded = bpe_lexicon.encode(odd_docs, words_json, name)
     got = {r.doc_id: r for r in bpe_lexicon.decode(encoded, words_json).collect()}
+    assert {r.doc_id: r for r in bpe_lexicon.encode(odd_docs, words_json, name, decoded=True).collect()} == got
     assert len(got) == len(ODD_TEXTS)
     for i, text in enumerate(ODD_TEXTS):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
@@ -38,11 +39,12 @@ def test_lexicon_ids_and_decoding_equal_the_tokenizer(spark, odd_docs, words_jso
 def test_lexicon_finds_exactly_its_words():
     words = {w.encode(): [n, n * n] for n, w in enumerate(["", "a", "ab", "tap", "taps", "top", "tops", "é"])}
     lexicon = bpe_lexicon.Lexicon.compile(words)
-    for word, ids in words.items():
-        assert lexicon.find(word) == packed(ids)
-    for word in (b"t", b"to", b"b", b"topsy", b"\xc3"):
-        assert lexicon.find(word) is None
-    assert len(lexicon.first) - 1 < sum(len(w) for w in words)  # "tap(s)" and "top(s)" share their ends
+    assert lexicon.find(list(words)) == [packed(ids) for ids in words.values()]
+    unknown = [b"t", b"to", b"b", b"topsy", b"\xc3", b"\xff"]
+    assert lexicon.find(unknown) == [None] * len(unknown)
+    assert lexicon.find([]) == []
+    assert bpe_lexicon.Lexicon.compile({}).find([b"a", b""]) == [None, None]
+    assert len(lexicon.final) < sum(len(w) for w in words)  # "tap(s)" and "top(s)" share their ends
 
 
 def test_byte_level_encoder_equals_the_tokenizer():

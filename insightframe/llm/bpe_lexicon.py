@@ -20,7 +20,7 @@ from insightframe.llm.pieces import Words, load_tokenizer, packed, text_batches,
 from insightframe.session import work_dir
 
 LEXICON_WORDS = 50_000  # bounds what the driver compiles and every worker maps
-REMEMBERED_WORDS = 200_000  # words whose ids a worker keeps at hand
+REMEMBERED_WORDS = 600_000  # words whose ids a worker keeps at hand
 ROWS_AT_ONCE = 1_000  # texts whose ids and decoded forms a worker holds at a time
 MERGED_AT_ONCE = 10_000  # the tokenizer's results are far larger than the ids taken from them
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from insightframe.llm.pieces import Words, load_tokenizer, packed, text_batches, tokenizer_json
 from insightframe.session import work_dir
 
-LEXICON_WORDS = 50_000  # bounds what the driver compiles and every worker maps
+LEXICON_BYTES = 2_000_000  # bounds what the driver compiles and every worker maps
 REMEMBERED_WORDS = 600_000  # words whose ids a worker keeps at hand
 ROWS_AT_ONCE = 1_000  # texts whose ids and decoded forms a worker holds at a time
 MERGED_AT_ONCE = 10_000  # the tokenizer's results are far larger than the ids taken from them
@@ -142,11 +142,17 @@ class Lexicon:
         return ids
 
 
-def build_lexicon(docs: DataFrame, definition: str, text_column: str = "text", size: int = LEXICON_WORDS) -> Lexicon:
-    """Compiles the ``size`` most frequent words of all texts with their token ids."""
+def build_lexicon(docs: DataFrame, definition: str, text_column: str = "text", size: int = LEXICON_BYTES) -> Lexicon:
+    """Compiles the frequent words of all texts with their token ids.
+
+    A word is frequent if it comes twice or more, and at least once in every ``size`` bytes of
+    text on average. So all frequent words together have at most ``size`` bytes, however
+    large the corpus is.
+    """
+    total = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     words = docs.select(F.explode(F.split(F.col(text_column), r"[ \t-\r]+")).alias("word")).where("word != ''")
-    top = words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(size)
-    frequent = [row.word for row in top.select("word").collect()]
+    counts = words.groupBy("word").count().where((F.col("count") > 1) & (F.col("count") * size >= total))
+    frequent = [row.word for row in counts.select("word").collect()]
     encoded = load_tokenizer(definition).encode_batch_fast(frequent, add_special_tokens=False)
     return Lexicon.compile({word.encode(): x.ids for word, x in zip(frequent, encoded, strict=True)})
 

@@ -2,8 +2,7 @@
 
 The frequent words of the corpus are compiled, with their ids, into a minimal acyclic
 automaton whose states share prefixes and suffixes. Workers map its file into memory and
-look words up there; words it lacks are merged by the tokenizer itself, so the ids are
-exactly the tokenizer's.
+look words up there; words it lacks are merged one by one, with exactly the tokenizer's ids.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from insightframe.llm.pieces import Words, load_tokenizer, packed, text_batches, tokenizer_json
+from insightframe.llm.pieces import WordEncoder, Words, load_tokenizer, text_batches, tokenizer_json
 from insightframe.session import work_dir
 
 LEXICON_BYTES = 2_000_000  # bounds what the driver compiles and every worker maps
@@ -174,7 +173,7 @@ def _encoder(definition: str, lexicon_file: str) -> Callable:
         import pyarrow as pa
         from pyspark import SparkFiles
 
-        tokenizer = load_tokenizer(definition)
+        merger = WordEncoder(definition)
         lexicon = Lexicon.map(SparkFiles.get(lexicon_file))
 
         def ids(words: list[bytes]) -> list[bytes]:
@@ -182,9 +181,8 @@ def _encoder(definition: str, lexicon_file: str) -> Callable:
             unseen = [i for i, x in enumerate(found) if x is None]
             for start in range(0, len(unseen), MERGED_AT_ONCE):
                 part = unseen[start : start + MERGED_AT_ONCE]
-                merged = tokenizer.encode_batch_fast([words[i].decode() for i in part], add_special_tokens=False)
-                for i, x in zip(part, merged, strict=True):
-                    found[i] = packed(x.ids)
+                for i, x in zip(part, merger.encode([words[i].decode() for i in part]), strict=True):
+                    found[i] = x
             return found
 
         words = Words(ids, REMEMBERED_WORDS)

@@ -88,6 +88,14 @@ class Words(dict):
         return [map(self.__getitem__, words) for words in split]
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The bytes that a byte-level vocabulary's characters stand for: it writes visible Latin-1 bytes as
+    themselves and the others as the characters from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+
+
 class ByteLevelEncoder:
     """Ids of whole texts for byte-level tokenizers whose merges are numbered in their order.
 
@@ -105,10 +113,7 @@ class ByteLevelEncoder:
 
         self.tokenizer = load_tokenizer(definition)
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
-        # the vocabulary writes visible Latin-1 bytes as themselves and the others as the characters from 256 on
-        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        hidden = [byte for byte in range(256) if byte not in visible]
-        byte_of = {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+        byte_of = byte_alphabet()
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if token not in self.special}
         self.merger = tiktoken.Encoding("byte level", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -119,3 +124,46 @@ class ByteLevelEncoder:
         if any(x in text for x in self.special) or (len(text) >= self.LONG_RUN and self.long_run.search(text)):
             return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return packed(self.merger.encode_ordinary(text))
+
+
+class WordEncoder:
+    """Ids of single words for lower-casing byte-level tokenizers that mark the ends of words.
+
+    Printable ASCII words are merged by tiktoken, several times as fast, with a zero byte as the
+    mark: its merges with single bytes have the lowest ranks, so they come first. Other words, and
+    those that hold a special token's string, go to the tokenizer itself.
+    """
+
+    #: how the tokenizer splits a lower-case ASCII word before merging
+    PATTERN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+    END = "</w>"
+
+    def __init__(self, definition: str):
+        import tiktoken
+
+        self.tokenizer = load_tokenizer(definition)
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        byte_of = byte_alphabet()
+        ranks = {}
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            if token not in self.special:
+                ends = token.endswith(self.END)
+                ranks[bytes(map(byte_of.__getitem__, token.removesuffix(self.END))) + b"\0" * ends] = i
+        self.line_end = ranks[b"\n"]  # no word holds one, so it can part them
+        self.merger = tiktoken.Encoding("word ends", pat_str=r"[^\x00\n]+\x00|\n", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Each word's ids as little-endian unsigned 32-bit integers."""
+        import numpy as np
+
+        together = "\n".join(words)
+        special = [x for x in self.special if x in together]
+        plain = [w.isascii() and w.isprintable() and not (special and any(x in w for x in special)) for w in words]
+        lines = "\n".join(w for w, p in zip(words, plain, strict=True) if p).lower()
+        ids = np.array(self.merger.encode_ordinary(self.PATTERN.sub("\\g<0>\0", lines)), "<u4")
+        ends = 4 * np.flatnonzero(ids == self.line_end)
+        flat = ids.tobytes()
+        merged = iter([flat[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(flat)], strict=True)])
+        others = [w for w, p in zip(words, plain, strict=True) if not p]
+        rest = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [next(merged) if p else packed(next(rest).ids) for p in plain]

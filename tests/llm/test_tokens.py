@@ -6,7 +6,7 @@ import pytest
 from odd_rows import ODD_TEXTS
 
 from insightframe.llm import bpe_lexicon
-from insightframe.llm.pieces import ByteLevelEncoder, load_tokenizer, packed, tokenizer_json
+from insightframe.llm.pieces import ByteLevelEncoder, WordEncoder, load_tokenizer, packed, tokenizer_json
 from insightframe.llm.token_counts import token_counts
 
 
@@ -57,5 +57,16 @@ def test_byte_level_encoder_equals_the_tokenizer():
         assert encoder.encode(text) == packed(tokenizer.encode(text, add_special_tokens=False).ids), text[:40]
 
 
+def test_word_encoder_equals_the_tokenizer(words_json):
+    tokenizer = load_tokenizer(words_json)
+    known = [token.removesuffix("</w>") for token in tokenizer.get_vocab()]
+    odd = ["it's", "'S", "we'LL've", "a1b22", "x\0y", "\x1c", "</w>", "<|endoftext|>a", "É", "ΑΣ", "...'t", "A" * 5000]
+    words = [*odd, *known, *(a + b for a, b in zip(known, reversed(known), strict=True))]
+    words = [word for word in words if word and not set(word) & set(" \n\t")]
+    expected = [packed(x.ids) for x in tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert WordEncoder(words_json).encode(words) == expected
+    assert WordEncoder(words_json).encode(["é"]) == [packed(tokenizer.encode("é", add_special_tokens=False).ids)]
+
+
 def test_empty_table(spark, odd_docs, words_json):
     assert token_counts(odd_docs.limit(0), words_json).collect() == []

@@ -223,9 +223,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near duplicates of a smaller id, with all their columns."""
-    dropped = materialize(near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct(), "near_duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, that with the smallest id, with all its columns.
+
+    Rows are told apart by a number of their own, so ids may repeat or be NULL: of a row that is
+    there twice one stays, and different texts under one id are judged each for itself. A row
+    without an id only stays if no other of its group has one."""
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    numbered = materialize(numbered, "numbered_documents")
+    groups = near_duplicate_groups(numbered.select("row", "doc.text"), "row").select("row", "component_id")
+    members = materialize(groups.join(numbered.select("row", "doc.doc_id"), "row"), "group_members")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", "row"))
+    kept = members.groupBy("component_id").agg(smallest.alias("smallest")).select("smallest.row")
+    dropped = materialize(members.join(kept, "row", "left_anti").select("row"), "near_duplicates")
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,16 @@ def test_rows_without_id_and_empty_table(spark, odd_docs):
     assert near_duplicates.near_duplicate_groups(odd_docs.limit(0)).collect() == []
 
 
+def test_one_row_of_each_group_stays(spark):
+    words = [f"w{i}" for i in range(200)]
+    text = lambda start: " ".join(words[start : start + 40])
+    rows = [(1, text(0), "x"), (1, text(0), "x"), (None, text(50), "y"), (None, text(50), "y"), (2, text(100), "z"), (3, text(100), "z"), (3, text(150), "z"), (None, text(0), "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string").repartition(3)
+    got = near_duplicates.keep_one_of_each(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [rows[0], rows[2], rows[4], rows[6]]))
+
+
 def test_signatures_estimate_the_similarity():
     elements = mix(np.arange(400, dtype=np.uint64))
     found = signatures([elements, elements[:300], elements[:0], elements[:2]], 128)

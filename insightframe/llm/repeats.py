@@ -197,14 +197,25 @@ def _scan(batches):
         yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*part, strict=True)], names=["row", "start", "end"])
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+def _whole_characters(text: bytes, gone):
+    """``gone`` (a flag for each byte of a UTF-8 text) with all bytes of the characters it touches."""
+    import numpy as np
+
+    starts = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
+    return np.repeat(np.logical_or.reduceat(gone, starts), np.diff(starts, append=len(text)))
+
+
+def remove_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carry: tuple[str, ...] = (), whole_characters: bool = False
+) -> DataFrame:
     """Removes every byte that lies in a 200-byte string which also starts anywhere else.
 
     One row a row of ``docs``: the id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     ``kept_bytes``, and the columns named in ``carry`` as they are in the struct ``carried``. Repeats
     are judged on the input: all occurrences go, also those in one text and overlapping ones,
     but no string spans two texts. NULL counts as an empty text. Rows that repeat whole are copies
-    of each other; ids may repeat or be NULL. Other columns are not read.
+    of each other; ids may repeat or be NULL. With ``whole_characters``, which needs valid UTF-8, the
+    rest of a character that a cut would split goes too. Other columns are not read.
     """
     text = F.coalesce(text_column, F.lit("")).cast("binary")
     carried = F.struct(F.col(id_column).alias("_id"), *carry).alias("carried")
@@ -224,6 +235,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         steps[span["start"]] += 1
                         steps[span["end"]] -= 1
                     gone = np.cumsum(steps[:-1]) > 0
+                    if whole_characters and gone.any():
+                        gone = _whole_characters(text, gone)
                     runs = int((np.diff(gone, prepend=False) & gone).sum()) if len(gone) else 0
                     kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if runs else text
                     out.append((len(text), len(text) - len(kept), runs, kept))
@@ -240,10 +253,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` counted anew.
 
-    Where a cut splits a character, its remaining bytes go too. NULL texts become empty."""
+    Where a cut splits a character, its remaining bytes go too; texts without a cut stay as they are.
+    NULL texts become empty, and bytes that are no UTF-8 become U+FFFD."""
     others = tuple(name for name in docs.columns if name not in ("text", "n_chars"))
-    removed = remove_repeats(docs, carry=others)
-    texts = removed.withColumn("text", F.regexp_replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "\ufffd", ""))
+    removed = remove_repeats(docs.withColumn("text", F.make_valid_utf8("text")), carry=others, whole_characters=True)
+    texts = removed.withColumn("text", F.col("kept_bytes").cast("string"))
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return texts.select(*(new.get(name, F.col("carried")[name]).alias(name) for name in docs.columns))
 

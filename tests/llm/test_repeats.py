@@ -61,6 +61,21 @@ def test_texts_without_repeats(spark):
     assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(map(str, ((i, t, len(t), x) for i, t, _, x in wanted)))
 
 
+def test_replacement_characters_of_the_input_stay(spark):
+    passage = "".join(random.Random(9).choices("abcdefgh", k=300))
+    rows = [(1, "caf\ufffd au lait"), (2, f"\ufffdone é{passage}"), (3, f"two \ufffd{passage}")]  # made-up scraping damage
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in repeats.without_repeats(docs).collect()}
+    assert got == {1: rows[0][1], 2: "\ufffdone é", 3: "two \ufffd"}
+
+
+def test_splitting_a_character_removes_all_of_it(spark):
+    passage = "".join(random.Random(10).choices("abcdefgh", k=300))
+    rows = [(1, f"x{passage}é y"), (2, f"z{passage}è")]  # both letters begin with the same byte
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in repeats.without_repeats(docs).collect()} == {1: "x y", 2: "z"}
+
+
 def test_empty_table(spark, odd_docs):
     assert repeats.remove_repeats(odd_docs.limit(0)).collect() == []
 

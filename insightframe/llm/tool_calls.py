@@ -9,6 +9,8 @@ its calls back is found by pointer jumping, in as many rounds as the logarithm o
 from __future__ import annotations
 
 import json
+import re
+from fractions import Fraction
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -25,19 +27,91 @@ def canonical_json(value: Any) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def fits(value: Any, schema: dict) -> bool:
-    """Whether a value fits a JSON schema of ``type``, ``enum``, ``required``, ``properties``,
-    ``additionalProperties`` (false) and ``items``."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or (isinstance(value, bool) and kind in ("integer", "number"))):
+def same(a: Any, b: Any) -> bool:
+    """Whether two JSON values are equal: 1 and 1.0 are, 1 and true are not."""
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(same(a[k], b[k]) for k in a)
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(map(same, a, b))
+    return isinstance(a, bool) == isinstance(b, bool) and a == b
+
+
+def _is_type(value: Any, kind: str) -> bool:
+    return isinstance(value, TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
+
+#: What each keyword asks of any value, of numbers, of strings, of arrays and of objects.
+ANY = {
+    "type": lambda value, kinds: any(_is_type(value, kind) for kind in ([kinds] if isinstance(kinds, str) else kinds)),
+    "enum": lambda value, allowed: any(same(value, x) for x in allowed),
+    "const": same,
+    "allOf": lambda value, schemas: all(fits(value, x) for x in schemas),
+    "anyOf": lambda value, schemas: any(fits(value, x) for x in schemas),
+    "oneOf": lambda value, schemas: sum(fits(value, x) for x in schemas) == 1,
+    "not": lambda value, schema: not fits(value, schema),
+}
+NUMBERS = {
+    "minimum": lambda value, limit: value >= limit,
+    "maximum": lambda value, limit: value <= limit,
+    "exclusiveMinimum": lambda value, limit: value > limit,
+    "exclusiveMaximum": lambda value, limit: value < limit,
+    "multipleOf": lambda value, step: (Fraction(str(value)) / Fraction(str(step))).denominator == 1,
+}
+STRINGS = {
+    "minLength": lambda value, n: len(value) >= n,
+    "maxLength": lambda value, n: len(value) <= n,
+    "pattern": lambda value, pattern: re.search(pattern, value) is not None,
+}
+ARRAYS = {
+    "items": lambda value, schema: all(fits(x, schema) for x in value),
+    "minItems": lambda value, n: len(value) >= n,
+    "maxItems": lambda value, n: len(value) <= n,
+    "uniqueItems": lambda value, unique: not unique or not any(same(x, y) for i, x in enumerate(value) for y in value[:i]),
+}
+OBJECTS = {
+    "properties": lambda value, known: all(fits(value[k], known[k]) for k in value.keys() & known.keys()),
+    "required": lambda value, names: set(names) <= value.keys(),
+    "minProperties": lambda value, n: len(value) >= n,
+    "maxProperties": lambda value, n: len(value) <= n,
+}
+NOTES = {"title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly", "$schema", "$id", "$comment"}  # ask nothing
+KEYWORDS = ANY.keys() | NUMBERS.keys() | STRINGS.keys() | ARRAYS.keys() | OBJECTS.keys() | NOTES | {"additionalProperties"}
+
+
+def check_schema(schema: dict | bool) -> None:
+    """Raises ValueError if :func:`fits` can't judge by the schema or one inside it."""
+    if isinstance(schema, bool):
+        return
+    if not isinstance(schema, dict):
+        raise ValueError(f"not a JSON schema: {schema!r}")
+    if unknown := schema.keys() - KEYWORDS:
+        raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
+    kinds = schema.get("type", [])
+    if unknown := set([kinds] if isinstance(kinds, str) else kinds) - TYPES.keys():
+        raise ValueError(f"unknown types: {', '.join(sorted(unknown))}")
+    for name in schema.keys() & NUMBERS.keys():
+        if not _is_type(schema[name], "number"):
+            raise ValueError(f"{name} must be a number")
+    re.compile(schema.get("pattern", ""))
+    inner = [schema[name] for name in ("items", "not", "additionalProperties") if name in schema]
+    for part in (*inner, *schema.get("properties", {}).values(), *(x for name in ("allOf", "anyOf", "oneOf") for x in schema.get(name, ()))):
+        check_schema(part)
+
+
+def fits(value: Any, schema: dict | bool) -> bool:
+    """Whether a value fits a JSON schema of the ``KEYWORDS``; patterns are Python's."""
+    if isinstance(schema, bool):
+        return schema
+    checks = dict(ANY)
+    if _is_type(value, "number"):
+        checks |= NUMBERS
+    for kind, more in ((str, STRINGS), (list, ARRAYS), (dict, OBJECTS)):
+        if isinstance(value, kind):
+            checks |= more
+    if not all(checks[name](value, asked) for name, asked in schema.items() if name in checks):
         return False
-    if "enum" in schema and value not in schema["enum"]:
-        return False
-    if isinstance(value, dict):
-        known = schema.get("properties", {})
-        extra = schema.get("additionalProperties", True) is False and not value.keys() <= known.keys()
-        return not extra and set(schema.get("required", ())) <= value.keys() and all(fits(value[k], known[k]) for k in value.keys() & known.keys())
-    return not isinstance(value, list) or all(fits(x, schema.get("items", {})) for x in value)
+    others = value.keys() - schema.get("properties", {}).keys() if isinstance(value, dict) else ()
+    return all(fits(value[k], schema.get("additionalProperties", True)) for k in others)
 
 
 def _call_order(messages: DataFrame) -> DataFrame:
@@ -68,11 +142,13 @@ def format_tool_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
 
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``call_id``, ``tool``, ``arguments`` (JSON) and
     ``after``; a call has a ``tool``, a result only the ``call_id``. ``tools`` maps names to the schemas of
-    their arguments. ``problem`` is NULL or one of: unknown tool, invalid arguments, circular
+    their arguments; a schema with keywords that aren't supported raises ValueError. ``problem`` is NULL or one of: unknown tool, invalid arguments, circular
     calls, result without call. Messages with problems stay, so that the caller decides.
     Repeated rows stay repeated, and of calls that share an id the first counts. NULL texts and
     turns become empty and 0. Other columns are not read.
     """
+    for schema in tools.values():
+        check_schema(schema)
     columns = ["conv_id", "role", "text", "call_id", "tool", "arguments", "after"]
     messages = messages.select(F.coalesce("turn", F.lit(0)).cast("long").alias("turn"), *columns)
     linked = messages.join(_call_order(messages), ["conv_id", "call_id"], "left")

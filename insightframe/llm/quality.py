@@ -77,9 +77,9 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     """One row a row of ``docs``: the id, its text statistics, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in repeated windows. ``kept`` is
-    false for those and for outliers of their group; they don't enter its estimate. NULL is a
-    group value of its own. Groups of under 50 documents are judged by their language as a whole.
-    NULL and empty texts fail. Other columns are not read.
+    false for those and for outliers of their group; texts that fail don't enter its estimate. NULL
+    is a group value of its own. Groups of under 50 documents are judged by all documents of their
+    language, those of large groups included. NULL and empty texts fail. Other columns are not read.
     """
     language, source = group
     stats = docs.select(F.col(id_column).alias("id"), F.col(language).alias("lang"), F.col(source).alias("source"), text_statistics(F.col(text_column)).alias("stats"))
@@ -88,12 +88,15 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     stats = materialize(stats.withColumn("base_failed", failed), "text_statistics")
 
     key = lambda *names: F.to_json(F.struct(*names))
-    sizes = stats.where(~F.col("base_failed")).groupBy(key("lang", "source").alias("group")).agg(F.count("*").alias("size"))
+    own, whole_language = key("lang", "source"), key("lang", F.lit("all").alias("sources"))
+    sizes = stats.where(~F.col("base_failed")).groupBy(own.alias("group")).agg(F.count("*").alias("size"))
     sizes = materialize(sizes, "group_sizes")
-    vectors = stats.withColumn("group", key("lang", "source")).join(sizes, "group", "left").withColumns(_features())
-    vectors = vectors.withColumn("group", F.when(F.col("size") >= SMALL_GROUP, F.col("group")).otherwise(key("lang")))
+    vectors = stats.withColumn("group", own).join(sizes, "group", "left").withColumns(_features())
+    large = F.col("size") >= SMALL_GROUP
+    enters = F.when(large, F.array("group", whole_language)).otherwise(F.array(whole_language))
+    estimate = core_estimate(vectors.where(~F.col("base_failed")).withColumn("group", F.explode(enters)))
 
-    estimate = core_estimate(vectors.where(~F.col("base_failed")))
+    vectors = vectors.withColumn("group", F.when(large, F.col("group")).otherwise(whole_language))
     weight = F.col("n_words") / (F.col("n_words") + NOISE_WORDS)
     distance = _distance() * weight * weight
     judged = vectors.join(estimate, "group", "left").withColumn("kept", ~F.col("base_failed") & (F.coalesce(distance, F.lit(0.0)) <= CUTOFF))

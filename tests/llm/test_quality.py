@@ -48,6 +48,17 @@ def test_outliers_go_and_clean_texts_stay(spark):
     assert kept == set(range(len(clean)))
 
 
+def test_rare_sources_are_judged_by_their_whole_language(spark):
+    rng = random.Random(3)
+    syllables = "an ber co del est fi gor hu im jo ka lu".split()
+    word = lambda: "".join(rng.choices(syllables, k=rng.choice((1, 2, 2, 3))))
+    clean = [" ".join(word() for _ in range(rng.randint(100, 600))) for _ in range(202)]
+    junk = [" ".join(f"{word()}$$$" for _ in range(200)) for _ in range(3)]  # made up, alone in its source
+    rows = [(i, t, "en", "large" if i < 200 else "rare") for i, t in enumerate(clean)] + [(1000 + i, t, "en", "junk") for i, t in enumerate(junk)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(len(clean)))
+
+
 def test_empty_table(spark, odd_docs):
     assert quality.judge(odd_docs.limit(0)).collect() == []
     assert quality.keep_good(odd_docs).columns == odd_docs.columns

@@ -23,7 +23,7 @@ CORE_FACTOR = 1.485  # makes the covariance of that core consistent for four nor
 CUTOFF = 28.5  # squared distance that one in 100,000 of four normal variables exceeds
 STEPS = 3
 SMALL_GROUP = 50  # smaller groups are judged by their language over all sources
-NOISE_WORDS = 50  # a text of this many words counts half: shares of short texts are noisy
+NOISE_WORDS = 50  # the squared distance of a text of this many words counts half: its noise shrinks with the words
 
 
 def text_statistics(text: Column) -> Column:
@@ -98,7 +98,7 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     vectors = vectors.withColumn("group", F.when(large, F.col("group")).otherwise(whole_language))
     weight = F.col("n_words") / (F.col("n_words") + NOISE_WORDS)
-    distance = _distance() * weight * weight
+    distance = _distance() * weight
     judged = vectors.join(estimate, "group", "left").withColumn("kept", ~F.col("base_failed") & (F.coalesce(distance, F.lit(0.0)) <= CUTOFF))
     return judged.select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"

@@ -59,6 +59,16 @@ def test_rare_sources_are_judged_by_their_whole_language(spark):
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(len(clean)))
 
 
+def test_short_junk_goes(spark):
+    rng = random.Random(4)
+    syllables = "an ber co del est fi gor hu im jo ka lu".split()
+    word = lambda: "".join(rng.choices(syllables, k=rng.choice((1, 2, 2, 3))))
+    clean = [" ".join(word() for _ in range(rng.choice((28, 100, 400)))) for _ in range(200)]
+    junk = [" ".join(word() + "&" * (i % 2) for i in range(28)) for _ in range(3)]  # made-up leftovers of markup
+    docs = spark.createDataFrame([(i, t, "en", "site") for i, t in enumerate(clean + junk)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(len(clean)))
+
+
 def test_empty_table(spark, odd_docs):
     assert quality.judge(odd_docs.limit(0)).collect() == []
     assert quality.keep_good(odd_docs).columns == odd_docs.columns

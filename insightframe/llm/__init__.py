@@ -1,7 +1,8 @@
 """Operators that prepare text corpora for training language models.
 
 Python functions of this package run inside Spark tasks; they are sent to the executors by
-value, so workers need NumPy, pyarrow and tokenizers but not this package.
+value, so workers need NumPy, pyarrow, tokenizers, tiktoken, sentencepiece and xxhash but not this
+package.
 """
 
 import sys

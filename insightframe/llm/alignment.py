@@ -63,22 +63,58 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
-class PiecewiseTokenizer:
-    """Ids of pieces by a sentencepiece model, with the bytes that each id stands for."""
+class PieceEncoders:
+    """Both tokenizers, for pieces that start with a space, and the bytes of their tokens."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, a_json: str, b_model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self.processor = SentencePieceProcessor(model_proto=model)
-        names = [self.processor.id_to_piece(i) for i in range(self.processor.vocab_size())]
+        self.a, self.b = ByteLevelEncoder(a_json), SentencePieceProcessor(model_proto=b_model)
+        self.a.tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        names = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         if any(re.search("[^▁]▁", name) for name in names):
             raise ValueError("this model has tokens that reach over several words")
         byte = re.compile("<0x([0-9A-F]{2})>")
-        self.bytes = [bytes.fromhex(m[1]) if (m := byte.fullmatch(name)) else name.replace("▁", " ").encode() for name in names]
-
-    def encode(self, pieces: list[str]) -> list[list[int]]:
-        """Each piece starts with the space that the model adds by itself."""
-        return self.processor.encode([piece[1:] for piece in pieces], num_threads=1)
+        self.bytes_b = [bytes.fromhex(m[1]) if (m := byte.fullmatch(name)) else name.replace("▁", " ").encode() for name in names]
+        self.size_a = np.array([len(self.a.merger.decode_single_token_bytes(i)) for i in range(self.a.merger.n_vocab)])
+        self.size_b = np.array(list(map(len, self.bytes_b)))
+        # An id as text with what follows it: a comma inside a group, then a bar after A's ids and a semicolon after B's.
+        self.listed = [f"{i}{mark}" for size, end in ((len(self.size_a), "|"), (len(names), ";")) for mark in (",", end) for i in range(size)]
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of both, or None if B doesn't give back the text."""
+        b = self.b.encode(text[1:])  # the model adds the space by itself
+        if b"".join(map(self.bytes_b.__getitem__, b)) != text.encode():
+            return None
+        return np.frombuffer(self.a.encode(text), "<u4").astype(np.int64), np.array(b, np.int64)
+
+    def encode_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all pieces in a row for both, and the size of each piece in bytes, 0 if it has no ids.
+
+        Pieces that end in visible ASCII don't touch the next one, so those are encoded together."""
+        sizes = np.array(list(map(len, pieces)), np.int64)
+        apart = [i for i, piece in enumerate(pieces) if not 32 < piece[-1] < 127]
+        runs, first = [], 0
+        for i in [*apart, len(pieces)]:
+            runs += [range(k, min(k + 10_000, i)) for k in range(first, i, 10_000)]
+            runs += [range(i, i + 1)] if i < len(pieces) else []
+            first = i + 1
+        ids = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        while runs:
+            run = runs.pop(0)
+            try:
+                found = self.encode(b"".join(pieces[run.start : run.stop]).decode())
+            except UnicodeDecodeError:
+                found = None
+            if found:
+                ids.append(found)
+            elif len(run) > 1:
+                middle = (run.start + run.stop) // 2
+                runs[:0] = [range(run.start, middle), range(middle, run.stop)]
+            else:
+                sizes[run.start] = 0
+        a, b = zip(*ids, strict=True)
+        return np.concatenate(a), np.concatenate(b), sizes
 
 
 class Alignment:
@@ -89,43 +125,33 @@ class Alignment:
     ``link_piece``, ``link_a`` and ``link_b`` have the piece and the ids of all pairs that overlap.
     """
 
-    def __init__(self, pieces: list[bytes], a: ByteLevelEncoder, b: PiecewiseTokenizer):
-        texts = [piece.decode(errors="replace") for piece in pieces]
-        tokens_b = b.encode(texts)
-        whole = [text.encode() == piece == b"".join(map(b.bytes.__getitem__, ids)) for text, piece, ids in zip(texts, pieces, tokens_b, strict=True)]
-        tokens_a = [np.frombuffer(a.encode(text), "<u4") if ok else np.empty(0, "<u4") for text, ok in zip(texts, whole, strict=True)]
-        tokens_b = [ids if ok else [] for ids, ok in zip(tokens_b, whole, strict=True)]
-        self.whole = np.array(whole, bool)
-        self.n_a, self.n_b = (np.array([len(ids) for ids in tokens], np.int64) for tokens in (tokens_a, tokens_b))
-        ids_a = np.concatenate([np.empty(0, np.int64), *tokens_a]).astype(np.int64)
-        ids_b = np.array([i for ids in tokens_b for i in ids], np.int64)
-        ends_a = np.cumsum([len(a.merger.decode_single_token_bytes(i)) for i in ids_a.tolist()], dtype=np.int64)
-        ends_b = np.cumsum([len(b.bytes[i]) for i in ids_b.tolist()], dtype=np.int64)
-        size = int(ends_a[-1]) if len(ends_a) else 0
-
-        bytes_a, bytes_b = (Incidence(np.concatenate([[0], ends]), np.arange(size), size) for ends in (ends_a, ends_b))
+    def __init__(self, pieces: list[bytes], encoders: PieceEncoders):
+        ids_a, ids_b, sizes = encoders.encode_all(pieces)
+        self.whole = sizes > 0
+        ends = np.cumsum(sizes)
+        size = int(sizes.sum())
+        ends_a, ends_b = np.cumsum(encoders.size_a[ids_a]), np.cumsum(encoders.size_b[ids_b])
+        upto_a, upto_b = (np.searchsorted(x, ends, "right") for x in (ends_a, ends_b))
+        self.n_a, self.n_b = (np.diff(x, prepend=0) for x in (upto_a, upto_b))
+
+        bytes_a, bytes_b = (Incidence(np.concatenate([[0], x]), np.arange(size), size) for x in (ends_a, ends_b))
         row, column, _ = bytes_a.times(bytes_b.transposed())
         piece_of = np.repeat(np.arange(len(pieces)), self.n_a)
         self.link_piece, self.link_a, self.link_b = piece_of[row], ids_a[row], ids_b[column]
 
         cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        group_a, group_b = (np.searchsorted(cuts, ends) for ends in (ends_a, ends_b))
+        self.n_groups = np.diff(np.searchsorted(cuts, ends, "right"), prepend=0)
+        group_a, group_b = (np.searchsorted(cuts, x) for x in (ends_a, ends_b))
         groups_a, groups_b = (Incidence(np.arange(len(group) + 1), group, len(cuts)) for group in (group_a, group_b))
-        of_piece = np.zeros(len(pieces), np.int64)
-        np.add.at(of_piece, piece_of, groups_a.product_sizes(groups_b.transposed()))
-        self.n_shared = of_piece
-        texts = ["|".join(pair) for pair in zip(_listed(ids_a, group_a, len(cuts)), _listed(ids_b, group_b, len(cuts)), strict=True)]
-        last = np.concatenate([[0], group_a + 1])[np.cumsum(self.n_a)]
-        first = np.concatenate([[0], last])[:-1]
-        self.n_groups = last - first
-        self.groups = [";".join(texts[i:j]) for i, j in zip(first.tolist(), last.tolist(), strict=True)]
-
+        self.n_shared = sums(groups_a.product_sizes(groups_b.transposed()), self.n_a)
 
-def _listed(ids: np.ndarray, group: np.ndarray, groups: int) -> list[str]:
-    """The ids of each group, with commas."""
-    numbers = list(map(str, ids.tolist()))
-    edges = np.searchsorted(group, np.arange(groups + 1)).tolist()
-    return [",".join(numbers[i:j]) for i, j in zip(edges, edges[1:], strict=False)]
+        last_a, last_b = (np.diff(group, append=-1) != 0 for group in (group_a, group_b))
+        listed = np.empty(len(ids_a) + len(ids_b), np.int64)
+        listed[np.arange(len(ids_a)) + np.searchsorted(group_b, group_a)] = ids_a + last_a * len(encoders.size_a)
+        listed[np.arange(len(ids_b)) + np.searchsorted(group_a, group_b, "right")] = ids_b + last_b * len(encoders.size_b) + 2 * len(encoders.size_a)
+        texts = list(map(encoders.listed.__getitem__, listed.tolist()))
+        edges = (upto_a + upto_b).tolist()
+        self.groups = ["".join(texts[i:j]) for i, j in zip([0, *edges], edges, strict=False)]
 
 
 def aligned_chunks(docs: DataFrame, a_json: str, b_model: bytes, digest: bool, id_column: str, text_column: str) -> DataFrame:
@@ -136,11 +162,11 @@ def aligned_chunks(docs: DataFrame, a_json: str, b_model: bytes, digest: bool, i
     counts = ("n_a", "n_b", "n_groups", "n_links", "n_shared")
     packed = ("pieces", "occurrences", "links", "pairs", "keys", "held")
 
-    def chunk(tokenizers, ids, texts):
+    def chunk(encoders, ids, texts):
         known = defaultdict()
         known.default_factory = known.__len__
         parts = [[known[piece] for piece in BEFORE_WORD.split(b" " + text)] if text else [] for text in texts]
-        found = Alignment(list(known), *tokenizers)
+        found = Alignment(list(known), encoders)
         parts = [part if found.whole[part].all() else part[:0] for part in (np.array(part, np.int64) for part in parts)]
         sizes = np.array([len(part) for part in parts], np.int64)
         occurrences = np.concatenate(parts)
@@ -154,7 +180,7 @@ def aligned_chunks(docs: DataFrame, a_json: str, b_model: bytes, digest: bool, i
         held = np.unique(doc * max(1, len(keys)) + pairs[spread(starts[occurrences], links[occurrences])]) % max(1, len(keys))
 
         numbers = [sums(values[occurrences], sizes) for values in (found.n_a, found.n_b, found.n_groups, links, found.n_shared)]
-        groups = [";".join([found.groups[i] for i in part.tolist()]) for part in parts]
+        groups = ["".join(map(found.groups.__getitem__, part.tolist()))[:-1] for part in parts]
         if digest:
             groups = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups]
         columns = [sizes, occurrences.astype(np.uint32), links.astype(np.uint32), pairs.astype(np.uint32), keys, np.bincount(held, minlength=len(keys))]
@@ -162,9 +188,7 @@ def aligned_chunks(docs: DataFrame, a_json: str, b_model: bytes, digest: bool, i
         return pa.RecordBatch.from_arrays([*lists, *(pa.array([packed_integers(x)], pa.binary()) for x in columns), pa.array([len(keys)])], names=["ids", *counts, "groups", *packed, "n_keys"])
 
     def run(batches):
-        a = ByteLevelEncoder(a_json)
-        a.tokenizer.encode_special_tokens = True
-        tokenizers = a, PiecewiseTokenizer(b_model)
+        encoders = PieceEncoders(a_json, b_model)
         ids, texts, size = [], [], 0
         for batch in batches:
             for key, text in zip(*batch.columns, strict=True):
@@ -172,10 +196,10 @@ def aligned_chunks(docs: DataFrame, a_json: str, b_model: bytes, digest: bool, i
                 texts.append(text.as_py())
                 size += len(texts[-1] or b"")
                 if size >= CHUNK_BYTES:
-                    yield chunk(tokenizers, ids, texts)
+                    yield chunk(encoders, ids, texts)
                     ids, texts, size = [], [], 0
         if ids:
-            yield chunk(tokenizers, ids, texts)
+            yield chunk(encoders, ids, texts)
 
     fields = [f"ids array<{id_type.simpleString()}>", *(f"{name} array<long>" for name in counts), "groups array<string>", *(f"{name} binary" for name in packed), "n_keys long"]
     return materialize(rows.mapInArrow(run, ", ".join(fields)).withColumn("chunk", F.monotonically_increasing_id()), "aligned_chunks")

@@ -86,10 +86,12 @@ class Grams:
                 open_ = np.concatenate([[False], open_[:-1] & (inner[:-1] | (k == 1))])
             found[k], keys[k] = open_, (digests & ~TAG) | np.uint64(k)
         at = np.flatnonzero(found)
-        self.keys, first, places = np.unique(keys.reshape(-1)[at], return_index=True, return_inverse=True)
-        self.length, self.position = np.divmod(at[first], n)
+        self.keys, places = np.unique(keys.reshape(-1)[at], return_inverse=True)
         self.place = np.full(found.shape, -1, np.int64)
         self.place.reshape(-1)[at] = places
+        somewhere = np.empty(len(self.keys), np.int64)
+        somewhere[places] = at
+        self.length, self.position = np.divmod(somewhere, n)
         learnt = np.concatenate([[False], np.repeat(~np.array(row["held_out"], bool), lengths)])
         self.counts = np.bincount(places, weights=np.tile(learnt, order)[at], minlength=len(self.keys)).astype(np.int64)
 
@@ -101,50 +103,52 @@ class BackoffAutomaton:
     p is its probability after the history without its first word and m is n to the power
     ``NOVELTY``. Without a history it is (c + 1) / (N + V + 1), for N tokens and V distinct ones, which
     leaves one share to unseen words.
+
+    N-grams seen in training are arcs, and those that can be continued are states too. ``arcs[k][i]``
+    is the arc for token ``i`` out of the state of the ``k`` words before it, or -1.
     """
 
     def __init__(self, grams: Grams, count: np.ndarray, tokens: int, distinct: int):
         order, root = len(grams.place), len(grams.keys)
-        self.root, self.width = root, len(grams.words)
         everything = tokens + distinct + 1
         seen = count.astype(np.float64)
         novel = seen**NOVELTY
-        history = np.full(root, root)
         shorter = np.full(root, root)
         chance = (seen + 1) / everything
         for k in range(1, order):
             its = np.flatnonzero((grams.length == k) & (count > 0))
-            history[its] = grams.place[k - 1, grams.position[its] - 1]
+            history = grams.place[k - 1, grams.position[its] - 1]
             shorter[its] = grams.place[k - 1, grams.position[its]]
-            m = novel[history[its]]
-            chance[its] = (seen[its] + m * chance[shorter[its]]) / (seen[history[its]] + m)
-        word = grams.tokens[grams.position]
+            m = novel[history]
+            chance[its] = (seen[its] + m * chance[shorter[its]]) / (seen[history] + m)
         ended = grams.place[0, 0] if order > 1 and count[grams.place[0, 0]] else root
-        target = np.where(word == grams.end, ended, np.where(grams.length < order - 1, np.arange(root), shorter))
-        arcs = np.flatnonzero(count > 0)
-        self.start = int(ended)
-        self.arcs = dict(zip((history[arcs] * self.width + word[arcs]).tolist(), arcs.tolist(), strict=True))
+        target = np.where(grams.length < order - 1, np.arange(root), shorter)
+        target[grams.tokens[grams.position] == grams.end] = ended
+        self.start, self.root = int(ended), root
+        self.arcs = np.where((grams.place >= 0) & (count[grams.place] > 0), grams.place, -1)[:, 1:].tolist()
         self.log_chance, self.target, self.fail = np.log10(chance).tolist(), target.tolist(), shorter.tolist()
+        self.words = [*(grams.length + 1).tolist(), 0]
         self.weight = np.log10(np.where(count > 0, novel / np.maximum(seen + novel, 1), 1)).tolist()
         self.unseen = float(-np.log10(everything))
 
-    def scores(self, tokens: list[int], end: int) -> list[float]:
-        """The log-probability of each text, in one pass over the tokens of all."""
-        arcs, log_chance, target, fail, weight, root, width = self.arcs, self.log_chance, self.target, self.fail, self.weight, self.root, self.width
-        result, total, state = [], 0.0, self.start
-        for word in tokens:
-            while (arc := arcs.get(state * width + word)) is None:
-                if state == root:
-                    total += self.unseen
-                    break
-                total += weight[state]
-                state = fail[state]
-            else:
-                total += log_chance[arc]
-                state = target[arc]
-            if word == end:
-                result.append(total)
-                total, state = 0.0, self.start
+    def scores(self, last: list[int]) -> list[float]:
+        """The log-probability of each text, in one pass over the tokens of all; ``last`` has their ends."""
+        arcs, log_chance, target, fail, words, weight, root = self.arcs, self.log_chance, self.target, self.fail, self.words, self.weight, self.root
+        result, start = [], 0
+        for end in last:
+            total, state = 0.0, self.start
+            for i in range(start, end):
+                while (arc := arcs[words[state]][i]) < 0:
+                    if state == root:
+                        total += self.unseen
+                        break
+                    total += weight[state]
+                    state = fail[state]
+                else:
+                    total += log_chance[arc]
+                    state = target[arc]
+            result.append(total)
+            start = end
         return result
 
 
@@ -185,7 +189,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER, id_column
                 "n_known": np.add.reduceat((seen > 0).astype(np.int64), first),
                 "train_tokens": np.full(len(first), tokens),
                 "base_score": np.add.reduceat(np.log10((seen + 1) / (tokens + distinct + 1)), first),
-                "score": automaton.scores(grams.tokens[1:].tolist(), grams.end),
+                "score": automaton.scores(grams.last.tolist()),
             }
             yield pa.RecordBatch.from_arrays([pa.array(row["ids"], kind), *map(pa.array, columns.values())], names=["id", *columns])
 

@@ -22,7 +22,7 @@ CORE = 0.75  # share of a group's documents that the estimate rests on
 CORE_FACTOR = 1.485  # makes the covariance of that core consistent for four normal variables
 CUTOFF = 28.5  # squared distance that one in 100,000 of four normal variables exceeds
 STEPS = 3
-SMALL_GROUP = 50  # smaller groups are judged by their language over all sources
+LANGUAGE_WEIGHT = 50  # documents that the estimate of the whole language counts for beside a group's own
 NOISE_WORDS = 50  # the squared distance of a text of this many words counts half: its noise shrinks with the words
 
 
@@ -78,33 +78,43 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in repeated windows. ``kept`` is
     false for those and for outliers of their group; texts that fail don't enter its estimate. NULL
-    is a group value of its own. Groups of under 50 documents are judged by all documents of their
-    language, those of large groups included. NULL and empty texts fail. Other columns are not read.
+    is a group value of its own. Every group's estimate is blended with that of its language,
+    which counts as much as ``LANGUAGE_WEIGHT`` documents, so the fewer documents a group has, the
+    more it is judged by its language. NULL and empty texts fail. Other columns are not read.
     """
-    language, source = group
-    stats = docs.select(F.col(id_column).alias("id"), F.col(language).alias("lang"), F.col(source).alias("source"), text_statistics(F.col(text_column)).alias("stats"))
-    stats = stats.select("id", "lang", "source", "stats.*")
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    stats = materialize(stats.withColumn("base_failed", failed), "text_statistics")
-
-    key = lambda *names: F.to_json(F.struct(*names))
-    own, whole_language = key("lang", "source"), key("lang", F.lit("all").alias("sources"))
-    sizes = stats.where(~F.col("base_failed")).groupBy(own.alias("group")).agg(F.count("*").alias("size"))
-    sizes = materialize(sizes, "group_sizes")
-    vectors = stats.withColumn("group", own).join(sizes, "group", "left").withColumns(_features())
-    large = F.col("size") >= SMALL_GROUP
-    enters = F.when(large, F.array("group", whole_language)).otherwise(F.array(whole_language))
-    estimate = core_estimate(vectors.where(~F.col("base_failed")).withColumn("group", F.explode(enters)))
-
-    vectors = vectors.withColumn("group", F.when(large, F.col("group")).otherwise(whole_language))
-    weight = F.col("n_words") / (F.col("n_words") + NOISE_WORDS)
-    distance = _distance() * weight
-    judged = vectors.join(estimate, "group", "left").withColumn("kept", ~F.col("base_failed") & (F.coalesce(distance, F.lit(0.0)) <= CUTOFF))
-    return judged.select(
-        F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    stats = materialize(_statistics(docs, F.col(id_column), text_column, group), "text_statistics")
+    return _verdicts(stats, yardsticks(stats)).select(
+        F.col("row").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
 
 
+def _statistics(docs: DataFrame, row: Column, text_column: str, group: tuple[str, str]) -> DataFrame:
+    """``row``, the keys of the row's group and language, its text statistics and ``base_failed``."""
+    language, source = map(F.col, group)
+    keys = [F.to_json(F.struct(language.alias("lang"), source.alias("source"))).alias("group"), F.to_json(F.struct(language.alias("all_of"))).alias("language")]
+    stats = docs.select(row.alias("row"), *keys, text_statistics(F.col(text_column)).alias("stats")).select("row", "group", "language", "stats.*")
+    return stats.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
+
+
+def yardsticks(stats: DataFrame) -> DataFrame:
+    """Each group's mean and covariance, blended with those of its language over all sources: a row a group."""
+    sound = stats.where(~F.col("base_failed")).withColumns(_features())
+    sizes = sound.groupBy("group", "language").agg(F.count("*").alias("size"))
+    estimate = core_estimate(sound.select(F.explode(F.array("group", "language")).alias("group"), *FEATURES))
+    numbers = [name for name in estimate.columns if name != "group"]
+    of = lambda key, name: estimate.select(F.col("group").alias(key), F.struct(*numbers).alias(name))
+    blended = sizes.join(of("group", "own"), "group").join(of("language", "whole"), "language")
+    share = F.col("size") / (F.col("size") + LANGUAGE_WEIGHT)
+    return materialize(blended.select("group", *((share * F.col(f"own.{x}") + (1 - share) * F.col(f"whole.{x}")).alias(x) for x in numbers)), "yardsticks")
+
+
+def _verdicts(stats: DataFrame, estimate: DataFrame) -> DataFrame:
+    """Adds ``kept``. Only the few rows of ``estimate`` have to travel, however long the texts in ``row`` are."""
+    distance = _distance() * F.col("n_words") / (F.col("n_words") + NOISE_WORDS)
+    near = F.coalesce(distance, F.lit(0.0)) <= CUTOFF
+    return stats.withColumns(_features()).join(estimate, "group", "left").withColumn("kept", ~F.col("base_failed") & near)
+
+
 def _features() -> dict[str, Column]:
     """Rounded, so that exact quantiles of a group of any size keep few distinct values."""
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
@@ -181,12 +191,12 @@ def _distance() -> Column:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass :func:`judge`, with all their columns.
 
-    The rejected rows are found again by id and text, so repeated ids don't share a verdict."""
-    digest = F.xxhash64("text")
-    keyed = docs.select("doc_id", "text", "lang", "source", F.struct("doc_id", digest).alias("key"))
-    rejected = judge(keyed, id_column="key").where(~F.col("kept")).select("key").distinct()
-    rejected = materialize(rejected.select(F.col("key.doc_id").alias("_id"), F.col("key")[rejected.schema["key"].dataType.names[1]].alias("_digest")), "rejected")
-    return docs.join(rejected, docs.doc_id.eqNullSafe(rejected._id) & (digest == rejected._digest), "left_anti")
+    Each row is judged where it is read, by statistics taken anew: that costs less than to shuffle
+    whole texts to their verdicts, and neither repeated nor missing ids matter."""
+    group = ("lang", "source")
+    stats = materialize(_statistics(docs, F.lit(None), "text", group).drop("row"), "text_statistics")
+    judged = _verdicts(_statistics(docs, F.struct(*docs.columns), "text", group), yardsticks(stats))
+    return judged.where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

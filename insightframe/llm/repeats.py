@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from insightframe.llm.shingles import BASE, GOLDEN, _powers, mix
 from insightframe.session import materialize
 
 LENGTH = 200  # bytes from which a repeat counts
@@ -30,15 +31,10 @@ class Sampler:
     def __init__(self):
         import numpy as np
 
-        from insightframe.llm.shingles import GOLDEN, mix
-
-        self.mix = mix
         self.values = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
         self.grow(1 << 16)
 
     def grow(self, size: int) -> None:
-        from insightframe.llm.shingles import BASE, _powers
-
         self.up, self.down = _powers(BASE, size), _powers(pow(BASE, -1, 2**64), size)
 
     def places(self, text: bytes):
@@ -53,11 +49,11 @@ class Sampler:
             self.grow(2 * n)
         before = np.zeros(n + 1, np.uint64)
         np.cumsum(self.values[data] * self.up[:n], out=before[1:])
-        seeds = self.mix((before[SEED:] - before[: n - SEED + 1]) * self.down[: n - SEED + 1])
+        seeds = mix((before[SEED:] - before[: n - SEED + 1]) * self.down[: n - SEED + 1])
         ranked = (seeds & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(seeds), dtype=np.uint64)
         at = np.unique(_window_minima(ranked, REACH + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
         start, end = np.maximum(at - REACH, 0), np.minimum(at + LENGTH, n)
-        around = self.mix((before[end] - before[start]) * self.down[start] + self.mix(((end - at) * 1000 + at - start).astype(np.uint64)))
+        around = mix((before[end] - before[start]) * self.down[start] + mix(((end - at) * 1000 + at - start).astype(np.uint64)))
         return seeds[at].view(np.int64), around.view(np.int64), at, at - start, end - at
 
 

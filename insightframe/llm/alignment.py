@@ -27,7 +27,7 @@ from insightframe.llm.pieces import ByteLevelEncoder, tokenizer_json
 from insightframe.llm.shingles import mix
 from insightframe.session import materialize
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: a space that starts a word after visible ASCII: no token of either tokenizer reaches over it
 BEFORE_WORD = re.compile(rb"(?<=[!-~])(?= [^ ])")
 ID_BITS = np.uint64(20)  # a pair's key: 24 bits of its digest, then the two ids

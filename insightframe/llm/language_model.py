@@ -125,10 +125,12 @@ class BackoffAutomaton:
         target = np.where(grams.length < order - 1, np.arange(root), shorter)
         target[grams.tokens[grams.position] == grams.end] = ended
         self.start, self.root = int(ended), root
-        self.arcs = np.where((grams.place >= 0) & (count[grams.place] > 0), grams.place, -1)[:, 1:].tolist()
-        self.log_chance, self.target, self.fail = np.log10(chance).tolist(), target.tolist(), shorter.tolist()
-        self.words = [*(grams.length + 1).tolist(), 0]
-        self.weight = np.log10(np.where(count > 0, novel / np.maximum(seen + novel, 1), 1)).tolist()
+        arcs = np.where((grams.place >= 0) & (count[grams.place] > 0), grams.place, -1)[:, 1:]
+        # Views give out single numbers as fast as lists, in a fifth of the memory.
+        self.arcs = [memoryview(np.ascontiguousarray(x)) for x in arcs]
+        self.log_chance, self.target, self.fail = memoryview(np.log10(chance)), memoryview(target), memoryview(shorter)
+        self.words = memoryview(np.append(grams.length + 1, 0))
+        self.weight = memoryview(np.log10(np.where(count > 0, novel / np.maximum(seen + novel, 1), 1)))
         self.unseen = float(-np.log10(everything))
 
     def scores(self, last: list[int]) -> list[float]:

@@ -115,6 +115,31 @@ def ttest_one_sample(df: DataFrame, value: str, mu: float, alpha: float = 0.05,
         .select(*by, "mean_a", "mean_b", "t", "dof", "p_value", "reject")
 
 
+def proportion_tests(df: DataFrame, outcome: Column, flags: Sequence[str], alpha: float = 0.05,
+                     confidence: float = 0.95) -> DataFrame:
+    """Tests for each 0/1 column of ``flags`` whether the share of rows with a true ``outcome`` differs
+    between its two values: one row a flag, from one scan.
+
+    ``z`` uses the common share of both groups and ``p_value`` is two-sided; the interval of the
+    difference uses each group's own share. What an empty group leaves undefined is NULL, and so
+    is the test if all rows have the same outcome."""
+    groups = [F.struct(F.lit(f).alias("feature"), *[
+        F.count_if((F.col(f) == side) & more).alias(f"{name}{side}")
+        for name, more in (("n", F.lit(True)), ("x", outcome)) for side in (1, 0)]) for f in flags]
+    s = df.agg(F.array(*groups).alias("_g")).select(F.inline("_g"))
+    n1, n0, r1, r0 = (F.col(c) for c in ("n1", "n0", "rate1", "rate0"))
+    each = lambda a, b: F.sqrt(safe_ratio(a, n1) + safe_ratio(b, n0))
+    pooled = safe_ratio(F.col("x1") + F.col("x0"), n1 + n0)
+    margin = F.lit(normal_z((1 + confidence) / 2)) * each(r1 * (1 - r1), r0 * (1 - r0))
+    return s.withColumns({"rate1": safe_ratio("x1", "n1"), "rate0": safe_ratio("x0", "n0")}) \
+        .withColumn("diff", r1 - r0) \
+        .withColumn("z", F.try_divide("diff", each(pooled * (1 - pooled), pooled * (1 - pooled)))) \
+        .withColumn("p_value", 2 * normal_sf(F.abs("z"))) \
+        .withColumns({"ci_low": F.col("diff") - margin, "ci_high": F.col("diff") + margin,
+                      "reject": _verdict(F.col("p_value"), alpha)}) \
+        .select("feature", "n1", "n0", "rate1", "rate0", "diff", "z", "p_value", "ci_low", "ci_high", "reject")
+
+
 def normal_model(df: DataFrame, value: str, threshold: float, p: float = 0.9,
                  by: Sequence[str] = ()) -> DataFrame:
     """Fits a normal to ``value`` (sample mean and std) per group: the probability of

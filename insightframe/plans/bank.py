@@ -17,6 +17,9 @@ from insightframe.operators.association import phik_matrix, target_associations
 from insightframe.operators.compare import profile_by_flag, rate_by_value
 from insightframe.operators.columns import downcast_integers, integer_columns, normalize_column_names
 from insightframe.operators.distributions import fixed_width_histogram, gaussian_kde, scatter_points
+from insightframe.operators.scoring import out_of_fold_scores
+from insightframe.operators.stats import proportion_tests
+from insightframe.session import new_output_path
 from insightframe.sources.tables import load
 
 KEY = "userid"
@@ -28,6 +31,9 @@ PHIK_FEATURES = ["score", "City", "Gender", "Age", "Objects", "Balance", "Produc
                  "CreditCard", "Loyalty", "estimated_salary", "Churn"]
 PHIK_INTERVAL = ["score", "Age", "Objects", "Balance", "Products", "estimated_salary"]
 HISTOGRAM_WIDTHS = {"Age": 1.0, "Balance": 10000.0}
+CHURN_TEST_FLAGS = ["Loyalty", "CreditCard", "has_balance"]
+SCORE_CATEGORIES = ["City", "Gender", "Objects", "Products", "CreditCard", "Loyalty"]
+SCORE_MEASURES = ["score", "Age", "Balance", "estimated_salary"]
 
 
 def with_balance_flag(customers: DataFrame, balance: str = "Balance") -> DataFrame:
@@ -187,6 +193,20 @@ def churn_associations(customers: DataFrame) -> DataFrame:
     return target_associations(customer_phik(customers), "Churn")
 
 
+# --- risk of leaving ---------------------------------------------------------------------
+
+def churn_rate_tests(customers: DataFrame, flags=CHURN_TEST_FLAGS) -> DataFrame:
+    """Whether active customers, card holders and those with a balance churn at another rate than the rest."""
+    return proportion_tests(with_balance_flag(customers), F.col("Churn") == 1, flags)
+
+
+def churn_scores(customers: DataFrame) -> DataFrame:
+    """Every customer's estimated probability of churning, learnt from other customers only."""
+    scored = out_of_fold_scores(customers, KEY, F.col("Churn") == 1, SCORE_CATEGORIES, SCORE_MEASURES,
+                                carry=[F.col("Churn").alias("churn")])
+    return scored.withColumnRenamed("score", "churn_score")
+
+
 # --- runners over a data folder ----------------------------------------------------------
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +214,6 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_prepare_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    from insightframe.session import new_output_path
-
     return write_prepared_customers(_customers(spark, data_dir),
                                     f"{new_output_path(spark, 'bank_prepare')}/customers_prepared")
 
@@ -234,3 +252,14 @@ def bank_phik_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_churn_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_associations(_customers(spark, data_dir))
+
+
+def bank_churn_rate_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_rate_tests(_customers(spark, data_dir))
+
+
+def bank_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the score table and returns it."""
+    path = f"{new_output_path(spark, 'churn_scores')}/churn_scores"
+    churn_scores(_customers(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from insightframe.functions import contains_all, null_flag, round_half_even, safe_ratio
 from insightframe.operators.compare import one_vs_rest, segment_mix
+from insightframe.operators.merging import merged_records, replaced_records, with_survivor
 from insightframe.operators.quality import duplicate_rows, duplicate_verdicts, null_rate_by_group, rule_counts
 from insightframe.operators.quantiles import exact_quantiles, with_quantiles
 from insightframe.operators.stats import linear_trend, pearson_pairs
+from insightframe.session import materialize, new_output_path
 from insightframe.sources.tables import load
 
 CENTRAL = "Central"
@@ -91,6 +93,32 @@ SELECT {_norm_sql('name')} AS norm_name, {_norm_sql('address')} AS norm_address,
 FROM venues QUALIFY count(*) OVER (PARTITION BY {_norm_sql('name')}, {_norm_sql('address')}) >= 2"""
 
 
+# What the records of one venue have to agree in before they are merged.
+SAME_VENUE = ["category", "rating", "district"]
+
+
+def merge_duplicates(venues: DataFrame, path: str, replaced_path: str) -> DataFrame:
+    """Merges venues entered more than once under one name and address, letter case and white space
+    aside, if they agree in category, rating and district. Writes one record a venue with its
+    ``copies`` to ``path`` and every replaced record with its replacement's id to
+    ``replaced_path``; returns the merged table."""
+    marked = materialize(with_survivor(venues, "id", ["name", "address"], SAME_VENUE), "marked_venues")
+    merged_records(marked, "id").write.parquet(path)
+    replaced_records(marked, "id").write.parquet(replaced_path)
+    return venues.sparkSession.read.parquet(path)
+
+
+_VENUE_VALUES = ["name", "address", "district", "category", "hours", "rating", "chain", "seats", "price", "avg_bill",
+                 "middle_avg_bill", "middle_coffee_cup"]
+
+MERGE_DUPLICATES_SQL = f"""
+WITH g AS (SELECT *, CASE WHEN {" AND ".join(f"min({c}) OVER same = max({c}) OVER same" for c in SAME_VENUE)}
+                          THEN min(id) OVER same ELSE id END AS survivor
+           FROM venues WINDOW same AS (PARTITION BY {_norm_sql('name')}, {_norm_sql('address')}))
+SELECT survivor AS id, {", ".join(f"arg_min({c}, id) AS {c}" for c in _VENUE_VALUES)}, count(*)::BIGINT AS copies
+FROM g GROUP BY survivor"""
+
+
 def null_rate_by_category(venues: DataFrame, cols=MISSINGNESS_COLUMNS) -> DataFrame:
     """Per category and column: venues, missing values and their percentage, worst first."""
     return null_rate_by_group(venues, "category", cols, rows="venues")
@@ -473,3 +501,8 @@ def venues_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def venues_missingness_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return missingness_correlation(_venues(spark, data_dir))
+
+
+def venues_merge_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_output_path(spark, "venues_merged")
+    return merge_duplicates(_venues(spark, data_dir), f"{out}/venues", f"{out}/replaced_venues")

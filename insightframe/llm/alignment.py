@@ -22,10 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from insightframe.llm.corpus_totals import corpus_totals, packed_integers, rows_of, totals, unpacked_integers, with_totals
+from insightframe.llm.corpus_totals import corpus_totals, numbered_chunks, packed_integers, rows_of, totals, unpacked_integers, with_totals
 from insightframe.llm.pieces import ByteLevelEncoder, tokenizer_json
 from insightframe.llm.shingles import mix
-from insightframe.session import materialize
 
 CHUNK_BYTES = 2 << 20
 #: a space that starts a word after visible ASCII: no token of either tokenizer reaches over it
@@ -202,7 +201,7 @@ def aligned_chunks(docs: DataFrame, a_json: str, b_model: bytes, digest: bool, i
             yield chunk(encoders, ids, texts)
 
     fields = [f"ids array<{id_type.simpleString()}>", *(f"{name} array<long>" for name in counts), "groups array<string>", *(f"{name} binary" for name in packed), "n_keys long"]
-    return materialize(rows.mapInArrow(run, ", ".join(fields)).withColumn("chunk", F.monotonically_increasing_id()), "aligned_chunks")
+    return numbered_chunks(rows.mapInArrow(run, ", ".join(fields)), "aligned_chunks")
 
 
 def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

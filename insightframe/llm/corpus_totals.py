@@ -9,6 +9,8 @@ few bytes each.
 
 from __future__ import annotations
 
+import uuid
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -16,20 +18,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from insightframe.session import materialize
+from insightframe.session import materialize, new_output_path
 
 KEYS_A_RANGE = 1_500_000
 
 
 def packed_integers(values: np.ndarray) -> bytes:
-    """Integers with their first bytes together, then their second bytes and so on: most of those are
-    zero, which compresses well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Integers compressed with their first bytes together, then their second bytes and so on, most of
+    which are zero."""
+    return zlib.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def unpacked_integers(data: bytes, dtype) -> np.ndarray:
     width = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(dtype).reshape(-1)
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(width, -1).T).view(dtype).reshape(-1)
+
+
+def numbered_chunks(rows: DataFrame, job: str) -> DataFrame:
+    """Writes one row a chunk with a number of its own, ``chunk``, and reads them back.
+
+    The files are bucketed by that number, so :func:`with_totals` brings the totals to the chunks
+    and leaves those where they are. Spark knows about buckets only through its catalog; the
+    entry goes once the table is resolved, the files stay."""
+    spark = rows.sparkSession
+    name = f"{job}_{uuid.uuid4().hex}"
+    writer = rows.withColumn("chunk", F.monotonically_increasing_id()).write
+    writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "chunk").option("path", new_output_path(spark, job)).saveAsTable(name)
+    chunks = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return chunks
 
 
 def corpus_totals(chunks: DataFrame, keyed: Callable[[dict], tuple[np.ndarray, np.ndarray]], most_keys: int, summary: Callable[[np.ndarray, np.ndarray], Iterable[tuple[int, int]]]) -> DataFrame:

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
-from insightframe.llm.corpus_totals import corpus_totals, packed_integers, rows_of, totals, unpacked_integers, with_totals
+from insightframe.llm.corpus_totals import corpus_totals, numbered_chunks, packed_integers, rows_of, totals, unpacked_integers, with_totals
 from insightframe.llm.shingles import GOLDEN, mix, word_digests
-from insightframe.session import materialize
 
 CHUNK_BYTES = 4 << 20
 ORDER = 3
@@ -59,7 +58,7 @@ def token_chunks(docs: DataFrame, held_out: Column, id_column: str, text_column:
 
     fields = [StructField("ids", ArrayType(rows.schema["id"].dataType)), StructField("held_out", ArrayType(BooleanType()))]
     fields += [StructField(name, BinaryType()) for name in ("lengths", "words", "tokens")] + [StructField("n_tokens", LongType())]
-    return materialize(rows.mapInArrow(run, StructType(fields)).withColumn("chunk", F.monotonically_increasing_id()), "token_chunks")
+    return numbered_chunks(rows.mapInArrow(run, StructType(fields)), "token_chunks")
 
 
 class Grams:

@@ -24,7 +24,9 @@ ORDER = 3
 #: words that a history seen n times has yet to show, as a power of n; text needs a little less than 1
 NOVELTY = 0.9
 END = GOLDEN  # the digest of the end of a text, which is also what its first word follows
-TAG = np.uint64(7)  # the low bits of an n-gram's key hold its length less 1
+TAG = np.uint64(7)  # the last bits of an n-gram's key hold its length less 1
+#: bits of a key beyond those that number all n-grams: one n-gram in two million shares its key
+SPARE_BITS = 24
 
 
 def token_chunks(docs: DataFrame, held_out: Column, id_column: str, text_column: str) -> DataFrame:
@@ -65,10 +67,11 @@ class Grams:
     """The distinct n-grams of a chunk: ``keys`` (sorted), ``counts`` in training texts, and where they lie.
 
     ``place[n - 1, i]`` is the n-gram that ends with token ``i``, where token 0 is the end that
-    comes before the chunk's first text. N-grams don't reach over the end of a text.
+    comes before the chunk's first text. N-grams don't reach over the end of a text. Keys end in
+    ``unused`` zero bits, which take no room when they travel.
     """
 
-    def __init__(self, row: dict, order: int):
+    def __init__(self, row: dict, order: int, unused: int):
         lengths = unpacked_integers(row["lengths"], np.int64)
         self.words = unpacked_integers(row["words"], np.uint64)
         self.end = int(np.searchsorted(self.words, END))
@@ -83,7 +86,7 @@ class Grams:
             if k:
                 digests = np.concatenate([digests[:1], mix(digests[:-1] * GOLDEN + self.words[self.tokens[1:]])])
                 open_ = np.concatenate([[False], open_[:-1] & (inner[:-1] | (k == 1))])
-            found[k], keys[k] = open_, (digests & ~TAG) | np.uint64(k)
+            found[k], keys[k] = open_, ((digests >> np.uint64(unused)) & ~TAG | np.uint64(k)) << np.uint64(unused)
         at = np.flatnonzero(found)
         self.keys, places = np.unique(keys.reshape(-1)[at], return_inverse=True)
         self.place = np.full(found.shape, -1, np.int64)
@@ -164,22 +167,24 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER, id_column
     """
     chunks = token_chunks(docs, held_out, id_column, text_column)
 
+    most = order * (chunks.agg(F.sum("n_tokens")).first()[0] or 0)
+    unused = max(0, 64 - most.bit_length() - SPARE_BITS)
+
     def keyed(row):
-        grams = Grams(row, order)
+        grams = Grams(row, order, unused)
         return grams.keys, grams.counts
 
     def sizes(keys, total):
-        single = (keys & TAG) == 0
+        single = (keys >> np.uint64(unused)) & TAG == 0
         return [(0, int(total[single].sum())), (1, int((total[single] > 0).sum()))]
 
-    most = order * (chunks.agg(F.sum("n_tokens")).first()[0] or 0)
     added = corpus_totals(chunks, keyed, most, sizes)
     known = {row.key: row.value for row in added.select(F.inline("summary")).groupBy("key").agg(F.sum("value").alias("value")).collect()}
     tokens, distinct = known.get(0, 0), known.get(1, 0)
 
     def run(batches):
         for row in rows_of(batches):
-            grams = Grams(row, order)
+            grams = Grams(row, order, unused)
             count = totals(grams.counts, row["others"])
             automaton = BackoffAutomaton(grams, count, tokens, distinct)
             seen = count[grams.place[0, 1:]]

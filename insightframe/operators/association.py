@@ -14,6 +14,7 @@ vectorised pandas UDF; it sees one row per pair, never data rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -26,22 +27,23 @@ from insightframe.session import ship_by_value
 
 ship_by_value(__name__)
 
-_MESH = 120  # integration points per axis of the bivariate-normal grid
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(96)
 
 
 def _bvn_cell_probs(rho: float, r: int, k: int) -> np.ndarray:
     """Probabilities of an r x k equal-width grid on [-5, 5]^2 under a standard bivariate
-    normal with correlation ``rho`` (midpoint rule on a fine mesh)."""
-    rho = min(max(rho, -0.999999), 0.999999)
-    mesh_r, mesh_k = r * max(1, _MESH // r), k * max(1, _MESH // k)
-    xs = np.linspace(-5, 5, mesh_r + 1)
-    ys = np.linspace(-5, 5, mesh_k + 1)
-    xm, ym = (xs[:-1] + xs[1:]) / 2, (ys[:-1] + ys[1:]) / 2
-    x, y = np.meshgrid(xm, ym, indexing="ij")
-    det = 1 - rho * rho
-    dens = np.exp(-(x * x - 2 * rho * x * y + y * y) / (2 * det)) / (2 * np.pi * np.sqrt(det))
-    dens *= (xs[1] - xs[0]) * (ys[1] - ys[0])
-    cells = dens.reshape(r, mesh_r // r, k, mesh_k // k).sum(axis=(1, 3))
+    normal with correlation ``rho`` from 0 to 1.
+
+    The probability below a corner (a, b) is that of independence plus an integral over the
+    correlation's angle (Plackett). It is smooth up to a correlation of 1 and only needs
+    the corners, so every number of categories is treated alike."""
+    a, b = np.linspace(-5, 5, r + 1), np.linspace(-5, 5, k + 1)
+    below_a, below_b = (np.array([math.erfc(-x / math.sqrt(2)) / 2 for x in edges]) for edges in (a, b))
+    angle = math.asin(min(rho, 1.0))
+    t = angle * (_NODES + 1) / 2
+    x, y = a[:, None, None], b[None, :, None]
+    excess = np.exp(-(x * x + y * y - 2 * x * y * np.sin(t)) / (2 * np.cos(t) ** 2)) @ _WEIGHTS * angle / (4 * np.pi)
+    cells = np.diff(np.diff(np.outer(below_a, below_b) + excess, axis=0), axis=1).clip(min=0)
     return cells / cells.sum()
 
 
@@ -64,7 +66,7 @@ def phik_from_chi2(chi2: float, n: float, r: int, k: int) -> float | None:
     chi2_max = n * min(r - 1, k - 1)
     if chi2 <= pedestal or chi2_max <= pedestal:
         return 0.0
-    top = _bvn_chi2(0.999999, n, r, k)
+    top = _bvn_chi2(1.0, n, r, k)
     if top <= 0:
         return None
 

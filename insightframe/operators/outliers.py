@@ -65,10 +65,6 @@ def flag_outliers(df: DataFrame, value: str, by=(), k: float = 1.5,
         .drop("lower_fence", "upper_fence")
 
 
-def drop_outliers(df: DataFrame, value: str, by=(), k: float = 1.5) -> DataFrame:
-    return flag_outliers(df, value, by, k, "_out").filter(~F.col("_out")).drop("_out")
-
-
 def mask_outliers(df: DataFrame, value: str, by=(), k: float = 1.5, out: str | None = None,
                   small: bool = False) -> DataFrame:
     """Replaces values outside their group's fences (inclusive bounds kept) with NULL."""

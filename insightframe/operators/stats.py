@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightframe.functions import safe_ratio
+from insightframe.operators.quantiles import join_on_keys
 
 _ERF = "org.apache.commons.math3.special.Erf"
 _BETA = "org.apache.commons.math3.special.Beta"
@@ -165,6 +166,14 @@ def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = (),
     )
 
 
+def with_trend(df: DataFrame, x: str, y: str, by: Sequence[str], out: str = "trend", min_points: int = 3) -> DataFrame:
+    """The rows with a value of ``y`` beside the value at ``x`` of their group's least-squares line; NULL in
+    groups with fewer than ``min_points`` such rows."""
+    points = df.filter(F.col(y).isNotNull())
+    line = linear_trend(points, x, y, by, min_points).select(*by, "slope", "intercept")
+    return join_on_keys(points, line, by).withColumn(out, F.col("intercept") + F.col("slope") * F.col(x)).drop("slope", "intercept")
+
+
 def trend_class(slope, band: float = 0.01) -> Column:
     """'growing' for a slope above ``band``, 'declining' below ``-band``, 'flat' in between;
     NULL without a slope."""

@@ -8,10 +8,12 @@ once, instead of one pass per feature.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightframe.functions import null_flag
+from insightframe.functions import null_flag, safe_ratio
 from insightframe.operators.quantiles import with_quantiles
 from insightframe.operators.association import phik_matrix, target_associations
 from insightframe.operators.compare import profile_by_flag, rate_by_value
@@ -32,6 +34,7 @@ PHIK_FEATURES = ["score", "City", "Gender", "Age", "Objects", "Balance", "Produc
 PHIK_INTERVAL = ["score", "Age", "Objects", "Balance", "Products", "estimated_salary"]
 HISTOGRAM_WIDTHS = {"Age": 1.0, "Balance": 10000.0}
 CHURN_TEST_FLAGS = ["Loyalty", "CreditCard", "has_balance"]
+SEGMENT_FEATURES = ["City", "Gender", "age_group", "Objects", "Products", "CreditCard", "Loyalty", "has_balance"]
 SCORE_CATEGORIES = ["City", "Gender", "Objects", "Products", "CreditCard", "Loyalty"]
 SCORE_MEASURES = ["score", "Age", "Balance", "estimated_salary"]
 
@@ -200,6 +203,46 @@ def churn_rate_tests(customers: DataFrame, flags=CHURN_TEST_FLAGS) -> DataFrame:
     return proportion_tests(with_balance_flag(customers), F.col("Churn") == 1, flags)
 
 
+def churn_segments(customers: DataFrame, features=SEGMENT_FEATURES) -> DataFrame:
+    """Churn of every group of customers that two or three features describe together, with the lower
+    end of the rate's 95% Wilson interval (``safe_rate``), so that tiny groups don't lead a ranking.
+
+    Customers are counted once per combination of all features; the groups add up those counts."""
+    age = F.when(F.col("Age") < 40, "under_40").when(F.col("Age") <= 60, "40_60").otherwise("over_60")
+    known = with_balance_flag(customers).withColumn("age_group", age)
+    cells = known.groupBy(*[F.coalesce(F.col(f).cast("string"), F.lit("NULL")).alias(f) for f in features]) \
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("Churn") == 1).alias("_c"))
+    pair = lambda f: F.concat(F.lit(f"{f}="), F.col(f))
+    names = [F.concat_ws(", ", *map(pair, some)) for size in (2, 3) for some in combinations(features, size)]
+    groups = cells.select(F.explode(F.array(*names)).alias("segment"), "_n", "_c").groupBy("segment") \
+        .agg(F.sum("_n").alias("customers"), F.sum("_c").alias("churned"))
+    overall = customers.agg(safe_ratio(F.count_if(F.col("Churn") == 1), F.count(F.lit(1)))).scalar()
+    n, p, z2 = F.col("customers"), F.col("churn_rate"), F.lit(1.959964 ** 2)
+    wilson = (p + z2 / (2 * n) - F.sqrt(z2 * (p * (1 - p) / n + z2 / (4 * n * n)))) / (1 + z2 / n)
+    return groups.withColumn("churn_rate", safe_ratio("churned", "customers")) \
+        .withColumn("lift", safe_ratio("churn_rate", overall)) \
+        .withColumn("safe_rate", F.when(F.col("churned") == 0, 0.0).otherwise(wilson))
+
+
+def _churn_segments_sql(features) -> str:
+    of = {"has_balance": "(Balance IS NOT NULL)::INT",
+          "age_group": "CASE WHEN Age < 40 THEN 'under_40' WHEN Age <= 60 THEN '40_60' ELSE 'over_60' END"}
+    groups = " UNION ALL ".join(
+        "SELECT concat({}) AS segment, Churn FROM bank_customers".format(", ', ', ".join(f"'{f}=', {of.get(f, f)}" for f in some))
+        for size in (2, 3) for some in combinations(features, size))
+    return f"""
+WITH s AS (SELECT segment, count(*)::BIGINT AS customers, count(*) FILTER (WHERE Churn = 1)::BIGINT AS churned FROM ({groups}) GROUP BY 1),
+r AS (SELECT *, churned / customers AS p, 1.959964::DOUBLE ^ 2 AS z2 FROM s)
+SELECT segment, customers, churned, p AS churn_rate,
+       p / nullif((SELECT count(*) FILTER (WHERE Churn = 1) / count(*) FROM bank_customers), 0) AS lift,
+       CASE WHEN churned = 0 THEN 0 ELSE (p + z2 / (2 * customers) - sqrt(z2 * (p * (1 - p) / customers + z2 / (4.0 * customers ^ 2))))
+                                         / (1 + z2 / customers) END AS safe_rate
+FROM r"""
+
+
+CHURN_SEGMENTS_SQL = _churn_segments_sql(SEGMENT_FEATURES)
+
+
 def churn_scores(customers: DataFrame) -> DataFrame:
     """Every customer's estimated probability of churning, learnt from other customers only."""
     scored = out_of_fold_scores(customers, KEY, F.col("Churn") == 1, SCORE_CATEGORIES, SCORE_MEASURES,
@@ -258,6 +301,10 @@ def bank_churn_rate_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_rate_tests(_customers(spark, data_dir))
 
 
+def bank_churn_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_segments(_customers(spark, data_dir))
+
+
 def bank_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the score table and returns it."""
     path = f"{new_output_path(spark, 'churn_scores')}/churn_scores"

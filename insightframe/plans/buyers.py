@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from insightframe.functions import parse_date, round_half_up, safe_ratio, year_month
 from insightframe.operators.quantiles import whole_table_quantiles
+from insightframe.operators.ranks import mann_whitney_tests
 from insightframe.plans.game import DEDUPED_PURCHASES, unique_purchases
 from insightframe.session import materialize, new_output_path
 from insightframe.sources.tables import load
@@ -102,12 +103,27 @@ SELECT player_id, recency_days, frequency::BIGINT AS frequency, monetary, r_scor
        concat(r_score, f_score, m_score) AS rfm FROM s"""
 
 
+# --- payers against the rest -------------------------------------------------------------
+
+def payer_rank_tests(players: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Whether payers buy more often or spend more than other buying players, by ranks, so that a few huge
+    purchases don't decide."""
+    totals = unique_purchases(purchases).groupBy("id").agg(
+        F.count(F.lit(1)).alias("purchases"), round_half_up(F.sum("amount"), 2).alias("spend"))
+    known = totals.join(players.select("id", "payer"), "id", "left")
+    return mann_whitney_tests(known, ["purchases", "spend"], F.coalesce(F.col("payer") == 1, F.lit(False)))
+
+
 # --- runners over a data folder ----------------------------------------------------------
 
 def game_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(load(spark, data_dir, "purchases"))
 
 
+def game_payer_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payer_rank_tests(load(spark, data_dir, "players"), load(spark, data_dir, "purchases"))
+
+
 def game_player_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the segment table and returns it."""
     path = f"{new_output_path(spark, 'player_segments')}/player_segments"

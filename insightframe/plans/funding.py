@@ -23,9 +23,9 @@ from insightframe.operators.compare import (
     aligned_ratio, count_and_volume_shares, index_to_base, median_quadrants, period_change, period_value,
 )
 from insightframe.operators.quantiles import whole_table_quantiles, with_quantiles
-from insightframe.operators.stats import series_stability, trend_class
+from insightframe.operators.stats import series_stability, trend_class, with_trend
 from insightframe.operators.outliers import (
-    category_sizes, collapse_rare, drop_outliers, mask_outliers, outlier_share_by_group,
+    category_sizes, collapse_rare, flag_outliers, mask_outliers, outlier_share_by_group,
     size_tier,
 )
 from insightframe.session import materialize, new_output_path
@@ -231,44 +231,44 @@ TYPICAL_COLUMNS = ["name", "market_category", "funding_total_usd", "funding_roun
 TYPICAL_INPUTS = ["name", "market", "funding_total_usd", "funding_rounds", "mid_funding_at", *FUNDING_TYPES]
 
 
-def typical_stages(companies: DataFrame, min_per_year: int = MIN_COMPANIES_PER_YEAR):
-    """The cleaning stages of the typical-company table, in order, as (name, DataFrame)."""
-    collapsed = with_market_category(companies)
-    no_outliers = drop_outliers(collapsed, "funding_total_usd", "market_category")
-    dated = no_outliers.withColumn("mid_funding_year", F.year("mid_funding_at")) \
-        .filter(F.col("mid_funding_year").isNotNull())
-    big_years = dated.groupBy("mid_funding_year").agg(F.count(F.lit(1)).alias("_n")) \
-        .filter(F.col("_n") >= min_per_year).select("mid_funding_year")
-    kept = dated.join(big_years, "mid_funding_year", "left_semi")
-    return [("prepared", companies), ("without_outliers", no_outliers), ("dated", dated),
-            ("active_years", kept)]
+STAGES = ["prepared", "without_outliers", "dated", "active_years"]
+
+
+def with_stage(companies: DataFrame, min_per_year: int = MIN_COMPANIES_PER_YEAR) -> DataFrame:
+    """Companies with their market category, midpoint year and ``stage``, the last of ``STAGES`` that each
+    reaches: 1 if its funding is no outlier of its market, 2 if it also has a midpoint year, 3
+    if at least ``min_per_year`` such companies share that year."""
+    flagged = flag_outliers(with_market_category(companies), "funding_total_usd", "market_category") \
+        .withColumn("mid_funding_year", F.year("mid_funding_at"))
+    dated = F.col("mid_funding_year").isNotNull()
+    years = flagged.filter(~F.col("is_outlier") & dated).groupBy("mid_funding_year").agg(F.count(F.lit(1)).alias("_n")) \
+        .filter(F.col("_n") >= min_per_year)
+    stage = F.when(F.col("is_outlier"), 0).when(~dated, 1).when(F.col("_n").isNull(), 2).otherwise(3)
+    return flagged.join(years, "mid_funding_year", "left").withColumn("stage", stage).drop("is_outlier", "_n")
 
 
 def typical_companies(companies: DataFrame, min_per_year: int = MIN_COMPANIES_PER_YEAR) -> DataFrame:
     """Collapsed markets, per-market funding outliers removed, rows without a midpoint year
     removed, and years with fewer than ``min_per_year`` remaining companies removed."""
-    return typical_stages(companies, min_per_year)[-1][1].select(*TYPICAL_COLUMNS)
+    return with_stage(companies, min_per_year).filter(F.col("stage") == 3).select(*TYPICAL_COLUMNS)
 
 
-def stage_report(stages) -> DataFrame:
-    """Rows kept and percent lost against the first stage, per stage, in one union of counts."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(i).alias("step"), F.lit(name).alias("stage"), "rows")
-             for i, (name, df) in enumerate(stages)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    first = out.filter(F.col("step") == 0).select("rows").scalar()
-    return out.withColumn("pct_lost", 100 - safe_ratio(F.col("rows"), first, 100.0))
+def stage_report(staged: DataFrame) -> DataFrame:
+    """Rows kept and percent lost against the first stage, per stage, counted in one pass."""
+    kept = [F.struct(F.lit(i).alias("step"), F.lit(name).alias("stage"), F.count_if(F.col("stage") >= i).alias("rows"))
+            for i, name in enumerate(STAGES)]
+    counts = staged.agg(F.count(F.lit(1)).alias("_all"), F.array(*kept).alias("_kept"))
+    return counts.select("_all", F.inline("_kept")) \
+        .select("step", "stage", "rows", (100 - safe_ratio("rows", "_all", 100.0)).alias("pct_lost"))
 
 
 def write_typical_companies(companies: DataFrame, path: str, report_path: str) -> DataFrame:
     """Writes the typical-company table (persisted, since six analyses read it) and the stage
     report; returns the written table."""
-    stages = typical_stages(companies)
-    stages[-1][1].select(*TYPICAL_COLUMNS).write.parquet(path)
-    written = companies.sparkSession.read.parquet(path)
-    stage_report(stages[:-1] + [("active_years", written)]).write.parquet(report_path)
-    return written
+    staged = materialize(with_stage(companies).select(*TYPICAL_COLUMNS, "stage"), "staged_companies")
+    staged.filter(F.col("stage") == 3).drop("stage").write.parquet(path)
+    stage_report(staged).write.parquet(report_path)
+    return companies.sparkSession.read.parquet(path)
 
 
 TYPICAL_COMPANIES = f"""(
@@ -553,6 +553,19 @@ SELECT * FROM (SELECT 'steadiest' AS pick, * FROM r ORDER BY cv NULLS LAST, fund
 UNION ALL SELECT * FROM (SELECT 'steepest' AS pick, * FROM r ORDER BY slope DESC, funding_type LIMIT 1)"""
 
 
+def return_trend_lines(ratios: DataFrame, types=MAIN_TYPES) -> DataFrame:
+    """Each year's masked ratio of the main types beside the type's least-squares line."""
+    main = ratios.filter(F.col("funding_type").isin(types)).select("funding_type", "year", "ratio")
+    return with_trend(main, "year", "ratio", ["funding_type"])
+
+
+RETURN_TREND_LINES_SQL = f"""
+SELECT funding_type, year, ratio, CASE WHEN count(*) OVER t >= 3
+       THEN avg(ratio) OVER t + regr_slope(ratio, year::DOUBLE) OVER t * (year - avg(year) OVER t) END AS trend
+FROM {RETURN_RATIOS} WHERE ratio IS NOT NULL AND funding_type IN ({", ".join(f"'{t}'" for t in MAIN_TYPES)})
+WINDOW t AS (PARTITION BY funding_type)"""
+
+
 def return_scorecard(ratios: DataFrame, min_coverage: float = 0.3, band: float = 0.01,
                      base: int = BASE_YEAR, target: int = TARGET_YEAR) -> DataFrame:
     """Per funding type from the masked ratios: level, stability (cv = std / mean, NULL for a
@@ -610,7 +623,7 @@ def funding_typical_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funding_cleaning_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_report(typical_stages(_written(spark, data_dir, "market", "funding_total_usd", "mid_funding_at")))
+    return stage_report(with_stage(_written(spark, data_dir, "market", "funding_total_usd", "mid_funding_at")))
 
 
 def funding_parsing_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -678,3 +691,8 @@ def funding_yearly_return_ratios(spark: SparkSession, data_dir: str) -> DataFram
 def funding_return_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return return_scorecard(yearly_return_ratios(_typical(spark, data_dir),
                                                  load(spark, data_dir, "fund_returns")))
+
+
+def funding_return_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return return_trend_lines(yearly_return_ratios(_typical(spark, data_dir),
+                                                   load(spark, data_dir, "fund_returns")))

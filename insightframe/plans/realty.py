@@ -336,6 +336,48 @@ SELECT type, count(*)::BIGINT AS points,
 FROM x GROUP BY type"""
 
 
+# --- time on the market ------------------------------------------------------------------
+
+def time_on_market(flats: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per city, the share of listings still up after 30, 90 and 180 days and the median time, with
+    listings that are up today counted for as long as they have been seen (Kaplan-Meier).
+
+    A share is NULL where no listing was watched long enough. Listings are reduced to one row a
+    city and number of days before anything is put in order."""
+    newest = listings.agg(F.max("first_day_exposition")).scalar()
+    watched = listings.filter(F.coalesce(F.col("days_exposition") >= 0, F.lit(True))) \
+        .withColumn("days", F.coalesce("days_exposition", F.datediff(newest, "first_day_exposition")))
+    per_day = watched.join(flats.select("id", "city"), "id").groupBy("city", "days") \
+        .agg(F.count(F.lit(1)).alias("n"), F.count("days_exposition").alias("gone"))
+    upto = Window.partitionBy("city").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    since = Window.partitionBy("city").orderBy("days").rowsBetween(0, Window.unboundedFollowing)
+    stay = per_day.withColumn("stay", 1 - F.col("gone") / F.sum("n").over(since)).withColumn("share", F.product("stay").over(upto))
+
+    def still(day: int) -> Column:
+        share = F.coalesce(F.min(F.when(F.col("days") <= day, F.col("share"))), F.lit(1.0))
+        return F.when((share == 0) | (F.max("days") >= day), share).alias(f"still_{day}")
+
+    median = F.min(F.when(F.col("share") <= 0.5 + 1e-9, F.col("days"))).cast("int")
+    return stay.groupBy("city").agg(F.sum("n").alias("listings"), F.sum("gone").alias("removed"), still(30), still(90), still(180),
+                                    median.alias("median_days"))
+
+
+def _still_sql(day: int) -> str:
+    share = f"coalesce(min(share) FILTER (WHERE days <= {day}), 1.0)"
+    return f"CASE WHEN {share} = 0 OR max(days) >= {day} THEN {share} END AS still_{day}"
+
+
+TIME_ON_MARKET_SQL = f"""
+WITH l AS (SELECT city, days_exposition IS NOT NULL AS gone,
+                  coalesce(days_exposition, (SELECT max(first_day_exposition) FROM listings) - first_day_exposition) AS days
+           FROM listings JOIN flats USING (id) WHERE coalesce(days_exposition, 0) >= 0),
+d AS (SELECT city, days, count(*) AS n, count(*) FILTER (WHERE gone) AS gone FROM l GROUP BY 1, 2),
+r AS (SELECT *, 1 - gone / sum(n) OVER (PARTITION BY city ORDER BY days DESC) AS stay FROM d),
+s AS (SELECT *, product(stay) OVER (PARTITION BY city ORDER BY days) AS share FROM r)
+SELECT city, sum(n)::BIGINT AS listings, sum(gone)::BIGINT AS removed, {", ".join(map(_still_sql, (30, 90, 180)))},
+       (min(days) FILTER (WHERE share <= 0.5 + 1e-9))::INT AS median_days FROM s GROUP BY city"""
+
+
 # --- runners over a data folder ----------------------------------------------------------
 
 def _tables(spark: SparkSession, data_dir: str):
@@ -384,3 +426,7 @@ def realty_weekday_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_unit_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return unit_price_trend(*_tables(spark, data_dir))
+
+
+def realty_time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return time_on_market(load(spark, data_dir, "flats"), load(spark, data_dir, "listings"))

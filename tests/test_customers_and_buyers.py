@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from insightframe.operators.merging import merged_records, replaced_records, with_survivor
 from insightframe.operators.stats import proportion_tests
-from insightframe.plans import bank, buyers, venues
+from insightframe.plans import bank, buyers, realty, venues
 
 
 def purchase_rows(spark, rows):
@@ -104,6 +104,30 @@ def test_no_purchases_no_buyers(spark):
     assert buyers.cohort_retention(nothing).collect() == []
 
 
+def test_payers_against_others_on_worked_example(spark):
+    rows = [(player, "2021-01-01", 1) for player, n in {1: 3, 2: 5, 3: 5, 4: 1, 5: 3}.items() for _ in range(n)]
+    players = spark.createDataFrame([(p, int(p <= 3)) for p in range(1, 7)], "id long, payer int")
+    got = {r.measure: r for r in buyers.payer_rank_tests(players, purchase_rows(spark, rows)).collect()}
+    for r in got.values():  # every purchase costs 1, so both measures are alike
+        assert (r.n1, r.n0, r.u, r.reject) == (3, 2, 5.5, False)
+        assert (r.superiority, r.z, r.p_value) == pytest.approx((5.5 / 6, 1.521452, 0.064073), abs=1e-6)
+    nobody = buyers.payer_rank_tests(players.filter("payer = 0"), purchase_rows(spark, rows)).collect()
+    assert [tuple(r)[1:] for r in nobody] == [(0, 5) + (None,) * 5] * 2
+
+
+def test_listings_still_up_count_for_their_time(spark):
+    import datetime as dt
+
+    listings = [(1, dt.date(2020, 1, 1), 10), (2, dt.date(2020, 1, 1), 30), (3, dt.date(2020, 1, 1), None), (4, dt.date(2020, 1, 21), -1)]
+    flats = spark.createDataFrame([(i, "a") for i in range(1, 5)], "id long, city string")
+    r = realty.time_on_market(flats, spark.createDataFrame(listings, "id long, first_day_exposition date, days_exposition int")).first()
+    assert tuple(r) == ("a", 3, 2, 0.0, 0.0, 0.0, 30)
+    # Watched for 20 days at most, so nothing is known about day 30.
+    short = [(1, dt.date(2020, 1, 1), 10), (2, dt.date(2020, 1, 1), None), (3, dt.date(2020, 1, 21), None)]
+    r = realty.time_on_market(flats, spark.createDataFrame(short, "id long, first_day_exposition date, days_exposition int")).first()
+    assert tuple(r) == ("a", 3, 1, None, None, None, 10)
+
+
 # --- merged records ----------------------------------------------------------------------
 
 def test_merging_fills_gaps_and_keeps_a_log(spark):

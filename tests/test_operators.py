@@ -205,6 +205,27 @@ def test_phik_is_zero_for_independence_and_grows_with_dependence(spark):
     assert m[("x", "z")] < 0.15 and m[("x", "x")] == 1.0
 
 
+def test_phik_finds_the_correlation_of_tables_of_any_shape():
+    def chi2(rho, r, k):
+        """Of a normal relation cut into r x k cells, summed over a fine mesh of normal strips."""
+        x = np.linspace(-5, 5, r * 600 + 1)
+        mid = (x[:-1] + x[1:]) / 2
+        weight = np.exp(-mid * mid / 2) * (x[1] - x[0]) / math.sqrt(2 * math.pi)
+        edges = np.linspace(-5, 5, k + 1)
+        spread = math.sqrt(max(1 - rho * rho, 1e-12))
+        below = np.array([[math.erfc(-(b - rho * m) / spread / math.sqrt(2)) / 2 for b in edges] for m in mid])
+        p = (np.diff(below, axis=1) * weight[:, None]).reshape(r, 600, k).sum(axis=1)
+        p /= p.sum()
+        independent = np.outer(p.sum(axis=1), p.sum(axis=0))
+        return ((p - independent) ** 2 / independent).sum()
+
+    n = 10 ** 6
+    for r, k in [*((c, c) for c in range(2, 14)), (7, 10), (7, 2), (13, 11)]:
+        pedestal, most = (r - 1) * (k - 1), n * min(r - 1, k - 1)
+        observed = pedestal + (most - pedestal) * chi2(0.5, r, k) / chi2(1.0, r, k)
+        assert phik_from_chi2(observed, n, r, k) == pytest.approx(0.5, abs=0.01), (r, k)
+
+
 def test_exact_quantiles_match_brute_force(spark):
     from insightframe.operators.quantiles import exact_quantiles
 

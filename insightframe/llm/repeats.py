@@ -6,7 +6,9 @@ in a repeat. The suffixes at those places form a sparse suffix array, one bucket
 In each bucket the sorted suffixes are scanned with a stack for the intervals that share a
 prefix; how far an interval's members also agree to the left gives the maximal repeats, with
 all their occurrences. Places whose whole surroundings recur, as in copied documents, are
-settled by counting and meet the others through one of them only.
+settled by counting and meet the others through one of them only. A passage that very many
+documents share in ever new surroundings would make one bucket too large for a task: there the
+strings around each place are counted instead, which spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from insightframe.session import materialize
 LENGTH = 200  # bytes from which a repeat counts
 SEED = 40
 REACH = LENGTH - SEED  # how far before its sampled place a repeated string can begin
+CROWD = 50_000  # suffixes of one seed that one task sorts and scans; larger buckets are counted
+ROW = ["row", "check"]  # together 96 bits that tell rows apart
 
 
 class Sampler:
@@ -84,13 +88,14 @@ def sampled_places(rows: DataFrame) -> DataFrame:
                 if found:
                     rows = np.repeat([row for row, _ in found], [len(places[0]) for _, places in found])
                     columns = [np.concatenate(column) for column in zip(*(places for _, places in found), strict=True)]
-                    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int16(), pa.int16())
+                    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int16(), pa.int16())
+                    keys = [part.column(i).take(pa.array(rows)) for i in (0, 2)]
                     yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(rows)), *(pa.array(c).cast(k) for c, k in zip(columns, kinds, strict=True))],
-                        names=["row", "seed", "around", "place", "left", "right"],
+                        [*keys, *(pa.array(c).cast(k) for c, k in zip(columns, kinds, strict=True))],
+                        names=["row", "check", "seed", "around", "place", "left", "right"],
                     )
 
-    return rows.mapInArrow(run, "row long, seed long, around long, place long, left short, right short")
+    return rows.select("row", "text", "check").mapInArrow(run, "row long, check int, seed long, around long, place int, left short, right short")
 
 
 def common(a: bytes, b: bytes) -> int:
@@ -130,24 +135,34 @@ def repeated_reach(lefts: list[bytes], rights: list[bytes]) -> list[tuple[int, i
     return reach
 
 
-def repeated_spans(rows: DataFrame) -> DataFrame:
-    """``row`` and ``spans`` (start, end) of all bytes inside repeated strings, for rows that have any.
+def repeated_spans(rows: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """``row``, ``check`` and ``spans`` (start, end) of all bytes inside repeated strings, for rows that have any.
 
-    ``rows`` has ``row``, a unique number, and ``text`` as binary."""
+    ``rows`` has ``row`` and ``check``, a long and an int that together are unique, and ``text`` as
+    binary. Seeds with more than ``crowd`` different surroundings are counted instead of scanned, with
+    the same result."""
     places = sampled_places(rows)
     recurring = materialize(places.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "recurring_seeds")
     places = materialize(places.join(recurring, "seed"), "recurring_places")
 
-    kinds = places.groupBy("seed", "around").agg(F.count("*").alias("copies"), F.min(F.struct("row", "place")).alias("one"))
+    kinds = places.groupBy("seed", "around").agg(F.count("*").alias("copies"), F.min(F.struct(*ROW, "place")).alias("one"))
     kinds = materialize(kinds, "surroundings")
     whole = places.join(kinds.where("copies > 1").select("seed", "around"), ["seed", "around"]).where(F.col("left") + F.col("right") >= LENGTH)
-    whole = whole.select("row", (F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end"))
+    whole = whole.select(*ROW, (F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end"))
 
-    several = kinds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    asked = kinds.join(several, "seed").select("one.*", "seed", (F.col("copies") == 1).alias("open"))
-    asked = materialize(asked.groupBy("row").agg(F.collect_list(F.struct("place", "seed", "open")).alias("asked")), "suffix_places")
-    partly = _suffixes(rows.join(asked, "row")).repartition("seed").sortWithinPartitions("seed").mapInArrow(_scan, "row long, start long, end long")
-    return whole.union(partly).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    several = materialize(kinds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1"), "shared_seeds")
+
+    def suffixes(seeds: DataFrame) -> DataFrame:
+        asked = kinds.join(seeds.select("seed"), "seed").select("one.*", "seed", (F.col("copies") == 1).alias("open"))
+        asked = asked.groupBy(*ROW).agg(F.collect_list(F.struct("place", "seed", "open")).alias("asked"))
+        return _suffixes(rows.join(materialize(asked, "suffix_places"), ROW))
+
+    scanned = suffixes(several.where(F.col("n") <= crowd)).repartition("seed").sortWithinPartitions("seed")
+    spans = whole.union(scanned.mapInArrow(_scan, "row long, check int, start int, end int"))
+    crowded = several.where(F.col("n") > crowd)
+    if not crowded.isEmpty():
+        spans = spans.union(_counted_spans(materialize(suffixes(crowded), "crowded_suffixes")))
+    return spans.groupBy(*ROW).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _suffixes(rows: DataFrame) -> DataFrame:
@@ -156,18 +171,20 @@ def _suffixes(rows: DataFrame) -> DataFrame:
     def run(batches):
         import pyarrow as pa
 
-        schema = pa.schema([("seed", pa.int64()), ("row", pa.int64()), ("place", pa.int64()), ("open", pa.bool_()), ("before", pa.binary()), ("after", pa.binary())])
+        schema = pa.schema(
+            [("seed", pa.int64()), ("row", pa.int64()), ("check", pa.int32()), ("place", pa.int32()), ("open", pa.bool_()), ("before", pa.binary()), ("after", pa.binary())]
+        )
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part, out = batch.slice(first, 500), []
-                for row, text, asked in zip(*(part.column(i) for i in range(3)), strict=True):
-                    row, text = row.as_py(), text.as_py()
+                for row, check, text, asked in zip(*part.columns, strict=True):
+                    row, check, text = row.as_py(), check.as_py(), text.as_py()
                     for x in asked.as_py():
                         at = x["place"]
-                        out.append((x["seed"], row, at, x["open"], text[max(0, at - REACH) : at][::-1], text[at : at + LENGTH]))
+                        out.append((x["seed"], row, check, at, x["open"], text[max(0, at - REACH) : at][::-1], text[at : at + LENGTH]))
                 yield from pa.table(list(map(list, zip(*out, strict=True))), schema=schema).to_batches()
 
-    return rows.select("row", "text", "asked").mapInArrow(run, "seed long, row long, place long, open boolean, before binary, after binary")
+    return rows.select(*ROW, "text", "asked").mapInArrow(run, "seed long, row long, check int, place int, open boolean, before binary, after binary")
 
 
 def _scan(batches):
@@ -182,15 +199,59 @@ def _scan(batches):
         from itertools import groupby
 
         for _, group in groupby(suffixes(), key=lambda x: x[0]):
-            _, rows, places, open_, lefts, rights = zip(*group, strict=True)
-            for row, place, wanted, (before, after) in zip(rows, places, open_, repeated_reach(lefts, rights), strict=True):
+            _, rows, checks, places, open_, lefts, rights = zip(*group, strict=True)
+            for row, check, place, wanted, (before, after) in zip(rows, checks, places, open_, repeated_reach(lefts, rights), strict=True):
                 if wanted and after:
-                    yield row, place - before, place + after
+                    yield row, check, place - before, place + after
 
     from itertools import batched
 
+    schema = pa.schema([("row", pa.int64()), ("check", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
     for part in batched(found(), 10_000):
-        yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*part, strict=True)], names=["row", "start", "end"])
+        yield from pa.table(list(map(list, zip(*part, strict=True))), schema=schema).to_batches()
+
+
+def _counted_spans(suffixes: DataFrame) -> DataFrame:
+    """From the first to the last of the ``LENGTH``-byte strings around each open place that recur.
+
+    Equal strings sample the same place, so each is counted together with its start before that."""
+    string = ["seed", "start", "high", "low"]
+    strings = _strings_around(suffixes)
+    recurring = materialize(strings.groupBy(*string).agg(F.count("*").alias("n")).where("n > 1").select(*string), "recurring_strings")
+    found = strings.where("open").join(recurring, string).groupBy(*ROW, "place").agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    return found.select(*ROW, (F.col("place") + F.col("first")).alias("start"), (F.col("place") + F.col("last") + LENGTH).alias("end"))
+
+
+def _strings_around(suffixes: DataFrame) -> DataFrame:
+    """A 128-bit digest of every ``LENGTH``-byte string that holds a place and its seed, one row each."""
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        size = 1000 * (REACH + LENGTH)
+        up, down = _powers(BASE, size), _powers(pow(BASE, -1, 2**64), size)
+        tables = [mix(np.arange(first, first + 256, dtype=np.uint64) * GOLDEN) for first in (1, 1001)]
+        for batch in batches:
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
+                lefts, rights = (part.column(name).to_pylist() for name in ("before", "after"))
+                data = np.frombuffer(b"".join(a[::-1] + b for a, b in zip(lefts, rights, strict=True)), np.uint8)
+                if len(data) < LENGTH:
+                    continue
+                sizes = np.array([len(a) + len(b) for a, b in zip(lefts, rights, strict=True)])
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                at = np.flatnonzero(owner[: len(data) - LENGTH + 1] == owner[LENGTH - 1 :])
+                owner, digests = owner[at], []
+                for values in tables:
+                    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * up[: len(data)])])
+                    digests.append(pa.array(mix((sums[at + LENGTH] - sums[at]) * down[at]).view(np.int64)))
+                place = np.cumsum(sizes) - sizes + np.array([len(a) for a in lefts])
+                known = [part.column(name).take(pa.array(owner)) for name in ("seed", *ROW, "place", "open")]
+                columns = [*known, pa.array((at - place[owner]).astype(np.int32)), *digests]
+                yield pa.RecordBatch.from_arrays(columns, names=["seed", *ROW, "place", "open", "start", "high", "low"])
+
+    return suffixes.mapInArrow(run, "seed long, row long, check int, place int, open boolean, start int, high long, low long")
 
 
 def _whole_characters(text: bytes, gone):
@@ -202,7 +263,7 @@ def _whole_characters(text: bytes, gone):
 
 
 def remove_repeats(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carry: tuple[str, ...] = (), whole_characters: bool = False
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carry: tuple[str, ...] = (), whole_characters: bool = False, crowd: int = CROWD
 ) -> DataFrame:
     """Removes every byte that lies in a 200-byte string which also starts anywhere else.
 
@@ -215,8 +276,8 @@ def remove_repeats(
     """
     text = F.coalesce(text_column, F.lit("")).cast("binary")
     carried = F.struct(F.col(id_column).alias("_id"), *carry).alias("carried")
-    rows = docs.select(F.xxhash64(id_column, text).alias("row"), text.alias("text"), carried)
-    spans = materialize(repeated_spans(rows.select("row", "text")), "repeated_spans")
+    rows = docs.select(F.xxhash64(id_column, text).alias("row"), F.hash(id_column, text).alias("check"), text.alias("text"), carried)
+    spans = materialize(repeated_spans(rows.select(*ROW, "text"), crowd), "repeated_spans")
 
     def run(batches):
         import numpy as np
@@ -240,7 +301,7 @@ def remove_repeats(
                 columns = [part.column(0), *(pa.array(x, pa.int64()) for x in (sizes, removed, runs)), pa.array(kept, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["carried", "n_bytes", "n_removed", "n_spans", "kept_bytes"])
 
-    joined = rows.join(spans, "row", "left").select("carried", "text", "spans")
+    joined = rows.join(spans, ROW, "left").select("carried", "text", "spans")
     numbers = [StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
     result = joined.mapInArrow(run, StructType([joined.schema["carried"], *numbers, StructField("kept_bytes", BinaryType())]))
     return result.select(F.col("carried._id").alias(id_column), *result.columns[1:], *(["carried"] if carry else []))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 from odd_rows import ODD_TEXTS
 
 from insightframe.llm import repeats
@@ -42,10 +43,11 @@ def made_up_texts():
     return texts
 
 
-def test_removal_equals_counting_all_strings(spark):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 1, 8])
+def test_removal_equals_counting_all_strings(spark, crowd):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, i) for i, t in texts.items()], "doc_id long, text string, place long")
-    rows = repeats.remove_repeats(docs).collect()
+    rows = repeats.remove_repeats(docs, crowd=crowd).collect()
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in rows}
     wanted = plain_removal(texts)
     assert len(rows) == len(texts)

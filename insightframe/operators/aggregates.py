@@ -64,7 +64,7 @@ def value_counts(df: DataFrame, col: str, by=(), count: str = "rows",
     present = df.filter(F.col(col).isNotNull())
     counts = present.groupBy(*by, col).agg(F.count(F.lit(1)).alias(count))
     if not by:
-        return counts.withColumn(share, safe_ratio(F.col(count), present.agg(F.count(F.lit(1))).scalar()))
+        return counts.withColumn(share, safe_ratio(F.col(count), counts.agg(F.sum(count)).scalar()))
     # The window runs over the aggregated counts (one row per value), never raw rows.
     return counts.withColumn(share, safe_ratio(F.col(count), F.sum(count).over(Window.partitionBy(*by))))
 

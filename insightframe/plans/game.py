@@ -207,9 +207,9 @@ FROM k LEFT JOIN s USING (item_code) WHERE entries >= 2"""
 def item_sales_share(purchases: DataFrame, goods: DataFrame) -> DataFrame:
     """Sales per catalogue item and their share of all sales. The denominator counts sales
     of codes missing from the catalogue too, so shares may sum to less than 1."""
-    p = unique_purchases(purchases)
-    per_item = p.groupBy("item_code").agg(F.count(F.lit(1)).alias("total_sales"))
-    total = p.agg(F.count(F.lit(1))).scalar()
+    per_item = unique_purchases(purchases).groupBy("item_code").agg(F.count(F.lit(1)).alias("total_sales"))
+    # Adding up the items' counts reuses their shuffle instead of deduplicating again.
+    total = per_item.agg(F.sum("total_sales")).scalar()
     return per_item.join(goods, "item_code").select(
         "item_code", "game_items", "total_sales",
         safe_ratio(F.col("total_sales"), total).alias("sales_share"),
@@ -218,13 +218,12 @@ def item_sales_share(purchases: DataFrame, goods: DataFrame) -> DataFrame:
 
 def item_buyer_reach(purchases: DataFrame, goods: DataFrame) -> DataFrame:
     """Item sales and share, plus distinct buyers and their share of all buying players."""
-    p = unique_purchases(purchases)
-    per_item = p.groupBy("item_code").agg(
-        F.count(F.lit(1)).alias("total_sales"),
-        F.count_distinct("id").alias("buyers_count"),
-    )
-    # Both totals in one scalar subquery: one pass over the deduplicated purchases.
-    totals = p.agg(F.struct(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("b"))).scalar()
+    # Sales per item and player serve the items and both totals, so purchases are deduplicated once.
+    pairs = unique_purchases(purchases).groupBy("item_code", "id").agg(F.count(F.lit(1)).alias("n"))
+    per_item = pairs.groupBy("item_code").agg(
+        F.sum("n").alias("total_sales"), F.count("id").alias("buyers_count"))
+    players = pairs.groupBy("id").agg(F.sum("n").alias("n"))
+    totals = players.agg(F.struct(F.sum("n").alias("n"), F.count("id").alias("b"))).scalar()
     total_sales, total_buyers = totals["n"], totals["b"]
     return per_item.join(goods, "item_code").select(
         "item_code", "game_items", "total_sales",

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from insightframe.functions import parse_date, round_half_even, safe_ratio
 from insightframe.operators.compare import top_entity_rows
-from insightframe.operators.quantiles import with_quantiles
+from insightframe.operators.quantiles import aggregate_with_quantiles
 from insightframe.operators.distributions import equal_width_histogram
 from insightframe.operators.stats import normal_model as fit_normal
 from insightframe.operators.stats import ttest_one_sample, ttest_two_sample
+from insightframe.session import materialize, new_output_path
 from insightframe.sources.tables import load
 
 PREMIUM, FREE = "ultra", "free"
@@ -163,21 +164,15 @@ def duration_summary(riders: DataFrame, rides: DataFrame) -> DataFrame:
     """Ride duration count, mean, sample std and quartiles overall ('all') and per plan, each
     rounded to 2 places half to even."""
     r = rides.join(unique_riders(riders).select("user_id", "subscription_type"), "user_id", "left")
+    # Each ride counts for its plan and for all rides; partial aggregation brings the rows back
+    # to one per plan and duration before they are shuffled.
+    keyed = r.select("duration", F.explode(F.array(F.lit("all"), "subscription_type")).alias("plan"))
     d = F.col("duration")
-
-    def stats(df, plan_col):
-        keyed = df.withColumn("plan", plan_col)
-        summary = keyed.groupBy("plan").agg(
-            F.count(F.lit(1)).alias("rides"),
-            round_half_even(F.avg(d), 2).alias("mean_duration"),
-            round_half_even(F.stddev_samp(d), 2).alias("std_duration"))
-        q = with_quantiles(summary, keyed, "duration",
-                           {"p25_duration": 0.25, "median_duration": 0.5, "p75_duration": 0.75}, ["plan"])
-        return q.select("plan", "rides", "mean_duration", "std_duration",
-                        *[round_half_even(c, 2).alias(c) for c in ("p25_duration", "median_duration",
-                                                                    "p75_duration")])
-
-    return stats(r, F.lit("all")).unionByName(stats(r, F.col("subscription_type")))
+    aggs = [F.count(F.lit(1)).alias("rides"), round_half_even(F.avg(d), 2).alias("mean_duration"),
+            round_half_even(F.stddev_samp(d), 2).alias("std_duration")]
+    quartiles = {"p25_duration": 0.25, "median_duration": 0.5, "p75_duration": 0.75}
+    out = aggregate_with_quantiles(keyed, "duration", aggs, quartiles, ["plan"])
+    return out.withColumns({c: round_half_even(c, 2) for c in quartiles})
 
 
 def _duration_sql(plan: str) -> str:
@@ -292,9 +287,12 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_rides(*_tables(spark, data_dir))
 
 
-def rides_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    from insightframe.session import new_output_path
+def _written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched rides, joined once and written for analyses that read them several times."""
+    return materialize(_enriched(spark, data_dir), "rides_for_analysis")
 
+
+def rides_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_path(spark, "rides_enrich")
     return write_enriched_rides(*_tables(spark, data_dir), f"{out}/rides_enriched",
                                 f"{out}/rides_rejected")
@@ -309,7 +307,7 @@ def rides_plan_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def rides_top_user_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_user_rides(_enriched(spark, data_dir))
+    return top_user_rides(_written(spark, data_dir))
 
 
 def rides_user_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,11 +319,11 @@ def rides_duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rides_normal_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normal_models(_enriched(spark, data_dir))
+    return normal_models(_written(spark, data_dir))
 
 
 def rides_plan_hypothesis_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan_hypothesis_tests(_enriched(spark, data_dir))
+    return plan_hypothesis_tests(_written(spark, data_dir))
 
 
 def rides_distance_histogram_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:

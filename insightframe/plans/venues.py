@@ -15,7 +15,7 @@ from insightframe.functions import contains_all, null_flag, round_half_even, saf
 from insightframe.operators.compare import one_vs_rest, segment_mix
 from insightframe.operators.merging import merged_records, replaced_records, with_survivor
 from insightframe.operators.quality import duplicate_rows, duplicate_verdicts, null_rate_by_group, rule_counts
-from insightframe.operators.quantiles import exact_quantiles, with_quantiles
+from insightframe.operators.quantiles import aggregate_with_quantiles, exact_quantiles, with_quantiles
 from insightframe.operators.stats import linear_trend, pearson_pairs
 from insightframe.session import materialize, new_output_path
 from insightframe.sources.tables import load
@@ -302,21 +302,16 @@ FROM t GROUP BY 1"""
 def district_prices(venues: DataFrame, focus: str = CENTRAL) -> DataFrame:
     """Bill statistics per district, and per category inside the ``focus`` district; mean
     and median are rounded to whole roubles, half to even."""
-    billed = venues.filter(F.col("middle_avg_bill").isNotNull())
     b = F.col("middle_avg_bill")
-
-    def per(df: DataFrame, key: str, scope: str) -> DataFrame:
-        keyed = df.withColumnRenamed(key, "group")
-        summary = keyed.groupBy("group").agg(
-            F.count(F.lit(1)).alias("venues"), round_half_even(F.avg(b), 0).alias("mean_bill"),
-            F.min(b).alias("min_bill"), F.max(b).alias("max_bill"))
-        return with_quantiles(summary, keyed, "middle_avg_bill", {"median_bill": 0.5}, ["group"]) \
-            .withColumn("median_bill", round_half_even("median_bill", 0)).withColumn("scope", F.lit(scope))
-
-    per_district = per(billed, "district", "district")
-    per_category = per(billed.filter(F.col("district") == focus), "category", focus)
-    cols = ["scope", "group", "venues", "mean_bill", "median_bill", "min_bill", "max_bill"]
-    return per_district.select(cols).unionByName(per_category.select(cols))
+    # Each venue counts for its district and, inside ``focus``, for its category.
+    groups = F.array(F.struct(F.lit("district").alias("scope"), F.col("district").alias("group")),
+                     F.when(F.col("district") == focus, F.struct(F.lit(focus).alias("scope"), F.col("category").alias("group"))))
+    keyed = venues.filter(b.isNotNull()).select(b, F.explode(F.array_compact(groups)).alias("g")).select("g.*", "middle_avg_bill")
+    aggs = [F.count(F.lit(1)).alias("venues"), round_half_even(F.avg(b), 0).alias("mean_bill"),
+            F.min(b).alias("min_bill"), F.max(b).alias("max_bill")]
+    out = aggregate_with_quantiles(keyed, "middle_avg_bill", aggs, {"median_bill": 0.5}, ["scope", "group"])
+    return out.select("scope", "group", "venues", "mean_bill",
+                      round_half_even("median_bill", 0).alias("median_bill"), "min_bill", "max_bill")
 
 
 DISTRICT_PRICES_SQL = """
@@ -351,8 +346,8 @@ SELECT 'Central' AS focus, focus_mean, rest_mean, rest_groups, focus_mean - rest
 def price_gradient(venues: DataFrame, order=DISTRICT_ORDER) -> DataFrame:
     """Least-squares slope of the rounded district mean bills against the district's position
     in ``order``, renumbered 0, 1, 2 ... after districts without bills are removed."""
-    means = district_prices(venues).filter(F.col("scope") == "district") \
-        .select(F.col("group").alias("district"), "mean_bill")
+    means = venues.filter(F.col("middle_avg_bill").isNotNull()).groupBy("district") \
+        .agg(round_half_even(F.avg("middle_avg_bill"), 0).alias("mean_bill"))
     listed = means.withColumn("_pos", F.array_position(F.array(*[F.lit(d) for d in order]),
                                                        F.col("district"))).filter(F.col("_pos") > 0)
     # At most one row per listed district, so the ordering window is over a tiny table.

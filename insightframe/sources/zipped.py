@@ -2,9 +2,10 @@
 
 Archives are listed and read with Spark's ``binaryFile`` source, one archive per row, so
 archives are unpacked in parallel across executors. A ``mapInPandas`` function opens each
-archive from its bytes, streams every member through Python's CSV reader and yields typed
-pandas chunks of bounded size; an archive that cannot be read yields one row naming it and
-the error instead of failing the job.
+archive from its bytes and streams every member through Python's CSV reader twice: once to
+check all rows, once to yield them as typed pandas chunks of bounded size. A task so holds an
+archive's compressed bytes and a single chunk of rows. An archive that cannot be read yields
+one row naming it and the error instead of failing the job, and none of its rows.
 
 The files are expected to carry a header line and to quote every non-NULL value, so an
 unquoted empty field is NULL and a quoted empty field is an empty string.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import zipfile
 
 import numpy as np
@@ -57,7 +59,24 @@ def _frame(rows: list, schema: T.StructType, archive: str) -> pd.DataFrame:
     return pdf
 
 
-def _unpack(schema: T.StructType, sep: str):
+def _chunks(content: bytes, archive: str, schema: T.StructType, sep: str, chunk_rows: int):
+    """The typed rows of all members of one archive, ``chunk_rows`` at a time."""
+    names = [f.name for f in schema.fields]
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        for member in z.namelist():
+            with z.open(member) as fh:
+                text = io.TextIOWrapper(fh, encoding="utf-8", newline="")
+                reader = csv.reader(text, delimiter=sep, quoting=csv.QUOTE_NOTNULL)
+                if [h.strip() for h in next(reader, [])] != names:
+                    raise ValueError(f"{member}: unexpected header")
+                while rows := list(itertools.islice(reader, chunk_rows)):
+                    for row in rows:
+                        if len(row) != len(names):
+                            raise ValueError(f"{member}: line with {len(row)} fields")
+                    yield _frame(rows, schema, archive)
+
+
+def _unpack(schema: T.StructType, sep: str, chunk_rows: int):
     names = [f.name for f in schema.fields]
 
     def run(batches):
@@ -65,45 +84,28 @@ def _unpack(schema: T.StructType, sep: str):
             for path, content in zip(batch["path"], batch["content"]):
                 archive = path.rsplit("/", 1)[-1]
                 try:
-                    frames = []
-                    with zipfile.ZipFile(io.BytesIO(content)) as z:
-                        for member in z.namelist():
-                            with z.open(member) as fh:
-                                text = io.TextIOWrapper(fh, encoding="utf-8", newline="")
-                                reader = csv.reader(text, delimiter=sep, quoting=csv.QUOTE_NOTNULL)
-                                header = next(reader)
-                                if [h.strip() for h in header] != names:
-                                    raise ValueError(f"{member}: unexpected header")
-                                rows = []
-                                for row in reader:
-                                    if len(row) != len(names):
-                                        raise ValueError(f"{member}: line with {len(row)} fields")
-                                    rows.append(row)
-                                    if len(rows) >= CHUNK_ROWS:
-                                        frames.append(_frame(rows, schema, archive))
-                                        rows = []
-                                frames.append(_frame(rows, schema, archive))
-                    # An archive is emitted only once all its members parsed, so a bad
-                    # archive contributes no partial rows.
-                    yield from frames
+                    for _ in _chunks(content, archive, schema, sep, chunk_rows):
+                        pass  # an error in any row keeps the whole archive out
                 except Exception as exc:
                     bad = pd.DataFrame({n: [None] for n in names})
                     bad[ARCHIVE] = archive
                     bad[ERROR] = f"{type(exc).__name__}: {exc}"
                     yield bad
+                else:
+                    yield from _chunks(content, archive, schema, sep, chunk_rows)
 
     return run
 
 
 def read_zipped_csv(spark: SparkSession, folder: str, schema: T.StructType, sep: str = ";",
-                    pattern: str = "*.zip") -> DataFrame:
+                    pattern: str = "*.zip", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Rows of every archive under ``folder`` with ``_archive`` (file name) and ``_error``
     (set on the single row that stands for an unreadable archive)."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder) \
         .select("path", "content")
     out = T.StructType(list(schema.fields) + [T.StructField(ARCHIVE, T.StringType()),
                                               T.StructField(ERROR, T.StringType())])
-    return files.mapInPandas(_unpack(schema, sep), out)
+    return files.mapInPandas(_unpack(schema, sep, chunk_rows), out)
 
 
 def ingest_zipped_csv(spark: SparkSession, folder: str, schema: T.StructType, table_path: str,

@@ -1,20 +1,19 @@
 """Running purchase totals per item from a stream of purchase files.
 
 The stream is read with Structured Streaming from a folder of Parquet files that grows over
-time. The per-item totals live in the query's checkpointed state, so each micro-batch costs
+time. The running totals live in the query's checkpointed state, so each micro-batch costs
 work in proportion to its own rows, not to the history:
 
-* purchases and amounts: ``dropDuplicates`` on the transaction id counts each transaction once,
-  however late it or a copy of it arrives. Its state holds every id seen, so it is kept in
-  RocksDB, on the executors' disks and spread by id, instead of in their memory;
-* buyers: ``dropDuplicates`` on (item, player) of the counted rows passes the first purchase
-  of each pair, so its state holds one key per pair;
-* both branches feed one per-item aggregation whose state holds one row per item.
-
-In update mode every micro-batch emits the items whose totals changed, with their new
-cumulative values. ``foreachBatch`` appends them, tagged with the batch id, to the totals log;
-the current totals are the latest row of every item. A batch replayed after a failure emits
-the same values again, so a restart never double counts and nothing is ever deleted.
+* ``dropDuplicates`` on the transaction id counts each transaction once, however late it or a
+  copy of it arrives. Its state holds every id seen, once, so it is kept in RocksDB, on the
+  executors' disks and spread by id, instead of in their memory;
+* purchases and amounts are summed by item and player. Both keys together spread a popular
+  item over all tasks, and the pairs of an item are its buyers.
+
+In update mode every micro-batch emits the pairs whose totals changed, with their new
+cumulative values. ``foreachBatch`` appends them, tagged with the batch id, to the totals log.
+Readers take the latest row of every pair and add those up by item. A batch replayed after a
+failure emits the same values again, so a restart never double counts and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -37,35 +36,31 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def item_running_totals(purchases: DataFrame) -> DataFrame:
-    """Streaming per-item purchases, buyers and amount, each transaction counted once."""
-    unique = purchases.dropDuplicates(["transaction_id"])
-    counted = unique.select("item_code", F.lit(1).alias("_purchase"), "amount", F.lit(0).alias("_buyer"))
-    first_of_pair = unique.dropDuplicates(["item_code", "id"]).select(
-        "item_code", F.lit(0).alias("_purchase"), F.lit(None).cast("double").alias("amount"),
-        F.lit(1).alias("_buyer"))
-    return counted.unionByName(first_of_pair).groupBy("item_code").agg(
-        F.sum("_purchase").cast("bigint").alias("purchases"),
-        F.sum("_buyer").cast("bigint").alias("buyers"),
-        F.sum("amount").alias("total_amount"))
+def buyer_running_totals(purchases: DataFrame) -> DataFrame:
+    """Streaming purchases and amount per item and player, each transaction counted once."""
+    return purchases.dropDuplicates(["transaction_id"]).groupBy("item_code", "id").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("total_amount"))
 
 
 def latest_totals(log: DataFrame) -> DataFrame:
-    """Current totals from the log of per-batch item updates: the newest row of each item."""
-    latest = log.groupBy("item_code").agg(
-        F.max_by(F.struct("purchases", "buyers", "total_amount"), "batch_id").alias("v"))
-    return latest.select("item_code", "v.purchases", "v.buyers", "v.total_amount")
+    """Current purchases, buyers and amount per item from the log of per-batch updates: the
+    newest row of each item and player, added up. Purchases without a player count no buyer."""
+    latest = log.groupBy("item_code", "id").agg(
+        F.max_by(F.struct("purchases", "total_amount"), "batch_id").alias("v"))
+    return latest.groupBy("item_code").agg(
+        F.sum("v.purchases").alias("purchases"), F.count("id").alias("buyers"),
+        F.sum("v.total_amount").alias("total_amount"))
 
 
 def run_purchase_totals(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
                         files_per_batch: int | None = None) -> None:
     """Processes every purchase file available in ``source_dir`` (in one or more micro-batches)
-    and stops; rerunning picks up only new files. Appends the changed item totals of each
+    and stops; rerunning picks up only new files. Appends the changed totals of each
     batch to ``{output_dir}/totals``."""
     reader = spark.readStream.schema(PURCHASE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    totals = item_running_totals(reader.parquet(source_dir))
+    totals = buyer_running_totals(reader.parquet(source_dir))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \

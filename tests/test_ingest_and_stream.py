@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from insightframe.sources.csv import ingest_csv, read_csv_checked
-from insightframe.sources.zipped import ingest_zipped_csv
+from insightframe.sources.zipped import ingest_zipped_csv, read_zipped_csv
 from insightframe.sources.tables import read_newest
 from insightframe.streaming.purchase_totals import read_totals, run_purchase_totals
 
@@ -71,6 +71,18 @@ def test_zip_ingest_reads_many_archives_and_rejects_broken_ones(spark, tmp_path)
     assert rejected == {"c.zip", "d.zip"}
 
 
+def test_zip_rows_arrive_in_chunks_and_late_errors_keep_all_of_them_out(spark, tmp_path):
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("amount", T.LongType())])
+    _zip(tmp_path / "good.zip", "g.csv", ["name", "amount"], [[f"n{i}", str(i)] for i in range(10)])
+    _zip(tmp_path / "empty.zip", "e.csv", ["name", "amount"], [])
+    # Made-up damage: the last of many chunks holds a value that is no number.
+    _zip(tmp_path / "late.zip", "l.csv", ["name", "amount"], [["x", str(i)] for i in range(9)] + [["x", "?"]])
+    rows = read_zipped_csv(spark, str(tmp_path), schema, chunk_rows=3).collect()
+    assert sorted(r.amount for r in rows if r._archive == "good.zip") == list(range(10))
+    assert [r._error is not None for r in rows if r._archive == "late.zip"] == [True]
+    assert [r for r in rows if r._archive == "empty.zip"] == []
+
+
 def _purchases(spark, rows):
     return spark.createDataFrame(rows, "transaction_id long, id long, item_code int, amount double, "
                                        "date string, time string")

@@ -116,9 +116,9 @@ def outlier_share_by_group(df: DataFrame, value: str, by: str, k: float = 1.5) -
                           "median", "max")
 
 
-def percentile_trim(df: DataFrame, upper: Mapping[str, float], lower: Mapping[str, float] | None = None,
-                    keep_null: Sequence[str] = ()) -> DataFrame:
-    """Rows strictly inside discrete percentile limits: below the ``upper`` percentile of each
+def inside_percentiles(df: DataFrame, upper: Mapping[str, float], lower: Mapping[str, float] | None = None,
+                       keep_null: Sequence[str] = ()) -> Column:
+    """Whether a row of ``df`` lies strictly inside discrete percentile limits: below the ``upper`` percentile of each
     column and above its ``lower`` one. A NULL value passes for the columns in ``keep_null``
     and fails elsewhere. The limits are exact discrete percentiles over the whole table from
     one aggregate, applied as literals, so the comparisons push down into the scan."""
@@ -137,4 +137,10 @@ def percentile_trim(df: DataFrame, upper: Mapping[str, float], lower: Mapping[st
         if c in lower:
             inside = inside & (v > F.lit(limits[f"{c}__lo"]).cast("double"))
         keep = keep & ((v.isNull() | inside) if c in keep_null else inside)
-    return df.filter(keep)
+    return keep
+
+
+def percentile_trim(df: DataFrame, upper: Mapping[str, float], lower: Mapping[str, float] | None = None,
+                    keep_null: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``df`` inside the limits of :func:`inside_percentiles`."""
+    return df.filter(inside_percentiles(df, upper, lower, keep_null))

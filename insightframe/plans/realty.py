@@ -16,8 +16,9 @@ from insightframe.functions import (
     weekday_name, weekday_number,
 )
 from insightframe.operators.quality import rule_counts
-from insightframe.operators.outliers import percentile_trim
+from insightframe.operators.outliers import inside_percentiles
 from insightframe.plans.reference_sql import exact_rounded_mean
+from insightframe.session import new_output_path
 from insightframe.sources.tables import load
 
 MAIN_CITY = "Severograd"
@@ -35,7 +36,12 @@ def trimmed_flats(flats: DataFrame, upper: float = 0.99, lower: float = 0.01) ->
     """Flats strictly inside the discrete percentile limits: area below its upper limit
     (a NULL area fails); rooms, balconies and ceiling height NULL or inside theirs, the
     ceiling strictly between its lower and upper limits."""
-    return percentile_trim(
+    return flats.filter(inside_limits(flats, upper, lower))
+
+
+def inside_limits(flats: DataFrame, upper: float = 0.99, lower: float = 0.01) -> Column:
+    """The rule of :func:`trimmed_flats`, with its limits taken over ``flats``."""
+    return inside_percentiles(
         flats, upper={"total_area": upper, "rooms": upper, "balcony": upper, "ceiling_height": upper},
         lower={"ceiling_height": lower}, keep_null=["rooms", "balcony", "ceiling_height"])
 
@@ -45,16 +51,51 @@ def _disc(col: str, q: float) -> str:
             f"FROM flats WHERE {col} IS NOT NULL) WHERE cd >= {q})")
 
 
-TRIMMED_FLAT_IDS = f"""(SELECT id FROM flats
-  WHERE total_area < {_disc('total_area', 0.99)}
+INSIDE_LIMITS = f"""total_area < {_disc('total_area', 0.99)}
     AND (rooms IS NULL OR rooms < {_disc('rooms', 0.99)})
     AND (balcony IS NULL OR balcony < {_disc('balcony', 0.99)})
     AND (ceiling_height IS NULL OR (ceiling_height < {_disc('ceiling_height', 0.99)}
-                                    AND ceiling_height > {_disc('ceiling_height', 0.01)})))"""
+                                    AND ceiling_height > {_disc('ceiling_height', 0.01)}))"""
+
+TRIMMED_FLAT_IDS = f"(SELECT id FROM flats WHERE {INSIDE_LIMITS})"
 
 TRIMMED_FLATS_SQL = f"SELECT id FROM {TRIMMED_FLAT_IDS}"
 
 
+# --- mistyped ceiling heights ------------------------------------------------------------
+
+def repaired_height() -> Column:
+    """The ceiling height, with a missing decimal point put back where a tenth of it would be
+    from 2 to 10 metres."""
+    tenth = F.col("ceiling_height") / 10
+    return F.when(tenth.between(2, 10), F.round(tenth, 3)).otherwise(F.col("ceiling_height"))
+
+
+def repair_ceilings(flats: DataFrame, path: str, counts_path: str) -> DataFrame:
+    """Repairs ceiling heights before flats are trimmed. Writes the repaired flats with all their
+    columns to ``path`` and the numbers of repaired flats, overall and among those kept, to
+    ``counts_path``. Returns per flat its height, whether it was repaired and whether trimming keeps it."""
+    height = F.col("ceiling_height")
+    marked = flats.withColumn("repaired", F.coalesce(repaired_height() != height, F.lit(False)))
+    marked.withColumn("ceiling_height", repaired_height()).write.parquet(path)
+    written = flats.sparkSession.read.parquet(path)
+    kept = F.coalesce(inside_limits(written), F.lit(False))
+    result = written.select("id", "ceiling_height", "repaired", kept.alias("kept"))
+    result.agg(F.count_if("repaired").alias("repaired"),
+               F.count_if(F.col("repaired") & F.col("kept")).alias("repaired_and_kept")).write.parquet(counts_path)
+    return result
+
+
+CEILING_REPAIR_SQL = f"""
+WITH mended AS (
+  SELECT * REPLACE (CASE WHEN ceiling_height / 10 BETWEEN 2 AND 10
+                         THEN round(ceiling_height / 10, 3) ELSE ceiling_height END AS ceiling_height),
+         coalesce(ceiling_height / 10 BETWEEN 2 AND 10, false) AS repaired
+  FROM flats)
+SELECT id, ceiling_height, repaired, coalesce({INSIDE_LIMITS.replace("FROM flats", "FROM mended")}, false) AS kept
+FROM mended"""
+
+
 def listed_flats(flats: DataFrame, listings: DataFrame) -> DataFrame:
     """Listings joined to their flats (one-to-one on ``id``) with the unit price."""
     return listings.join(flats, "id").withColumn("unit_price", unit_price())
@@ -388,6 +429,11 @@ def realty_trimmed_flats(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimmed_flats(load(spark, data_dir, "flats")).select("id")
 
 
+def realty_ceiling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_output_path(spark, "ceiling_repair")
+    return repair_ceilings(load(spark, data_dir, "flats"), f"{out}/flats", f"{out}/counts")
+
+
 def realty_listing_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_speed_profile(*_tables(spark, data_dir))
 

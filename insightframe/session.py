@@ -11,9 +11,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 # Settings for large clusters. Adaptive execution is on by default in Spark 4; these make
 # the choices explicit so a cluster profile cannot silently switch them off.
 RECOMMENDED_CONF = {
@@ -61,10 +65,32 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     pushdown, instead of re-running the chain once for every use, and a lost executor costs
     a re-read of files rather than a re-run of the whole lineage."""
     path = new_output_path(df.sparkSession, job)
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_alone(build: Callable[[], DataFrame], job: str) -> DataFrame:
+    """Writes the table that ``build`` returns like :func:`materialize`, then removes every table that
+    was materialised to make it.
+
+    For long chains, whose intermediate tables would otherwise fill the work folder until the end.
+    Nothing but the result may be read after that."""
+    on_the_way: list[str] = []
+    outer = _written.set(on_the_way)
+    try:
+        made = build()
+    finally:
+        _written.reset(outer)
+    result = materialize(made, job)
+    spark = result.sparkSession
+    for name in on_the_way:
+        path = spark._jvm.org.apache.hadoop.fs.Path(name)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    return result
+
+
 def ship_by_value(module_name: str) -> None:
     """Serialises the Python functions of ``module_name`` by value when Spark sends them to
     executors, so workers can run them without this package being installed there."""

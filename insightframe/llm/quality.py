@@ -109,10 +109,14 @@ def yardsticks(stats: DataFrame) -> DataFrame:
 
 
 def _verdicts(stats: DataFrame, estimate: DataFrame) -> DataFrame:
-    """Adds ``kept``. Only the few rows of ``estimate`` have to travel, however long the texts in ``row`` are."""
+    """Adds ``kept``. Only the few rows of ``estimate`` have to travel, however long the texts in ``row`` are.
+
+    Failed texts count as infinitely far, in one comparison with the others: a condition of their own
+    would be moved to the scan, where a filter takes the statistics of every text anew for each use."""
     distance = _distance() * F.col("n_words") / (F.col("n_words") + NOISE_WORDS)
-    near = F.coalesce(distance, F.lit(0.0)) <= CUTOFF
-    return stats.withColumns(_features()).join(estimate, "group", "left").withColumn("kept", ~F.col("base_failed") & near)
+    failed = F.when(F.col("base_failed"), float("inf")).otherwise(0.0)
+    kept = F.greatest(failed, F.coalesce(distance, F.lit(0.0))) <= CUTOFF
+    return stats.withColumns(_features()).join(estimate, "group", "left").withColumn("kept", kept)
 
 
 def _features() -> dict[str, Column]:

@@ -69,6 +69,11 @@ def test_short_junk_goes(spark):
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(len(clean)))
 
 
+def test_statistics_are_taken_once_where_rows_are_judged(odd_docs):
+    plan = quality.keep_good(odd_docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
+
+
 def test_empty_table(spark, odd_docs):
     assert quality.judge(odd_docs.limit(0)).collect() == []
     assert quality.keep_good(odd_docs).columns == odd_docs.columns

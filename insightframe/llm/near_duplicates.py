@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from insightframe.llm.components import connected_components
 from insightframe.llm.shingles import GOLDEN, mix, shingle_sets, signatures
-from insightframe.session import materialize
+from insightframe.session import materialize, materialize_alone
 
 SLOTS = 128
 ROWS = 4  # slots in a band: 32 bands miss one in 200,000 pairs of similarity 0.75
@@ -227,12 +227,15 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     without an id only stays if no other of its group has one."""
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
     numbered = materialize(numbered, "numbered_documents")
-    groups = near_duplicate_groups(numbered.select("row", "doc.text"), "row").select("row", "component_id")
-    members = materialize(groups.join(numbered.select("row", "doc.doc_id"), "row"), "group_members")
-    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", "row"))
-    kept = members.groupBy("component_id").agg(smallest.alias("smallest")).select("smallest.row")
-    dropped = materialize(members.join(kept, "row", "left_anti").select("row"), "near_duplicates")
-    return numbered.join(dropped, "row", "left_anti").select("doc.*")
+
+    def dropped() -> DataFrame:
+        groups = near_duplicate_groups(numbered.select("row", "doc.text"), "row").select("row", "component_id")
+        members = materialize(groups.join(numbered.select("row", "doc.doc_id"), "row"), "group_members")
+        smallest = F.min(F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", "row"))
+        kept = members.groupBy("component_id").agg(smallest.alias("smallest")).select("smallest.row")
+        return members.join(kept, "row", "left_anti").select("row")
+
+    return numbered.join(materialize_alone(dropped, "near_duplicates"), "row", "left_anti").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from insightframe.llm.shingles import BASE, GOLDEN, _powers, mix
-from insightframe.session import materialize
+from insightframe.session import materialize, materialize_alone
 
 LENGTH = 200  # bytes from which a repeat counts
 SEED = 40
@@ -277,7 +277,7 @@ def remove_repeats(
     text = F.coalesce(text_column, F.lit("")).cast("binary")
     carried = F.struct(F.col(id_column).alias("_id"), *carry).alias("carried")
     rows = docs.select(F.xxhash64(id_column, text).alias("row"), F.hash(id_column, text).alias("check"), text.alias("text"), carried)
-    spans = materialize(repeated_spans(rows.select(*ROW, "text"), crowd), "repeated_spans")
+    spans = materialize_alone(lambda: repeated_spans(rows.select(*ROW, "text"), crowd), "repeated_spans")
 
     def run(batches):
         import numpy as np

@@ -23,6 +23,7 @@ from insightframe.functions import (
 from insightframe.operators.quantiles import with_quantiles
 from insightframe.operators.sequences import gap_summary
 from insightframe.plans.reference_sql import exact_rounded_mean
+from insightframe.session import materialize, work_dir
 from insightframe.sources.tables import load, read_newest, write_version
 
 DEDUPED_PURCHASES = """(SELECT * FROM purchases
@@ -68,9 +69,11 @@ FROM players GROUP BY race"""
 # --- purchase amounts --------------------------------------------------------------------
 
 def purchase_amount_stats(purchases: DataFrame) -> DataFrame:
-    """Count, sum, extremes, mean, exact median and sample std of purchase amounts."""
+    """Count, sum, extremes, mean, exact median and sample std of purchase amounts.
+
+    The summary and the median read the same written amounts, so copies are removed once."""
     a = F.col("amount")
-    p = unique_purchases(purchases)
+    p = materialize(unique_purchases(purchases).select("amount"), "purchase_amounts")
     summary = p.agg(
         F.count(F.lit(1)).alias("n_purchases"),
         F.sum(a).alias("total_amount"),
@@ -497,7 +500,5 @@ def game_players_without_purchases(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def game_purchase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from insightframe.session import work_dir
-
     return ingest_purchases(load(spark, data_dir, "purchases"), load(spark, data_dir, "goods"),
                             load(spark, data_dir, "players"), f"{work_dir(spark)}/insightframe/purchases_checked")

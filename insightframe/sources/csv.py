@@ -8,6 +8,8 @@ are written as Parquet. Nothing is cached: each output is one scan of the files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,13 +23,18 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType, sep:
     not fit its type, or a wrong number of fields) and ``_source_file`` names its file.
 
     Lines are read as text and parsed with ``from_csv``, which also marks those with too few or
-    too many fields. Values must not span lines.
+    too many fields. Values must not span lines. A file whose header names the declared columns in
+    another order stops the job, as its values would land in the wrong columns.
     """
     names = [f.name for f in schema.fields]
     header = sep.join(names)
+    fields = F.array_sort(F.split("value", re.escape(sep)))
+    reordered = fields == F.array_sort(F.array(*map(F.lit, names)))
+    wrong_order = F.raise_error(F.concat(F.lit("columns stand in another order than declared: "), F.input_file_name()))
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + f", {CORRUPT} string"
     lines = spark.read.text(path).withColumn("_source_file", F.input_file_name()) \
-        .filter((F.col("value") != header) & (F.col("value") != ""))
+        .filter((F.col("value") != header) & (F.col("value") != "")) \
+        .filter(F.when(reordered, wrong_order.cast("boolean")).otherwise(True))
     parsed = F.from_csv("value", ddl, {"sep": sep, "mode": "PERMISSIVE",
                                        "columnNameOfCorruptRecord": CORRUPT})
     out = lines.select(parsed.alias("r"), "value", "_source_file")

@@ -21,6 +21,12 @@ RIDER_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructFie
                              T.StructField("age", T.IntegerType())])
 
 
+def test_csv_with_columns_in_another_order_stops(spark, tmp_path):
+    (tmp_path / "riders.csv").write_text("name,user_id,age\nAnn,1,30\n")  # a made-up rider
+    with pytest.raises(Exception, match="another order than declared.*riders.csv"):
+        read_csv_checked(spark, str(tmp_path), RIDER_SCHEMA).collect()
+
+
 def test_csv_ingest_sets_aside_malformed_lines(spark, tmp_path):
     folder = tmp_path / "riders"
     folder.mkdir()

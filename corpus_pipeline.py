@@ -14,22 +14,28 @@ from insightframe.session import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fail the text rules or are outliers of their language and source."""
+    """Drops documents that fail the text rules or are outliers of their language and source.
+
+    NULL and empty texts fail; repeated rows are judged alike."""
     return quality.keep_good(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Of a row that is there several times one stays, also if it has no id."""
     return near_duplicates.keep_one_of_each(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages of 200 bytes or more that occur more than once out of the texts."""
+    """Cuts passages of 200 bytes or more that occur more than once out of the texts.
+
+    No row goes: a text that consists of such passages becomes empty."""
     return repeats.without_repeats(docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenises the texts and packs them into sequences of 2048 tokens."""
+    """Tokenises the texts and packs them into sequences of 2048 tokens; an empty text is its end token."""
     return packing.pack(packing.token_pieces(docs, tokenizer_json("byte_bpe_50k.json")))
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from insightframe.llm import vector_search
@@ -42,3 +44,36 @@ def test_equals_all_products(spark, monkeypatch):
 def test_few_or_no_vectors(spark):
     assert search(spark, [(0, None)]).collect() == []
     assert {tuple(r) for r in search(spark, [(0, [1.0]), (1, [0.5])]).collect()} == {(0, 1, 1, 256 * 128)}
+
+
+def fastest(work):
+    """Least CPU seconds of three runs."""
+    taken = []
+    for _ in range(3):
+        start = time.process_time()
+        work()
+        taken.append(time.process_time() - start)
+    return min(taken)
+
+
+def test_vectors_without_structure_cost_little_more_than_their_products():
+    """Segment figures can't tell random directions apart, so nearly all pairs have to be multiplied."""
+    rng = np.random.default_rng(3)
+    vectors = np.floor(256 * rng.normal(0, 0.125, (16000, 64)))
+    queries, ids = vectors[::16], np.arange(len(vectors))
+    search = lambda: vector_search.best_in_block(queries, ids[::16], vectors, ids, 5)
+    assert fastest(search) < 12 * fastest(lambda: queries @ vectors.T)
+
+
+def test_clustered_vectors_drop_out_by_their_figures():
+    rng = np.random.default_rng(4)
+    centres = np.repeat(rng.normal(0, 60, (40, 8)), 8, axis=1)
+    vectors = np.floor(centres[rng.integers(0, 40, 6000)] + rng.normal(0, 3, (6000, 64)))
+    vectors[100:400] = vectors[7]  # ties
+    ids = rng.permutation(6000)
+    row, column, score = vector_search.best_in_block(vectors[:200], ids[:200], vectors, ids, 5)
+    products = vectors[:200] @ vectors.T
+    expected = [
+        (q, v, products[q, v]) for q in range(200) for v in [v for v in np.lexsort((ids, -products[q])) if v != q][:5]
+    ]
+    assert sorted(zip(row, column, score, strict=True)) == sorted(expected)

@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from insightframe.functions import age_day_part
+from insightframe.session import spread
 
 
-def gap_summary(events: DataFrame, entity: str, ts: str, tie: str, day: str) -> DataFrame:
+def gap_summary(events: DataFrame, entity: str, ts: str, tie: str, day: str, rows: int | None = None) -> DataFrame:
     """Per entity: events, and the sum and count of day-field gaps to the next event.
 
     The ordered scan is partitioned by entity *and* day, so a single entity with a huge
     share of the log is still spread over many tasks. Each day contributes its inner gaps
     plus one boundary gap from its last event to the first event of the entity's next day,
-    found over the per-day summaries (one row per entity and day).
+    found over the per-day summaries (one row per entity and day). ``rows`` is the most events there
+    can be, which sets the number of tasks for the summaries; without it they are counted.
     """
+    rows = events.count() if rows is None else rows
     w_day = Window.partitionBy(entity, day).orderBy(ts, tie)
     inner = events.withColumn("_next", F.lead(ts).over(w_day)).groupBy(entity, day).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -30,7 +33,7 @@ def gap_summary(events: DataFrame, entity: str, ts: str, tie: str, day: str) ->
         F.max(F.struct(ts, tie)).getField(ts).alias("_last"),
     )
     w_days = Window.partitionBy(entity).orderBy(day)
-    bounded = inner.withColumn("_next_first", F.lead("_first").over(w_days)) \
+    bounded = spread(inner, rows, entity).withColumn("_next_first", F.lead("_first").over(w_days)) \
         .withColumn("_edge", age_day_part(F.col("_last"), F.col("_next_first")))
     return bounded.groupBy(entity).agg(
         F.sum("_n").alias("events"),

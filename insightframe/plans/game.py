@@ -23,7 +23,7 @@ from insightframe.functions import (
 from insightframe.operators.quantiles import with_quantiles
 from insightframe.operators.sequences import gap_summary
 from insightframe.plans.reference_sql import exact_rounded_mean
-from insightframe.session import materialize, work_dir
+from insightframe.session import materialize, spread, work_dir
 from insightframe.sources.tables import load, read_newest, write_version
 
 DEDUPED_PURCHASES = """(SELECT * FROM purchases
@@ -283,8 +283,9 @@ def purchase_frequency_classes(players: DataFrame, purchases: DataFrame) -> Data
         .withColumn("_day", F.col("purchase_ts").cast("date"))
     # Copies of a transaction share player and day, so deduplicating inside the
     # (player, day) partitioning needs no extra shuffle.
-    p = p.repartition("id", "_day").dropDuplicates(["id", "_day", "transaction_id"])
-    per_player = gap_summary(p, "id", "purchase_ts", "transaction_id", "_day") \
+    rows = purchases.count()
+    p = spread(p, rows, "id", "_day").dropDuplicates(["id", "_day", "transaction_id"])
+    per_player = gap_summary(p, "id", "purchase_ts", "transaction_id", "_day", rows) \
         .withColumn("avg_gap", safe_ratio("gap_sum", "gap_n"))
     n, g = F.col("events"), F.col("avg_gap")
     cls = (F.when((n > 10) & (g < 7), "active")

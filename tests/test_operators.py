@@ -436,6 +436,16 @@ def test_gap_summary_stitches_day_boundaries(spark):
     assert got == {1: (4, 4, 3), 2: (1, 0, 0)}
 
 
+def test_tasks_of_gap_summaries_stay_small_as_events_grow(spark, monkeypatch):
+    from insightframe import session
+    from insightframe.operators.sequences import gap_summary
+
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    df = spark.range(4000).select(F.col("id").alias("e"), F.lit(dt.datetime(2021, 1, 1)).alias("ts"), F.lit(1).alias("k"))
+    per_task = gap_summary(df.withColumn("d", F.to_date("ts")), "e", "ts", "k", "d").groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count"), F.sum("count")).first()[0] < 200
+
+
 def test_summaries_carry_quantiles_of_each_group(spark):
     from insightframe.operators.quantiles import aggregate_with_quantiles
 

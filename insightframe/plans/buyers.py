@@ -13,7 +13,7 @@ from insightframe.functions import parse_date, round_half_up, safe_ratio, year_m
 from insightframe.operators.quantiles import whole_table_quantiles
 from insightframe.operators.ranks import mann_whitney_tests
 from insightframe.plans.game import DEDUPED_PURCHASES, unique_purchases
-from insightframe.session import materialize, new_output_path
+from insightframe.session import materialize, new_output_path, spread
 from insightframe.sources.tables import load
 
 SCORES = 5
@@ -22,7 +22,7 @@ SCORES = 5
 def paid_purchases(purchases: DataFrame) -> DataFrame:
     """Purchases above zero, each transaction once, with ``day``; those without a valid date are left out."""
     valid = purchases.withColumn("day", parse_date("date")).filter((F.col("amount") > 0) & F.col("day").isNotNull())
-    return unique_purchases(valid.select("transaction_id", "id", "amount", "day"))
+    return unique_purchases(valid.select("transaction_id", "id", "amount", "day"), purchases.count())
 
 
 PAID_PURCHASES_SQL = f"""(SELECT id, amount, CAST(date AS DATE) AS day FROM {DEDUPED_PURCHASES}
@@ -36,7 +36,9 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
     bought, their share, what they paid, and the revenue per cohort player so far. Every
     month up to the last one with a purchase is there, with 0 if nobody of the cohort bought."""
     month = F.trunc("day", "month")
-    monthly = paid_purchases(purchases).groupBy("id", month.alias("month")).agg(F.sum("amount").alias("paid"))
+    # A player's purchases only pass through their task, which keeps one row a month.
+    paid = spread(paid_purchases(purchases), purchases.count(), "id")
+    monthly = paid.groupBy("id", month.alias("month")).agg(F.sum("amount").alias("paid"))
     cohorts = monthly.withColumn("first", F.min("month").over(Window.partitionBy("id")))
     since = F.months_between("month", "first").cast("int")
     # One row a cohort and month from here on.

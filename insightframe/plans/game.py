@@ -30,9 +30,12 @@ DEDUPED_PURCHASES = """(SELECT * FROM purchases
   QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY id, item_code, amount) = 1)"""
 
 
-def unique_purchases(purchases: DataFrame) -> DataFrame:
-    """One row per transaction (copies of a transaction are identical rows)."""
-    return purchases.dropDuplicates(["transaction_id"])
+def unique_purchases(purchases: DataFrame, rows: int | None = None) -> DataFrame:
+    """One row per transaction (copies of a transaction are identical rows).
+
+    ``rows`` is the most purchases there can be, which sets the number of tasks; without it they are counted."""
+    rows = purchases.count() if rows is None else rows
+    return spread(purchases, rows, "transaction_id").dropDuplicates(["transaction_id"])
 
 
 # --- payers ------------------------------------------------------------------------------

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from insightframe import session
 from insightframe.operators.merging import merged_records, replaced_records, with_survivor
 from insightframe.operators.stats import proportion_tests
 from insightframe.plans import bank, buyers, realty, venues
@@ -87,6 +88,13 @@ def test_scores_count_the_players_who_are_strictly_worse(spark):
     assert got[3].rfm == "333" and len(got) == 5
 
 
+def test_tasks_of_paid_purchases_stay_small_as_purchases_grow(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    paid = buyers.paid_purchases(purchase_rows(spark, [(player, "2021-01-01", 5) for player in range(4000)]))
+    rows = [r["count"] for r in paid.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == 4000 and max(rows) < 200
+
+
 def test_cohorts_have_every_month(spark):
     rows = [(1, "2020-11-30", 10), (1, "2021-01-01", 5), (2, "2020-11-01", 2), (3, "2021-01-15", 4), (3, "2021-01-16", 4), (4, "2021-02-31", 9)]
     got = sorted(tuple(r) for r in buyers.cohort_retention(purchase_rows(spark, rows)).collect())

game_monthly_purchase_change: shuffle purchases once, by player

Symptom: The monthly report shuffled the purchase log about three times: to drop copies, to count distinct buyers, and to drop copies again just to find the first and last month.
Evidence: On 4.2 million purchases, 0.06 GB, it wrote and read 144 MB of shuffle data (76 for copies, 46 for buyers, 23 for the months) and took 338 CPU seconds a GB.
Fix: Purchases are dealt by player, so copies are dropped and a player's months are summed in the same tasks. Players with too many purchases for one task, found by one cheap scan, are still dealt by transaction. Empty months are filled from the monthly rows instead of a second pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 540 -> 378 s, shuffle 1.69 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.51 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 114 MB; at 6 GB of input CPU 2502 -> 1357 s, shuffle 10.95 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 3.08 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 556 -> 396 s, shuffle 1.57 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.87 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 114 MB.

@@ -7,12 +7,16 @@ Plan shape. Purchases are deduplicated by ``transaction_id`` first: that shuffle
 an almost unique id, so it spreads evenly even when one player or one item holds a large
 share of the log. Everything after it is a grouped aggregate with map-side partial
 aggregation, so hot players and hot items collapse to one row per task before the next
-shuffle. The only per-player ordered computation (gaps between purchases) is split by
-player *and* day, see :func:`purchase_frequency_classes`.
+shuffle. Analyses that take each player by itself deduplicate by player instead, which saves
+that next shuffle, and treat hot players apart, see :func:`per_player`. The only per-player
+ordered computation (gaps between purchases) is split by player *and* day, see
+:func:`purchase_frequency_classes`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,19 +27,34 @@ from insightframe.functions import (
 from insightframe.operators.quantiles import with_quantiles
 from insightframe.operators.sequences import gap_summary
 from insightframe.plans.reference_sql import exact_rounded_mean
-from insightframe.session import materialize, spread, work_dir
+from insightframe.session import crowded_values, materialize, spread, work_dir
 from insightframe.sources.tables import load, read_newest, write_version
 
 DEDUPED_PURCHASES = """(SELECT * FROM purchases
   QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY id, item_code, amount) = 1)"""
 
 
-def unique_purchases(purchases: DataFrame, rows: int | None = None) -> DataFrame:
+def unique_purchases(purchases: DataFrame, rows: int | None = None, key: str = "transaction_id") -> DataFrame:
     """One row per transaction (copies of a transaction are identical rows).
 
-    ``rows`` is the most purchases there can be, which sets the number of tasks; without it they are counted."""
+    ``rows`` is the most purchases there can be, which sets the number of tasks; without it they are counted.
+    Rows with equal ``key`` meet in one task, so grouping by ``key`` afterwards needs no further shuffle."""
     rows = purchases.count() if rows is None else rows
-    return spread(purchases, rows, "transaction_id").dropDuplicates(["transaction_id"])
+    return spread(purchases, rows, key).dropDuplicates([key, "transaction_id"])
+
+
+def per_player(purchases: DataFrame, summary: Callable[[DataFrame, int, str], DataFrame]) -> DataFrame:
+    """The rows of ``summary(purchases, rows, key)``, which passes its arguments on to :func:`unique_purchases`
+    and then takes each player by itself.
+
+    The purchases are dealt by player, so one shuffle serves both steps. Players with too many purchases for
+    that are summarised apart, with their purchases dealt by transaction."""
+    rows = purchases.count()
+    crowded = crowded_values(purchases, "id")
+    apart = F.coalesce(F.col("id").isin(crowded), F.lit(False))
+    # A task holds its rows in four groupings, two to drop copies and two to summarise, so it gets a quarter.
+    players = summary(purchases.filter(~apart) if crowded else purchases, 4 * rows, "id")
+    return players.union(summary(purchases.filter(apart), rows, "transaction_id")) if crowded else players
 
 
 # --- payers ------------------------------------------------------------------------------
@@ -328,22 +347,25 @@ FROM c GROUP BY player_group"""
 def monthly_purchase_change(purchases: DataFrame) -> DataFrame:
     """Purchases, buyers and spend per calendar month, every month from the first to the
     last present (0 when empty), with spend change against the previous month in percent."""
-    p = unique_purchases(purchases).withColumn("_d", parse_date("date")).filter(F.col("_d").isNotNull())
-    per_month = p.groupBy(F.trunc("_d", "month").alias("_m")).agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.count_distinct("id").alias("buyers"),
-        F.sum("amount").alias("spend"),
-    )
-    bounds = per_month.agg(F.min("_m").alias("lo"), F.max("_m").alias("hi"))
-    spine = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("_m"))
-    filled = spine.join(per_month, "_m", "left").select(
+    def player_months(some: DataFrame, rows: int, key: str) -> DataFrame:
+        dated = some.withColumn("_m", F.trunc(parse_date("date"), "month")).filter(F.col("_m").isNotNull())
+        return unique_purchases(dated.select("transaction_id", "id", "amount", "_m"), rows, key).groupBy("id", "_m").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("amount").alias("spend"))
+
+    per_month = per_player(purchases, player_months).groupBy("_m").agg(
+        F.sum("n").alias("purchases"), F.count("id").alias("buyers"), F.sum("spend").alias("spend"))
+    # One row per month: the ordered windows run over a table that grows with the time span only.
+    w = Window.orderBy("_m")
+    # Each month also fills the months up to the next one that has purchases.
+    last = F.coalesce(F.add_months(F.lead("_m").over(w), -1), "_m")
+    spans = per_month.withColumn("_last", last).withColumnRenamed("_m", "_from")
+    present = F.col("_m") == F.col("_from")
+    filled = spans.withColumn("_m", F.explode(F.sequence("_from", "_last", F.expr("INTERVAL 1 MONTH")))).select(
         "_m",
-        F.coalesce("purchases", F.lit(0)).alias("purchases"),
-        F.coalesce("buyers", F.lit(0)).alias("buyers"),
-        F.coalesce("spend", F.lit(0.0)).alias("spend"),
+        F.when(present, F.col("purchases")).otherwise(0).alias("purchases"),
+        F.when(present, F.col("buyers")).otherwise(0).alias("buyers"),
+        F.coalesce(F.when(present, F.col("spend")), F.lit(0.0)).alias("spend"),
     )
-    # One row per month: the ordered window runs over a table that grows with the time span only.
-    w = Window.orderBy("_m")
     return filled.select(
         year_month("_m").alias("month"), "purchases", "buyers", "spend",
         pct_change(F.col("spend"), F.lag("spend").over(w)).alias("spend_change_pct"),

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TASK_ROWS = 500_000  # rows that a task sorts or groups at once, see spread()
 
@@ -103,6 +104,15 @@ def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys)
 
 
+def crowded_values(df: DataFrame, key: str) -> list:
+    """The values of ``key`` with so many rows that :func:`spread` by it would make one task much larger than
+    others: more than a tenth of ``TASK_ROWS``.
+
+    Takes one scan with a sketch of fixed size, which misses no value with over a thousandth of all rows."""
+    top = df.agg(F.expr(f"approx_top_k({key}, 1000)").alias("top")).first()["top"]
+    return [x["item"] for x in top if x["item"] is not None and x["count"] > TASK_ROWS / 10]
+
+
 def ship_by_value(module_name: str) -> None:
     """Serialises the Python functions of ``module_name`` by value when Spark sends them to
     executors, so workers can run them without this package being installed there."""

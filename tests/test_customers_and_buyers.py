@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from insightframe import session
 from insightframe.operators.merging import merged_records, replaced_records, with_survivor
 from insightframe.operators.stats import proportion_tests
-from insightframe.plans import bank, buyers, realty, venues
+from insightframe.plans import bank, buyers, game, realty, venues
 
 
 def purchase_rows(spark, rows):
@@ -20,6 +20,16 @@ def purchase_rows(spark, rows):
     return spark.createDataFrame(table + table[:1], "transaction_id long, id long, item_code int, amount double, date string, time string")
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(params=[500_000, 20], ids=["usual players", "busy players apart"])
+def task_rows(request, monkeypatch):
+    """With 20 rows for a task, players with more than two purchases are summarised apart."""
+    monkeypatch.setattr(session, "TASK_ROWS", request.param)
+
+
 # --- churn -------------------------------------------------------------------------------
 
 def test_churn_scores_put_likely_churners_first(spark, sf_dir):
@@ -75,6 +85,30 @@ def test_churn_rate_tests_cover_all_customers(spark, sf_dir):
     assert all(r.n1 + r.n0 == n and 0 <= r.p_value <= 1 for r in got)
 
 
+# --- months ------------------------------------------------------------------------------
+
+def test_months_count_each_purchase_and_buyer_once(spark, task_rows):
+    rows = [(1, "2021-01-30", 10), (1, "2021-01-01", 5), (1, "2021-04-01", 6), (1, "2021-04-01", 6), (2, "2021-01-09", 0),
+            (None, "2021-04-02", 3), (None, "2021-04-03", 3), (3, "2021-02-31", 9), (3, None, 9)]
+    got = [tuple(r) for r in game.monthly_purchase_change(purchase_rows(spark, rows)).orderBy("month").collect()]
+    assert got == [("2021-01", 3, 2, 15.0, None), ("2021-02", 0, 0, 0.0, -100.0), ("2021-03", 0, 0, 0.0, None), ("2021-04", 4, 1, 18.0, None)]
+    assert game.monthly_purchase_change(purchase_rows(spark, [(1, "soon", 1)])).collect() == []
+
+
+def test_months_shuffle_purchases_once(spark):
+    plan = plan_of(game.monthly_purchase_change(purchase_rows(spark, [(1, "2021-01-30", 10)])))
+    assert plan.count("Scan ExistingRDD") == 1
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2 and sum("REPARTITION" in line for line in shuffles) == 1  # purchases by player, then months
+
+
+def test_players_with_too_many_rows_for_a_task_are_found(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    players = spark.createDataFrame([(p,) for p, n in {1: 10, 2: 11, 3: 400, None: 50}.items() for _ in range(n)], "id long")
+    assert sorted(session.crowded_values(players, "id")) == [2, 3]
+    assert session.crowded_values(players.limit(0), "id") == []
+
+
 # --- buyers ------------------------------------------------------------------------------
 
 def test_scores_count_the_players_who_are_strictly_worse(spark):

game_item_buyer_reach: count sales and buyers from one shuffle of the purchases

Symptom: The report shuffled purchases to drop copies, then the sales per item and player twice, once for the items and once for the totals, and the totals once more by player.
Evidence: On 4.2 million purchases, 0.06 GB, it wrote 134 MB and read 191 MB of shuffle data and took 218 CPU seconds a GB.
Fix: Purchases are dealt by player, so copies are dropped and each player's items are counted in the same tasks. The totals come from the written table of one row per item, in which each player is marked at one item only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 522 -> 364 s, shuffle 1.49 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.39 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 302 -> 206 MB; at 6 GB of input CPU 2356 -> 1123 s, shuffle 9.80 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 2.34 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 431 -> 387 s, shuffle 1.31 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.62 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 195 MB.

@@ -243,12 +243,17 @@ def item_sales_share(purchases: DataFrame, goods: DataFrame) -> DataFrame:
 
 def item_buyer_reach(purchases: DataFrame, goods: DataFrame) -> DataFrame:
     """Item sales and share, plus distinct buyers and their share of all buying players."""
-    # Sales per item and player serve the items and both totals, so purchases are deduplicated once.
-    pairs = unique_purchases(purchases).groupBy("item_code", "id").agg(F.count(F.lit(1)).alias("n"))
-    per_item = pairs.groupBy("item_code").agg(
-        F.sum("n").alias("total_sales"), F.count("id").alias("buyers_count"))
-    players = pairs.groupBy("id").agg(F.sum("n").alias("n"))
-    totals = players.agg(F.struct(F.sum("n").alias("n"), F.count("id").alias("b"))).scalar()
+    def player_items(some: DataFrame, rows: int, key: str) -> DataFrame:
+        pairs = unique_purchases(some, rows, key).groupBy("id", "item_code").agg(F.count(F.lit(1)).alias("n"))
+        # One item of each player, so that adding up over the items counts every player once.
+        lowest = F.min("item_code").over(Window.partitionBy("id"))
+        return pairs.withColumn("one", F.col("item_code").eqNullSafe(lowest))
+
+    # One row per item, written as both the items and the totals read it.
+    per_item = materialize(per_player(purchases, player_items).groupBy("item_code").agg(
+        F.sum("n").alias("total_sales"), F.count("id").alias("buyers_count"),
+        F.count(F.when(F.col("one"), F.col("id"))).alias("players")), "item_buyers")
+    totals = per_item.agg(F.struct(F.sum("total_sales").alias("n"), F.sum("players").alias("b"))).scalar()
     total_sales, total_buyers = totals["n"], totals["b"]
     return per_item.join(goods, "item_code").select(
         "item_code", "game_items", "total_sales",

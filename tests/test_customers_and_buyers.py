@@ -102,6 +102,23 @@ def test_months_shuffle_purchases_once(spark):
     assert len(shuffles) == 2 and sum("REPARTITION" in line for line in shuffles) == 1  # purchases by player, then months
 
 
+def test_reach_counts_each_buyer_once(spark, task_rows):
+    sales = [(1, 10), (1, 10), (1, 10), (1, 20), (2, 10), (2, 30), (3, 30), (3, None), (4, None), (None, 10), (None, 20)]
+    table = [(i, player, item, 0.0) for i, (player, item) in enumerate(sales)]
+    purchases = spark.createDataFrame(table + table[:2], "transaction_id long, id long, item_code int, amount double")
+    goods = spark.createDataFrame([(10, "sword"), (20, "bow"), (40, "unsold")], "item_code int, game_items string")
+    got = sorted(tuple(r) for r in game.item_buyer_reach(purchases, goods).collect())
+    assert got == [(10, "sword", 5, 5 / 11, 2, 2 / 4), (20, "bow", 2, 2 / 11, 1, 1 / 4)]
+    assert game.item_buyer_reach(purchases.limit(0), goods).collect() == []
+
+
+def test_reach_reads_purchases_only_for_the_items(spark):
+    purchases = spark.createDataFrame([(1, 1, 10, 5.0)], "transaction_id long, id long, item_code int, amount double")
+    goods = spark.createDataFrame([(10, "sword")], "item_code int, game_items string")
+    plan = plan_of(game.item_buyer_reach(purchases, goods))
+    assert plan.count("Scan ExistingRDD") == 1 and "transaction_id" not in plan  # the goods; item totals are read as written
+
+
 def test_players_with_too_many_rows_for_a_task_are_found(spark, monkeypatch):
     monkeypatch.setattr(session, "TASK_ROWS", 100)
     players = spark.createDataFrame([(p,) for p, n in {1: 10, 2: 11, 3: 400, None: 50}.items() for _ in range(n)], "id long")

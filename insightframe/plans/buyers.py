game_cohort_retention: bring each player's purchases together in the shuffle that drops copies

Symptom: The cohort report shuffled every purchase twice, first by transaction to drop copies and then by player to follow the months.
Evidence: On 4.2 million purchases, 0.06 GB, it wrote and read 130 MB of shuffle data, 73 for the first step and 57 for the second, and took 202 CPU seconds a GB.
Fix: Purchases are dealt by player, so copies are dropped and a player's months are summed in the same tasks. Players with too many purchases for one task are still dealt by transaction, where all of their purchases used to pass through one task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 357 -> 396 s, shuffle 1.39 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.59 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 168 -> 194 MB; at 6 GB of input CPU 1589 -> 1344 s, shuffle 8.75 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 3.53 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 411 -> 403 s, shuffle 1.33 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.02 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 168 -> 193 MB.

@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 from insightframe.functions import parse_date, round_half_up, safe_ratio, year_month
 from insightframe.operators.quantiles import whole_table_quantiles
 from insightframe.operators.ranks import mann_whitney_tests
-from insightframe.plans.game import DEDUPED_PURCHASES, unique_purchases
-from insightframe.session import materialize, new_output_path, spread
+from insightframe.plans.game import DEDUPED_PURCHASES, per_player, unique_purchases
+from insightframe.session import materialize, new_output_path
 from insightframe.sources.tables import load
 
 SCORES = 5
 
 
-def paid_purchases(purchases: DataFrame) -> DataFrame:
-    """Purchases above zero, each transaction once, with ``day``; those without a valid date are left out."""
+def paid_purchases(purchases: DataFrame, rows: int | None = None, key: str = "transaction_id") -> DataFrame:
+    """Purchases above zero, each transaction once, with ``day``; those without a valid date are left out.
+
+    ``rows`` and ``key`` are those of :func:`unique_purchases`."""
+    rows = purchases.count() if rows is None else rows
     valid = purchases.withColumn("day", parse_date("date")).filter((F.col("amount") > 0) & F.col("day").isNotNull())
-    return unique_purchases(valid.select("transaction_id", "id", "amount", "day"), purchases.count())
+    return unique_purchases(valid.select("transaction_id", "id", "amount", "day"), rows, key)
 
 
 PAID_PURCHASES_SQL = f"""(SELECT id, amount, CAST(date AS DATE) AS day FROM {DEDUPED_PURCHASES}
@@ -35,11 +38,11 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
     """Per cohort (players by the month of their first purchase) and month since then: players who
     bought, their share, what they paid, and the revenue per cohort player so far. Every
     month up to the last one with a purchase is there, with 0 if nobody of the cohort bought."""
-    month = F.trunc("day", "month")
-    # A player's purchases only pass through their task, which keeps one row a month.
-    paid = spread(paid_purchases(purchases), purchases.count(), "id")
-    monthly = paid.groupBy("id", month.alias("month")).agg(F.sum("amount").alias("paid"))
-    cohorts = monthly.withColumn("first", F.min("month").over(Window.partitionBy("id")))
+    def player_months(some: DataFrame, rows: int, key: str) -> DataFrame:
+        monthly = paid_purchases(some, rows, key).groupBy("id", F.trunc("day", "month").alias("month")).agg(F.sum("amount").alias("paid"))
+        return monthly.withColumn("first", F.min("month").over(Window.partitionBy("id")))
+
+    cohorts = per_player(purchases, player_months)
     since = F.months_between("month", "first").cast("int")
     # One row a cohort and month from here on.
     active = materialize(cohorts.groupBy("first", since.alias("month_offset")).agg(

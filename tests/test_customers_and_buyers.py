@@ -157,6 +157,25 @@ def test_cohorts_have_every_month(spark):
     ]
 
 
+def test_cohorts_follow_each_player_from_the_first_month(spark, task_rows):
+    rows = [(1, "2021-02-01", 1), (1, "2021-01-31", 2), (1, "2021-02-03", 4), (1, "2021-02-03", 4), (2, "2021-02-09", 5),
+            (None, "2021-01-02", 3), (None, "2021-01-03", 3), (3, "2021-01-01", 0), (3, None, 9)]
+    got = sorted(tuple(r) for r in buyers.cohort_retention(purchase_rows(spark, rows)).collect())
+    assert got == [
+        ("2021-01", 0, 2, 2, 1.0, 8.0, 4.0),
+        ("2021-01", 1, 2, 1, 0.5, 9.0, 8.5),
+        ("2021-02", 0, 1, 1, 1.0, 5.0, 5.0),
+    ]
+
+
+def test_cohorts_shuffle_purchases_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(buyers, "materialize", lambda df, job: plans.append(plan_of(df)) or session.materialize(df, job))
+    buyers.cohort_retention(purchase_rows(spark, [(1, "2021-01-30", 10)]))
+    shuffles = [line for line in plans[0].splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2 and sum("REPARTITION" in line for line in shuffles) == 1  # purchases by player, then cohorts
+
+
 def test_no_purchases_no_buyers(spark):
     nothing = purchase_rows(spark, [(1, "2021-01-01", 0)])
     assert buyers.player_rfm(nothing).collect() == []
